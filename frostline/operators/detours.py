@@ -1,0 +1,101 @@
+"""Cheapest paths between nearby grid cells.
+
+A detour is local, so no task needs the whole map. Requests are grouped by the tile they start in, a few hundred to a
+group, and each group is joined with the costs of that tile and the eight around it.
+"""
+
+from __future__ import annotations
+
+import heapq
+import math
+import sys
+from functools import partial
+from itertools import product
+
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from frostline.functions.geo import CELLS_PER_DEGREE
+
+# The functions that run in tasks travel with them, so executors don't need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+Cell = tuple[int, int]
+
+ENDS = ["from_lat", "from_lon", "to_lat", "to_lon"]
+
+_GROUP = ["tile_lat", "tile_lon", "share"]
+_REQUESTS_PER_GROUP = 256
+_AROUND = list(product((-1, 0, 1), repeat=2))
+_PATH_COLUMNS = [*ENDS, "hop", "cell_lat", "cell_lon"]
+
+
+def cheapest_paths(requests: DataFrame, costs: DataFrame, default_cost: float, reach: int) -> DataFrame:
+    """For each different request, the cells between its ends on the cheapest path, numbered by ``hop`` from 1.
+
+    A request has the columns ``ENDS``, at most ``reach`` cells apart. ``costs`` has ``cell_lat``, ``cell_lon`` and a
+    ``cost`` of at least 1 per unit of distance. The search covers at least ``reach`` cells around the start.
+    """
+    tiled = (
+        requests.select(*ENDS)
+        .distinct()
+        .withColumns({f"tile_{axis}": F.floor(F.col(f"from_{axis}") / reach) for axis in ("lat", "lon")})
+    )
+    place = F.row_number().over(Window.partitionBy("tile_lat", "tile_lon").orderBy(*ENDS))
+    grouped = tiled.withColumn("share", F.floor(place / _REQUESTS_PER_GROUP))
+
+    nearby = costs.select("cell_lat", "cell_lon", "cost")
+    for axis in ("lat", "lon"):
+        tile = F.floor(F.col(f"cell_{axis}") / reach)
+        nearby = nearby.withColumn(f"near_{axis}", F.explode(F.sequence(tile - 1, tile + 1)))
+    groups = grouped.select(*_GROUP).distinct().toDF("near_lat", "near_lon", "near_share")
+    maps = nearby.join(groups, ["near_lat", "near_lon"])
+
+    return (
+        grouped.groupBy(*_GROUP)
+        .cogroup(maps.groupBy(*groups.columns))
+        .applyInArrow(partial(_route_group, default_cost, reach), ", ".join(f"{name} int" for name in _PATH_COLUMNS))
+    )
+
+
+def _route_group(default_cost: float, reach: int, requests: pa.Table, known: pa.Table) -> pa.Table:
+    costs = dict(zip(zip(known["cell_lat"].to_pylist(), known["cell_lon"].to_pylist()), known["cost"].to_pylist()))
+    hops = []
+    for request in requests.to_pylist():
+        ends = [request[name] for name in ENDS]
+        area = [
+            range(max((tile - 1) * reach, -limit), min((tile + 2) * reach, limit + 1))
+            for tile, limit in (
+                (request["tile_lat"], 90 * CELLS_PER_DEGREE),
+                (request["tile_lon"], 180 * CELLS_PER_DEGREE),
+            )
+        ]
+        path = _search(tuple(ends[:2]), tuple(ends[2:]), costs, default_cost, *area)
+        hops += [dict(zip(_PATH_COLUMNS, (*ends, hop, *cell))) for hop, cell in enumerate(path[1:-1], start=1)]
+    return pa.Table.from_pylist(hops, pa.schema([(name, pa.int32()) for name in _PATH_COLUMNS]))
+
+
+def _search(start: Cell, goal: Cell, costs: dict[Cell, float], default_cost: float, lats: range, lons: range) -> list[Cell]:
+    """A* over the eight neighbours of each cell. Cells narrow towards the poles, so steps east and west are shorter."""
+    width = max(math.cos(math.radians(start[0] / CELLS_PER_DEGREE)), 0.01)
+
+    def distance(one: Cell, other: Cell) -> float:
+        return math.hypot(one[0] - other[0], (one[1] - other[1]) * width)
+
+    came_from: dict[Cell, Cell] = {}
+    frontier = [(0.0, 0.0, start, start)]
+    while goal not in came_from:
+        _, spent, cell, source = heapq.heappop(frontier)
+        if cell in came_from:
+            continue
+        came_from[cell] = source
+        for step in ((cell[0] + north, cell[1] + east) for north, east in _AROUND):
+            if step not in came_from and step[0] in lats and step[1] in lons:
+                cost = spent + distance(cell, step) * costs.get(step, default_cost)
+                heapq.heappush(frontier, (cost + distance(step, goal), cost, step, cell))
+    path = [goal]
+    while path[-1] != start:
+        path.append(came_from[path[-1]])
+    return path[::-1]
