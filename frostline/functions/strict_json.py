@@ -1,8 +1,8 @@
 """RFC 8259 JSON with typed access to an object's keys.
 
 ``from_json`` stops at the end of the first value and ignores what follows. To catch trailing text, a payload is parsed
-as the first element of an array whose second element is a seal, the payload's own hash: the seal comes second and last
-only if the payload is exactly one value. Keys are read as variants, which keep the type that the sender wrote.
+inside an array, between two seals made of its own hash: the array reads seal, value, seal only if the payload is
+exactly one value. Keys are read as variants, which keep the type that the sender wrote.
 """
 
 from __future__ import annotations
@@ -22,25 +22,24 @@ def lossy_text(payload: Column) -> Column:
 
 def is_json(text: Column) -> Column:
     """Whether the text is exactly one JSON value of any kind; never null."""
-    seal = F.xxhash64(text).cast("string")
-    elements = F.from_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')), "array<string>", _STRICT)
-    return F.slice(elements, 2, 2).eqNullSafe(F.array(seal))
+    elements = F.from_json(_sealed(text, '"', '"'), "array<string>", _STRICT)
+    return _is_sealed(text, elements).eqNullSafe(True)
 
 
 def parse_keys(text: Column, keys: Iterable[str]) -> Column:
     """Parse a text for some top-level keys. ``object_of`` takes the result; select it first, to parse only once."""
     members = ", ".join(f"`{key}`: variant" for key in keys)
-    sealed = F.concat(F.lit('{"elements":['), text, F.lit(',{"seal":"'), F.xxhash64(text).cast("string"), F.lit('"}]}'))
-    return F.from_json(sealed, f"elements array<struct<{members}, seal: string>>, damage string", _STRICT)
+    document = F.concat(F.lit('{"elements":'), _sealed(text, '{"seal":"', '"}'), F.lit("}"))
+    return F.from_json(document, f"elements array<struct<{members}, seal: string>>, damage string", _STRICT)
 
 
 def object_of(text: Column, parsed: Column) -> Column:
     """A struct with a variant for each parsed key, the last if repeated; null unless the text is one JSON object."""
     elements = parsed["elements"]
-    sealed = (F.size(elements) == 2) & (F.get(elements, 1)["seal"] == F.xxhash64(text).cast("string"))
+    sealed = _is_sealed(text, elements["seal"])
     # The parser carries on after an error inside a value, so a text that it stumbled over is judged again.
     is_object = F.when(parsed["damage"].isNull(), sealed).otherwise(text.rlike(r"\A\s*\{") & is_json(text))
-    return F.when(is_object, F.get(elements, 0))
+    return F.when(is_object, F.get(elements, 1))
 
 
 def string_value(value: Column) -> Column:
@@ -68,3 +67,16 @@ def flag_value(value: Column) -> Column:
     """A variant's value if it is a boolean or the string "true" or "false" in any case, else null."""
     text = F.lower(value.try_cast("string"))
     return F.when(text == "false", False).when(text == "true", True)
+
+
+def _seal(text: Column) -> Column:
+    return F.hex(F.xxhash64(text))
+
+
+def _sealed(text: Column, opening: str, closing: str) -> Column:
+    seal = F.concat(F.lit(opening), _seal(text), F.lit(closing))
+    return F.concat(F.lit("["), F.concat_ws(",", seal, text, seal), F.lit("]"))
+
+
+def _is_sealed(text: Column, seals: Column) -> Column:
+    return (F.size(seals) == 3) & (F.get(seals, 0) == _seal(text)) & (F.get(seals, 2) == F.get(seals, 0))

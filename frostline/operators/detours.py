@@ -80,21 +80,19 @@ def _route_group(default_cost: float, reach: int, requests: pa.Table, known: pa.
 def _search(start: Cell, goal: Cell, costs: dict[Cell, float], default_cost: float, lats: range, lons: range) -> list[Cell]:
     """A* over the eight neighbours of each cell. Cells narrow towards the poles, so steps east and west are shorter."""
     width = max(math.cos(math.radians(start[0] / CELLS_PER_DEGREE)), 0.01)
-
-    def distance(one: Cell, other: Cell) -> float:
-        return math.hypot(one[0] - other[0], (one[1] - other[1]) * width)
-
-    came_from: dict[Cell, Cell] = {}
-    frontier = [(0.0, 0.0, start, start)]
-    while goal not in came_from:
-        _, spent, cell, source = heapq.heappop(frontier)
-        if cell in came_from:
+    moves = [(north, east, math.hypot(north, east * width)) for north, east in _AROUND if north or east]
+    cheapest, came_from = {start: 0.0}, {}
+    frontier = [(0.0, 0.0, start)]
+    while frontier[0][2] != goal:
+        _, spent, cell = heapq.heappop(frontier)
+        if spent > cheapest[cell]:
             continue
-        came_from[cell] = source
-        for step in ((cell[0] + north, cell[1] + east) for north, east in _AROUND):
-            if step not in came_from and step[0] in lats and step[1] in lons:
-                cost = spent + distance(cell, step) * costs.get(step, default_cost)
-                heapq.heappush(frontier, (cost + distance(step, goal), cost, step, cell))
+        for north, east, length in moves:
+            lat, lon = step = (cell[0] + north, cell[1] + east)
+            cost = spent + length * costs.get(step, default_cost)
+            if cost < cheapest.get(step, math.inf) and lat in lats and lon in lons:
+                cheapest[step], came_from[step] = cost, cell
+                heapq.heappush(frontier, (cost + math.hypot(goal[0] - lat, (goal[1] - lon) * width), cost, step))
     path = [goal]
     while path[-1] != start:
         path.append(came_from[path[-1]])

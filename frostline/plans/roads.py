@@ -28,7 +28,7 @@ JOURNEY_GAP_SECONDS = 600
 JOURNEY_JUMP_KM = 25.0
 
 # What a kilometre costs a route: on good road, on rough road, where no truck has driven, and on a stretch to avoid.
-GOOD_COST, ROUGH_COST, UNCHARTED_COST, HAZARD_COST = 1.0, 1.5, 3.0, 1000.0
+GOOD_COST, ROUGH_COST, UNCHARTED_COST, HAZARD_COST = 1.0, 1.5, 3.0, 100.0
 
 # A detour is proposed for stretches up to this many cells across; a longer one is driven with caution.
 DETOUR_REACH = 128
@@ -94,8 +94,7 @@ def ways_back(location_log: DataFrame) -> DataFrame:
     departures = visits.groupBy("device_id").agg(F.max("departure").alias("latest_departure"))
     journey = lookup(visits, departures, ["device_id"]).where("last_fix >= latest_departure")
     backwards = Window.partitionBy("device_id").orderBy(F.desc("last_fix"))
-    is_end = (F.row_number().over(backwards) == 1) | F.lead("cell_lat").over(backwards).isNull()
-    return journey.select("device_id", *CELL, F.row_number().over(backwards).alias("step"), is_end.alias("is_end"))
+    return journey.select("device_id", *CELL, F.row_number().over(backwards).alias("step"))
 
 
 def plan_routes(ways: DataFrame, costs: DataFrame, reach: int = DETOUR_REACH) -> DataFrame:
@@ -105,7 +104,7 @@ def plan_routes(ways: DataFrame, costs: DataFrame, reach: int = DETOUR_REACH) ->
     """
     cells = ways.join(costs.where("hazard").select(*CELL, "hazard"), CELL, "left")
     in_order = Window.partitionBy("device_id").orderBy("step")
-    is_kept = F.col("is_end") | F.isnull("hazard")
+    is_kept = F.isnull("hazard")
     cells = cells.withColumn("kept_step", F.max(F.when(is_kept, F.col("step"))).over(in_order))
 
     onward = cells.where(is_kept).withColumn("next", F.lead(F.struct("step", *CELL)).over(in_order))

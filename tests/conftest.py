@@ -50,6 +50,12 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), **{name: [] for name in odd_tables.build()})
 
 
+@pytest.fixture(params=["fleet_dir", "odd_dir", "empty_dir"])
+def data_dir(request: pytest.FixtureRequest) -> str:
+    """Each of the three kinds of input in turn."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def tiny_chunks(spark: SparkSession) -> Iterator[None]:
     """Treat every key with more than 40 rows as hot, so that small tables are cut like huge ones."""

@@ -3,19 +3,24 @@
 from __future__ import annotations
 
 import datetime
+import itertools
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from frostline.catalog import sql_definitions
+from frostline.sources.files import Folder
 from frostline.sources.schemas import INPUTS
+from frostline.sources.tables import Table
 
 NOON = 1747051200
 
@@ -118,6 +123,27 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def stop_after_writes(count: int) -> Iterator[None]:
+    """Let a job commit so many table parts, and then fail as if its process had been killed."""
+    commit, done = Folder.rename, itertools.count(1)
+
+    def commit_or_stop(folder: Folder, name: str, new_name: str) -> None:
+        number = next(done)
+        if number <= count:
+            commit(folder, name, new_name)
+        if number >= count:
+            raise InterruptedError("stopped by the test")
+
+    with mock.patch.object(Folder, "rename", commit_or_stop), pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
+def stored(spark: SparkSession, path: Path | str) -> DataFrame:
+    """A plain Parquet table that a job wrote."""
+    return Table(spark, str(path)).read()
+
+
 def _signature(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).split("[")[0].removeprefix("large_")) for field in table.schema]
 
