@@ -39,7 +39,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, function in all_jobs().items():
         description = inspect.getdoc(function).replace("``", "")
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         _add_options(command, function)
         command.add_argument("--master", help="Spark master; that of spark-submit if left out")
         command.add_argument("--save-to", help="new folder to write the result to as Parquet, instead of showing it")

@@ -1,19 +1,34 @@
-"""RFC 8259 JSON with typed access to an object's keys.
+"""RFC 8259 JSON, with typed access to an object's top-level keys.
 
 ``from_json`` stops at the end of the first value and ignores what follows. To catch trailing text, a payload is parsed
 inside an array, between two seals made of its own hash: the array reads seal, value, seal only if the payload is
-exactly one value. Keys are read as variants, which keep the type that the sender wrote.
+exactly one value.
+
+Nearly all payloads are read by one quick parse straight into the wanted types. That parse stumbles over a syntax error
+and over a wrongly typed value alike, and what it returns then can't be trusted. Only those payloads are checked again
+and read as variants, which keep the type that the sender wrote.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+Fields = Mapping[str, str]
+"""Keys with their type: ``string``, ``boolean``, ``bigint``, ``double``, or ``variant`` for any value, even null."""
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
 
+# The kinds of variant that each type is read from. A bigint must be written without fraction or exponent.
+_VARIANT_KINDS = {
+    "string": ["STRING"],
+    "boolean": ["BOOLEAN"],
+    "bigint": ["BIGINT"],
+    "double": ["BIGINT", "DECIMAL", "DOUBLE"],
+}
+
 
 def lossy_text(payload: Column) -> Column:
     """Bytes read as UTF-8, with U+FFFD for invalid ones."""
@@ -26,44 +41,42 @@ def is_json(text: Column) -> Column:
     return _is_sealed(text, elements).eqNullSafe(True)
 
 
-def parse_keys(text: Column, keys: Iterable[str]) -> Column:
-    """Parse a text for some top-level keys. ``object_of`` takes the result; select it first, to parse only once."""
-    members = ", ".join(f"`{key}`: variant" for key in keys)
+def quick_parse(text: Column, fields: Fields) -> Column:
+    """The first parse. Strings are read as variants even here, since the parser would turn any value into text."""
+    members = ", ".join(f"`{key}`: {'variant' if kind == 'string' else kind}" for key, kind in fields.items())
     document = F.concat(F.lit('{"elements":'), _sealed(text, '{"seal":"', '"}'), F.lit("}"))
     return F.from_json(document, f"elements array<struct<{members}, seal: string>>, damage string", _STRICT)
 
 
-def object_of(text: Column, parsed: Column) -> Column:
-    """A struct with a variant for each parsed key, the last if repeated; null unless the text is one JSON object."""
-    elements = parsed["elements"]
-    sealed = _is_sealed(text, elements["seal"])
-    # The parser carries on after an error inside a value, so a text that it stumbled over is judged again.
-    is_object = F.when(parsed["damage"].isNull(), sealed).otherwise(text.rlike(r"\A\s*\{") & is_json(text))
-    return F.when(is_object, F.get(elements, 1))
-
-
-def string_value(value: Column) -> Column:
-    """A variant's text if it is a JSON string, else null."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
-
+def careful_parse(text: Column, quick: Column, fields: Fields) -> Column:
+    """The second parse; null unless the first one stumbled and the text is one JSON object after all."""
+    variants = F.from_json(text, ", ".join(f"`{key}` variant" for key in fields), _STRICT)
+    return F.when(quick["damage"].isNotNull() & text.rlike(r"\A\s*\{") & is_json(text), variants)
 
-def boolean_value(value: Column) -> Column:
-    """A variant's value if it is a JSON boolean, else null."""
-    return F.when(F.schema_of_variant(value) == "BOOLEAN", value.try_cast("boolean"))
 
+def typed_object(text: Column, quick: Column, careful: Column, fields: Fields) -> Column:
+    """A struct of the fields, from both parses; null unless the text is one JSON object.
 
-def integer_value(value: Column) -> Column:
-    """A variant's value if it is a 64-bit integer written without fraction or exponent, else null."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
+    Of a repeated key the last value counts. A missing, null or wrongly typed value is null: nothing is converted.
+    """
+    parsed = F.get(quick["elements"], 1)
+    quickly = [
+        (as_type(parsed[key], kind) if kind == "string" else parsed[key]).alias(key) for key, kind in fields.items()
+    ]
+    carefully = [as_type(careful[key], kind).alias(key) for key, kind in fields.items()]
+    is_clean = quick["damage"].isNull() & _is_sealed(text, quick["elements"]["seal"]) & parsed.isNotNull()
+    return F.when(is_clean, F.struct(*quickly)).when(careful.isNotNull(), F.struct(*carefully))
 
 
-def number_value(value: Column) -> Column:
-    """A variant's value if it is any JSON number, else null."""
-    kind = F.substring_index(F.schema_of_variant(value), "(", 1)
-    return F.when(kind.isin("BIGINT", "DECIMAL", "DOUBLE"), value.try_cast("double"))
+def as_type(value: Column, kind: str) -> Column:
+    """A variant's value if the sender wrote it with that type, else null."""
+    if kind == "variant":
+        return value
+    written_as = F.substring_index(F.schema_of_variant(value), "(", 1)
+    return F.when(written_as.isin(_VARIANT_KINDS[kind]), value.try_cast(kind))
 
 
-def flag_value(value: Column) -> Column:
+def as_flag(value: Column) -> Column:
     """A variant's value if it is a boolean or the string "true" or "false" in any case, else null."""
     text = F.lower(value.try_cast("string"))
     return F.when(text == "false", False).when(text == "true", True)
@@ -74,8 +87,8 @@ def _seal(text: Column) -> Column:
 
 
 def _sealed(text: Column, opening: str, closing: str) -> Column:
-    seal = F.concat(F.lit(opening), _seal(text), F.lit(closing))
-    return F.concat(F.lit("["), F.concat_ws(",", seal, text, seal), F.lit("]"))
+    seal = (F.lit(opening), _seal(text), F.lit(closing))
+    return F.concat(F.lit("["), *seal, F.lit(","), text, F.lit(","), *seal, F.lit("]"))
 
 
 def _is_sealed(text: Column, seals: Column) -> Column:

@@ -58,7 +58,8 @@ def iso_text(column: Column | str) -> Column:
         return F.lpad((F.floor(of_day / unit) % modulus).cast("string"), width, "0")
 
     date = utc_date((micros - of_day) / 1_000_000).cast("string")
-    time = F.concat_ws(":", digits(HOUR * 1_000_000, 24, 2), digits(MINUTE * 1_000_000, 60, 2), digits(1_000_000, 60, 2))
+    second = 1_000_000
+    time = F.concat_ws(":", digits(HOUR * second, 24, 2), digits(MINUTE * second, 60, 2), digits(second, 60, 2))
     return F.concat(date, F.lit("T"), time, F.lit("."), digits(1, 1_000_000, 6), F.lit("Z"))
 
 

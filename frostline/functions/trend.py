@@ -59,7 +59,7 @@ def mean_temperature() -> Column:
 
 def slope() -> Column:
     """The line's rise in °C per second; null if all times are equal."""
-    return F.expr("CASE WHEN first_ts = last_ts THEN NULL WHEN min_temp = max_temp THEN 0D ELSE try_divide(sxy, sxx) END")
+    return F.expr("CASE WHEN first_ts < last_ts THEN IF(min_temp = max_temp, 0D, try_divide(sxy, sxx)) END")
 
 
 def value_at(time: Column) -> Column:

@@ -18,7 +18,7 @@ from frostline.functions.numbers import all_finite
 from frostline.models import tree as trees
 from frostline.models.tree import Leaf, Split, Tree
 from frostline.sources.files import TEXT_LINES
-from frostline.sources.tables import Table
+from frostline.sources.tables import Table, literal_rows
 
 log = logging.getLogger(__name__)
 
@@ -106,8 +106,8 @@ def save_model(spark: SparkSession, model: Model, models_dir: str) -> None:
         ],
         "sql": trees.to_sql(model.tree, (leaf.predicted for leaf in leaves)),
     }
-    line = spark.range(1, numPartitions=1).select(F.lit(json.dumps(document)).alias("value"))
-    _model_table(spark, models_dir, model.spec.name).replace(line)
+    table = _model_table(spark, models_dir, model.spec.name)
+    table.replace(literal_rows(spark, table.schema, [[json.dumps(document)]]))
 
 
 def load_model(spark: SparkSession, models_dir: str, name: str) -> Model:

@@ -14,3 +14,16 @@ def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """
     values = F.struct(*(column.alias(name) for name, column in columns.items()))
     return rows.select("*", F.inline(F.array(values)))
+
+
+def spread(scanned: DataFrame) -> DataFrame:
+    """Deal freshly scanned rows out to all cores if they lie in too few files to keep half of them busy.
+
+    This pays before parsing, which costs far more per row than a shuffle. Larger inputs and streams stay as they are.
+    """
+    if scanned.isStreaming:
+        return scanned
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    splits = scanned.rdd.getNumPartitions()
+    readers = min(splits, len(scanned.inputFiles()) or splits) if splits <= cores else splits
+    return scanned.hint("rebalance") if 2 * readers < cores else scanned

@@ -77,7 +77,9 @@ def _route_group(default_cost: float, reach: int, requests: pa.Table, known: pa.
     return pa.Table.from_pylist(hops, pa.schema([(name, pa.int32()) for name in _PATH_COLUMNS]))
 
 
-def _search(start: Cell, goal: Cell, costs: dict[Cell, float], default_cost: float, lats: range, lons: range) -> list[Cell]:
+def _search(
+    start: Cell, goal: Cell, costs: dict[Cell, float], default_cost: float, lats: range, lons: range
+) -> list[Cell]:
     """A* over the eight neighbours of each cell. Cells narrow towards the poles, so steps east and west are shorter."""
     width = max(math.cos(math.radians(start[0] / CELLS_PER_DEGREE)), 0.01)
     moves = [(north, east, math.hypot(north, east * width)) for north, east in _AROUND if north or east]

@@ -20,10 +20,14 @@ CHUNK = "_chunk"
 HOT_KEY_ROWS_SETTING = "spark.frostline.hotKeyRows"
 HOT_KEY_ROWS = 32768
 
-# Only the largest keys are cut; any other then holds under a thousandth of the rows. Together with the number of
-# chunks aimed at, this bounds everything that is broadcast here, whatever the size of the input.
+# Only the largest keys are cut; any other then holds under a thousandth of the rows. These two numbers bound all that
+# is fetched or broadcast here, whatever the size of the input. They limit cuts, never rows.
 MAX_HOT_KEYS = 1024
-TARGET_CHUNKS = 8192
+MAX_CUTS = 16384
+
+# Chunks are sized to give each core a few of them and, as far as the cuts suffice, to be sorted in memory.
+_CHUNKS_PER_CORE = 3
+_IN_MEMORY_ROWS = 2_000_000
 
 _SAMPLES_PER_CHUNK = 8
 
@@ -42,7 +46,9 @@ class HotKeys:
         limit = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
         counts = rows.where(F.isnotnull(column)).groupBy(column).count().where(F.col("count") > limit)
         row_counts = dict(counts.orderBy(F.desc("count"), column).take(MAX_HOT_KEYS))
-        return cls(column, row_counts, max(1, limit // 4, sum(row_counts.values()) // TARGET_CHUNKS))
+        hot_rows, cores = sum(row_counts.values()), rows.sparkSession.sparkContext.defaultParallelism
+        wanted = min(hot_rows // (_CHUNKS_PER_CORE * cores), _IN_MEMORY_ROWS)
+        return cls(column, row_counts, max(1, wanted, 2 * hot_rows // MAX_CUTS))
 
     def is_hot(self) -> Column:
         """Whether a row has one of the hot keys."""
@@ -129,7 +135,7 @@ class Sequences:
     cut_rows: DataFrame | None
     """The rows of the keys that may have several chunks; None if no key has."""
     few_chunks: bool
-    """Whether ``cut_rows`` is known to have at most about twice ``TARGET_CHUNKS`` chunks."""
+    """Whether ``cut_rows`` is known to have at most ``MAX_HOT_KEYS + MAX_CUTS`` chunks."""
 
     @classmethod
     def cut_by(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], chunk: Column) -> Sequences:
@@ -152,14 +158,15 @@ class Sequences:
             rows.where(hot.is_hot() & (F.pmod(F.xxhash64(*order), hot.chunk_rows // samples) == 0))
             .select(hot.column, position.alias("position"))
             .orderBy(F.hash("position"), hot.column, "position")
-            .limit(2 * TARGET_CHUNKS * samples)
+            .limit(MAX_CUTS * samples)
         )
         thinned = F.filter(F.sort_array(F.collect_list("position")), lambda _, index: (index + 1) % samples == 0)
         cuts = candidates.groupBy(hot.column).agg(thinned.alias("_cuts"))
 
         # A row's chunk is the number of cuts at or before it, found by a binary search with one projection per step.
         chunked = rows.join(F.broadcast(cuts), hot.column, "left").withColumns({CHUNK: F.lit(0), "_position": position})
-        for bit in reversed(range((2 * max(hot.row_counts.values()) // hot.chunk_rows).bit_length())):
+        expected_cuts = max(hot.row_counts.values()) // hot.chunk_rows
+        for bit in reversed(range((expected_cuts + expected_cuts // 4).bit_length())):
             step = f"IF(get(_cuts, {CHUNK} + {2**bit - 1}) <= _position, {2**bit}, 0)"
             chunked = chunked.withColumn(CHUNK, F.expr(f"{CHUNK} + {step}"))
         chunked = chunked.drop("_cuts", "_position")

@@ -126,11 +126,19 @@ def sensor_health_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return sensor_health(read_table(spark, data_dir, "telemetry"))
 
 
+def reported_seconds(archive: DataFrame) -> Sequences:
+    """Each truck's different clock times in order, with their greatest ``temp_c`` and their ``breach_count``."""
+    seconds = (
+        timed_readings(archive)
+        .groupBy("device_id", "timestamp")
+        .agg(F.max("temp_c").alias("temp_c"), count_where(cargo.is_breach("temp_c")).alias("breach_count"))
+    )
+    return Sequences.cut_hot_keys(seconds, HotKeys.find(archive, "device_id"), ["timestamp"])
+
+
 def silences(archive: DataFrame) -> DataFrame:
     """Each gap between two consecutive clock times of a truck, with the temperature on both sides."""
-    seconds = timed_readings(archive).groupBy("device_id", "timestamp").agg(F.max("temp_c").alias("temp_c"))
-    reports = Sequences.cut_hot_keys(seconds, HotKeys.find(archive, "device_id"), ["timestamp"])
-    gaps = reports.scan(before=previous(F.struct("timestamp", "temp_c"))).selectExpr(
+    gaps = reported_seconds(archive).scan(before=previous(F.struct("timestamp", "temp_c"))).selectExpr(
         "device_id",
         "before.timestamp AS gap_start",
         "timestamp AS gap_end",

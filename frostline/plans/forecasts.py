@@ -63,7 +63,11 @@ def coming_breaches(archive: DataFrame) -> DataFrame:
     """The trucks whose trend is within the limit now and above it at the end of the horizon."""
     now = F.col("last_ts")
     trends = device_lines(temperature_points(archive)).withColumns(
-        {"fit_now": trend.value_at(now), "fit_12h": trend.value_at(now + HORIZON), "slope_per_hour": trend.slope() * HOUR}
+        {
+            "fit_now": trend.value_at(now),
+            "fit_12h": trend.value_at(now + HORIZON),
+            "slope_per_hour": trend.slope() * HOUR,
+        }
     )
     return trends.where(~cargo.is_breach("fit_now") & cargo.is_breach("fit_12h")).select(
         "device_id",

@@ -8,51 +8,50 @@ from pyspark.sql import functions as F
 from frostline.catalog import job
 from frostline.functions import cargo
 from frostline.functions.numbers import count_where
-from frostline.functions.strict_json import boolean_value, integer_value, number_value, string_value
+from frostline.functions.strict_json import as_type
 from frostline.sources import lines
 from frostline.sources.inputs import read_table
 from frostline.sources.messages import (
+    DIALECT_FIELDS,
     FIRMWARE_SPELLINGS,
     TOPIC_FILTER,
-    has_key,
     json_objects,
     matches_topic,
     parse_payloads,
     payload_fault,
     reading_field,
-    value_of,
 )
 from frostline.sources.tables import publish, publish_all
 
-# The keys of an extended message that are kept, with their types.
+# The keys of an extended message that are kept, with their types. Any ml_state, even null, marks the dialect.
 EXTENDED_FIELDS = {
-    "device_id": string_value,
-    "timestamp": integer_value,
-    "shock_event": boolean_value,
-    "ml_confidence": number_value,
-    "ml_state": integer_value,
-    "ml_label": string_value,
-    "ml_reason": string_value,
-    "accel_x": number_value,
-    "accel_y": number_value,
-    "accel_z": number_value,
+    "device_id": "string",
+    "timestamp": "bigint",
+    "shock_event": "boolean",
+    "ml_confidence": "double",
+    "ml_state": "variant",
+    "ml_label": "string",
+    "ml_reason": "string",
+    "accel_x": "double",
+    "accel_y": "double",
+    "accel_z": "double",
 }
 
 
 def decode_dialects(messages: DataFrame, topic_filter: str = TOPIC_FILTER) -> DataFrame:
     """Each message's dialect, flags and road label, and whether a bridge that knows one dialect drops its alert."""
-    keys = ["device_id", "ml_state", *FIRMWARE_SPELLINGS, *(key for key, _ in FIRMWARE_SPELLINGS.values())]
+    fields = {"device_id": "string", "ml_state": "variant", **DIALECT_FIELDS}
     dialect = (
-        F.when(has_key("ml_state"), "extended")
-        .when(has_key("ml_shock_prediction"), "firmware")
-        .when(has_key("is_shock"), "bridge")
+        F.when(F.isnotnull("body.ml_state"), "extended")
+        .when(F.isnotnull("body.ml_shock_prediction"), "firmware")
+        .when(F.isnotnull("body.is_shock"), "bridge")
         .otherwise("other")
     )
 
     def is_lost(flag: str) -> Column:
-        return F.col(flag) & ~value_of(flag, boolean_value).eqNullSafe(True)
+        return F.col(flag) & ~as_type(F.col(f"body.{flag}"), "boolean").eqNullSafe(True)
 
-    decoded = json_objects(messages, keys, topic_filter).select(
+    decoded = json_objects(messages, fields, topic_filter).select(
         "message_id",
         reading_field("device_id"),
         dialect.alias("dialect"),
@@ -70,8 +69,11 @@ def message_dialect_decode(spark: SparkSession, data_dir: str, topic_filter: str
 
 def decode_extended(messages: DataFrame, topic_filter: str = TOPIC_FILTER) -> DataFrame:
     """The typed values of the messages that have a motion state. Nothing is converted or given a default."""
-    extended = json_objects(messages, EXTENDED_FIELDS, topic_filter).where(has_key("ml_state"))
-    return extended.select("message_id", *(value_of(key, typed).alias(key) for key, typed in EXTENDED_FIELDS.items()))
+    # A payload that neither spells the key out nor has an escape can't hold it, and needn't be parsed.
+    raw = F.col("payload").cast("string")
+    candidates = messages.where(raw.contains("ml_state") | raw.contains("\\"))
+    decoded = json_objects(candidates, EXTENDED_FIELDS, topic_filter).select("message_id", "body.*")
+    return decoded.where(F.isnotnull("ml_state")).withColumn("ml_state", as_type(F.col("ml_state"), "bigint"))
 
 
 @job
@@ -83,7 +85,7 @@ def extended_payload_decode(spark: SparkSession, data_dir: str, topic_filter: st
 def rejected_messages(messages: DataFrame, topic_filter: str = TOPIC_FILTER) -> DataFrame:
     """The messages that yield no reading, untouched, with the ``reason``."""
     reason = F.when(~matches_topic(topic_filter), "off_topic").otherwise(payload_fault())
-    rejected = parse_payloads(messages, ["device_id"]).where(~matches_topic(topic_filter) | F.isnull("body"))
+    rejected = parse_payloads(messages, {"timestamp": "variant"}).where(~matches_topic(topic_filter) | F.isnull("body"))
     return rejected.select(*messages.columns, reason.alias("reason"))
 
 
@@ -94,7 +96,8 @@ def message_quarantine(
     """Write every broker message that yields no reading to ``rejected_messages``, and list them with the reason."""
     rejected = rejected_messages(read_table(spark, data_dir, "broker_messages"), topic_filter)
     stored = publish(rejected, "rejected_messages", output_dir)
-    return stored.select("message_id", "topic", "reason", F.octet_length("payload").cast("bigint").alias("payload_bytes"))
+    size = F.octet_length("payload").cast("bigint")
+    return stored.select("message_id", "topic", "reason", size.alias("payload_bytes"))
 
 
 def file_counts(parsed_lines: DataFrame) -> DataFrame:

@@ -79,7 +79,8 @@ def lag_percentiles(archive: DataFrame) -> DataFrame:
             F.max("sync_lag").alias("max_lag"),
         )
     )
-    return days.selectExpr("processed_date", "reading_count", "lags[0] AS p50", "lags[1] AS p95", "lags[2] AS p99", "max_lag")
+    quantiles = ("lags[0] AS p50", "lags[1] AS p95", "lags[2] AS p99")
+    return days.selectExpr("processed_date", "reading_count", *quantiles, "max_lag")
 
 
 @job

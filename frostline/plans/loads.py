@@ -12,11 +12,11 @@ from frostline.functions import cargo
 from frostline.functions.flags import SHOCK, worker_flag
 from frostline.functions.numbers import count_where, finite
 from frostline.functions.times import utc_date
-from frostline.session import output_folder
+from frostline.session import materialize, output_folder
 from frostline.sources.inputs import read_table
 from frostline.sources.lake import DEVICE_BUCKETS, Lake
 from frostline.sources.readings import timed_readings
-from frostline.sources.tables import Table, UpsertTable
+from frostline.sources.tables import Table, UpsertTable, literal_rows
 
 log = logging.getLogger(__name__)
 
@@ -48,8 +48,7 @@ def unapplied_loads(archive: DataFrame, target: Table, loads: int = LOADS) -> li
     newest = max(ends, default=-1)
     if new_ends := _load_ends(after(newest), loads):
         ends.update(enumerate(new_ends, start=newest + 1))
-        planned = [F.struct(F.lit(load_no).cast("bigint"), F.lit(end)) for load_no, end in ends.items()]
-        plan.replace(target.spark.range(1, numPartitions=1).select(F.inline(F.array(*planned))).toDF(*plan.schema.names))
+        plan.replace(literal_rows(target.spark, plan.schema, ends.items()))
     return [(no, after(no - 1).where(F.col("processed_at") <= ends[no])) for no in sorted(ends) if no >= first]
 
 
@@ -74,7 +73,9 @@ def daily_summary_table(spark: SparkSession, output_dir: str) -> UpsertTable:
 
 def apply_load(summary: UpsertTable, load_no: int, load: DataFrame) -> None:
     """Add a load's readings to the days that they belong to. A load that was applied before changes nothing."""
-    days = (
+    if summary.holds(load_no):
+        return
+    days = materialize(
         timed_readings(load)
         .groupBy(utc_date("timestamp").alias("event_date"), "device_id")
         .agg(

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from frostline.catalog import job
 from frostline.functions.numbers import finite_columns
-from frostline.operators.joins import lookup
 from frostline.session import output_folder, run_together
 from frostline.sources.inputs import read_table
 from frostline.sources.lines import accepted, parse_master_log, rejected
@@ -26,9 +25,9 @@ def master_log_replay(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def missing_readings(logged: DataFrame, archive: DataFrame) -> DataFrame:
-    """The first logged line of each device and timestamp that the archive lacks."""
-    missing = lookup(logged, archive.select(*READING_KEY).distinct(), READING_KEY, "left_anti")
-    return missing.groupBy(*READING_KEY).agg(F.min_by(F.struct("*"), "line_id").alias("line")).select("line.*")
+    """The first logged line of each device and timestamp that the archive lacks. Both sides join with unique keys."""
+    firsts = logged.groupBy(*READING_KEY).agg(F.min_by(F.struct("*"), "line_id").alias("line"))
+    return firsts.join(archive.select(*READING_KEY).distinct(), READING_KEY, "left_anti").select("line.*")
 
 
 def _with_source(rows: DataFrame, source: str, id_column: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,7 +28,7 @@ from frostline.sources.inputs import read_table
 from frostline.sources.tables import publish
 
 FOLDS = 5
-DEPTHS = (1, 2, 3, 4, 5)
+DEEPEST = 5
 
 # A shallower tree is preferred if it is right on at most one sample in this many fewer.
 _ACCURACY_SLACK = 100
@@ -37,18 +38,14 @@ def _fold() -> Column:
     return F.pmod("sample_id", FOLDS)
 
 
-def _models_dir(spark: SparkSession, output_dir: str | None) -> str:
-    return f"{output_folder(spark, output_dir)}/models"
-
-
 def _training_accuracy(model: Model) -> Column:
     return F.lit(model.training_accuracy).cast("double")
 
 
 @job
 def train_edge_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Train the three trees for the trucks, save them as rules in ``models``, and return each sample's rule and class."""
-    models_dir = _models_dir(spark, output_dir)
+    """Train the trucks' three trees, save them as rules in ``models``, and return each sample's rule and class."""
+    models_dir = f"{output_folder(spark, output_dir)}/models"
 
     def train_one(spec: ModelSpec) -> DataFrame:
         samples = read_table(spark, data_dir, spec.training_set)
@@ -89,13 +86,13 @@ def model_holdout_evaluation(spark: SparkSession, data_dir: str, output_dir: str
     return reduce(DataFrame.union, held_out)
 
 
-def cross_validate(samples: DataFrame, spec: ModelSpec) -> tuple[int, dict[int, int]]:
-    """The number of usable samples, and per depth how many a tree trained without their fold predicts right.
+def cross_validate(samples: DataFrame, spec: ModelSpec) -> DataFrame:
+    """Per depth, the share of samples that a tree trained without their fold predicts right, and the depth to choose.
 
     A greedy tree cut off at some depth is the greedy tree of that depth, so each fold is trained only once, and one
     pass scores all folds and depths.
     """
-    trainings = (partial(train, samples.where(_fold() != fold), spec, max(DEPTHS)) for fold in range(FOLDS))
+    trainings = (partial(train, samples.where(_fold() != fold), spec, DEEPEST) for fold in range(FOLDS))
     trees = [model.tree for model in run_together(samples.sparkSession, *trainings)]
 
     def right_at(depth: int) -> Column:
@@ -103,31 +100,34 @@ def cross_validate(samples: DataFrame, spec: ModelSpec) -> tuple[int, dict[int,
         return count_where(F.coalesce(*by_fold) == F.col(spec.target))
 
     usable = samples.where(spec.is_usable()).withColumn("fold", _fold())
-    sample_count, *right = usable.agg(F.count("*"), *map(right_at, DEPTHS)).first()
-    return sample_count, dict(zip(DEPTHS, right))
+    hits = F.array(*(right_at(depth) for depth in range(1, DEEPEST + 1)))
+    scores = usable.agg(F.count("*").alias("sample_count"), hits.alias("hits"))
+    good_enough = f"transform(hits, hit -> (array_max(hits) - hit) * {_ACCURACY_SLACK} <= sample_count)"
+    return scores.select("*", F.posexplode("hits").alias("place", "hit_count")).selectExpr(
+        "place + 1 AS max_depth",
+        "sample_count",
+        "try_divide(hit_count, sample_count) AS cv_accuracy",
+        f"place + 1 = array_position({good_enough}, true) AS chosen",
+    )
 
 
 @job
 def road_tree_depth_selection(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Find by cross-validation how deep the road tree must be, since depth costs memory on the truck.
 
-    The smallest depth within one point of the best accuracy is chosen, trained on all samples and saved in ``models``.
+    The smallest depth within one point of the best accuracy is chosen. A tree of that depth is trained on all samples
+    and saved in ``candidate_models``.
     """
+    folder = output_folder(spark, output_dir)
     samples = read_table(spark, data_dir, ROAD_MODEL.training_set)
-    (sample_count, right), deepest = run_together(
-        spark, partial(cross_validate, samples, ROAD_MODEL), partial(train, samples, ROAD_MODEL, max(DEPTHS))
-    )
-    chosen = min(depth for depth in DEPTHS if (max(right.values()) - right[depth]) * _ACCURACY_SLACK <= sample_count)
-    model = Model(ROAD_MODEL, truncated(deepest.tree, chosen), deepest.unusable_samples)
-    save_model(spark, model, _models_dir(spark, output_dir))
-    scores = spark.tvf.posexplode(F.lit([right[depth] for depth in DEPTHS]))
-    depth = F.get(F.lit(list(DEPTHS)), "pos")
-    return scores.select(
-        depth.alias("max_depth"),
-        F.lit(sample_count).cast("bigint").alias("sample_count"),
-        F.try_divide("col", F.lit(sample_count)).alias("cv_accuracy"),
-        (depth == chosen).alias("chosen"),
+    scores, deepest = run_together(
+        spark,
+        lambda: publish(cross_validate(samples, ROAD_MODEL), "road_tree_depths", folder),
+        lambda: train(samples, ROAD_MODEL, DEEPEST),
     )
+    depth = scores.where("chosen").first().max_depth
+    save_model(spark, replace(deepest, tree=truncated(deepest.tree, depth)), f"{folder}/candidate_models")
+    return scores
 
 
 def shadow_scores(archive: DataFrame, candidate: Model) -> DataFrame:

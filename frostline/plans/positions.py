@@ -72,7 +72,8 @@ def alert_positions(archive: DataFrame, location_log: DataFrame) -> DataFrame:
         .agg(F.max(F.struct(*FIX)).alias("fix"))
     )
     hot = HotKeys.find(alerts.select("device_id").union(location_log.select("device_id")), "device_id")
-    events = Sequences.cut_hot_keys(alerts.unionByName(fixes, allowMissingColumns=True), hot, ["timestamp", "reading_id"])
+    both = alerts.unionByName(fixes, allowMissingColumns=True)
+    events = Sequences.cut_hot_keys(both, hot, ["timestamp", "reading_id"])
     located = events.scan(latest=running_max("fix")).where(F.isnotnull("reading_id"))
     age = seconds_between("latest.logged_at", F.timestamp_seconds("timestamp"))
     return located.select("reading_id", "device_id", "timestamp", "latest.*", age.alias("fix_age"))

@@ -136,7 +136,11 @@ def status_views(spark: SparkSession, data_dir: str) -> DataFrame:
 def bi_report_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Refresh all tables of the management report from one pass over the archive, and return its KPI cards."""
     devices = materialize(assessed_devices(read_table(spark, data_dir, "telemetry")))
-    pages = {"kpi_cards": kpi_cards(devices), "device_risk_summary": risk_summary(devices), "map_bubbles": bubbles(devices)}
+    pages = {
+        "kpi_cards": kpi_cards(devices),
+        "device_risk_summary": risk_summary(devices),
+        "map_bubbles": bubbles(devices),
+    }
     return publish_all({**report_tables(devices), **pages}, output_dir)["kpi_cards"]
 
 

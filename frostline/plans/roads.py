@@ -83,7 +83,7 @@ def road_costs(archive: DataFrame) -> DataFrame:
 
 
 def ways_back(location_log: DataFrame) -> DataFrame:
-    """The different cells of each truck's latest journey, numbered by ``step`` from where it is now to where it began."""
+    """The different cells of each truck's latest journey, numbered by ``step`` from its end back to its start."""
     continues = (F.col("leg_seconds") <= JOURNEY_GAP_SECONDS) & (F.col("leg_km") <= JOURNEY_JUMP_KM)
     fix = F.struct(*FIX)
     visits = (

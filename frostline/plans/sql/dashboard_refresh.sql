@@ -17,6 +17,7 @@ SELECT (SELECT count(*) FROM (SELECT DISTINCT device_id FROM telemetry)) AS acti
        count(*) FILTER (ml_shock_prediction IN ('true', 'TRUE', '1')) AS total_shocks,
        count(*) FILTER (ml_spoilage_risk IN ('true', 'TRUE', '1')) AS total_spoilage,
        avg(sync_lag) AS avg_sync_lag,
-       CASE WHEN avg_sync_lag < 15 THEN 'normal' WHEN avg_sync_lag <= 60 THEN 'late' WHEN avg_sync_lag > 60 THEN 'over' END
+       CASE WHEN avg_sync_lag < 15 THEN 'normal' WHEN avg_sync_lag <= 60 THEN 'late'
+            WHEN avg_sync_lag > 60 THEN 'over' END
            AS lag_band
 FROM lagged

@@ -6,7 +6,8 @@ WITH points AS (
 cut AS (SELECT *, max(timestamp) OVER (PARTITION BY device_id) - 43200 AS cutoff_ts FROM points),
 lines AS (
     SELECT device_id, count(*) AS train_count, avg(temp_c) AS mean_temp,
-           regr_intercept(temp_c, timestamp - cutoff_ts) AS at_cutoff, regr_slope(temp_c, timestamp - cutoff_ts) AS slope
+           regr_intercept(temp_c, timestamp - cutoff_ts) AS at_cutoff,
+           regr_slope(temp_c, timestamp - cutoff_ts) AS slope
     FROM cut
     WHERE timestamp <= cutoff_ts
     GROUP BY device_id

@@ -13,7 +13,8 @@ logged AS (
       AND regexp_full_match(
           concat(f[2], ',', f[3], ',', f[7], ',', f[8], ','), '(([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)?,){4}')
 )
-SELECT 'telemetry' AS source, reading_id AS source_id, device_id, timestamp, if(isfinite(temp_c), temp_c, NULL) AS temp_c
+SELECT 'telemetry' AS source, reading_id AS source_id, device_id, timestamp,
+       if(isfinite(temp_c), temp_c, NULL) AS temp_c
 FROM telemetry
 UNION ALL
 SELECT 'master_log', line_id, device_id, timestamp, if(isfinite(temp_c), temp_c, NULL)

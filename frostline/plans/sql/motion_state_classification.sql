@@ -4,7 +4,9 @@ WITH features AS (
            if(measured, sqrt(accel_x * accel_x + accel_y * accel_y + accel_z * accel_z), NULL) AS net_accel,
            if(measured, abs(accel_z - 9.8e0), NULL) AS vertical_g,
            if(measured, sqrt(accel_x * accel_x + accel_y * accel_y), NULL) AS lateral_g
-    FROM (SELECT DISTINCT *, isfinite(accel_x) AND isfinite(accel_y) AND isfinite(accel_z) AS measured FROM sensor_ticks)
+    FROM (
+        SELECT DISTINCT *, isfinite(accel_x) AND isfinite(accel_y) AND isfinite(accel_z) AS measured FROM sensor_ticks
+    )
 ),
 states AS (
     SELECT *,

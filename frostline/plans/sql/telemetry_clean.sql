@@ -19,5 +19,6 @@ SELECT reading_id, device_id, if(isfinite(temp_c), temp_c, NULL) AS temp_c,
        coalesce(ml_spoilage_risk IN ('true', 'TRUE', '1'), false) AS dashboard_spoil,
        make_timestamp(if(timestamp BETWEEN 1 AND 4102444800, timestamp, NULL) * 1000000) AS event_time,
        make_timestamp(ingested_us) AS ingested_time, make_timestamp(processed_us) AS processed_time, sync_lag,
-       CASE WHEN sync_lag < 15 THEN 'normal' WHEN sync_lag <= 60 THEN 'late' WHEN sync_lag > 60 THEN 'over' END AS lag_band
+       CASE WHEN sync_lag < 15 THEN 'normal' WHEN sync_lag <= 60 THEN 'late' WHEN sync_lag > 60 THEN 'over' END
+           AS lag_band
 FROM lagged

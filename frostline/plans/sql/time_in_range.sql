@@ -4,7 +4,8 @@ WITH points AS (
     WHERE device_id IS NOT NULL AND isfinite(temp_c) AND timestamp BETWEEN 1 AND 4102444800
 ),
 steps AS (
-    SELECT *, lead(timestamp) OVER (PARTITION BY device_id ORDER BY timestamp, reading_id) - timestamp AS step FROM points
+    SELECT *, lead(timestamp) OVER (PARTITION BY device_id ORDER BY timestamp, reading_id) - timestamp AS step
+    FROM points
 )
 SELECT device_id,
        sum(if(step <= 60 AND temp_c <= 2, step, 0))::BIGINT AS cold_seconds,

@@ -22,6 +22,10 @@ HOLD_SECONDS = 60
 # The seconds before and after a shock in which the temperature is looked at.
 AFTERMATH_SECONDS = 300
 
+# Mean kinetic temperature: the customary activation energy of 83.144 kJ/mol over the gas constant, and 0 °C, in kelvin.
+ACTIVATION_KELVIN = 10000.0
+ZERO_CELSIUS = 273.15
+
 # A quantile's rank is off by at most one part in this many.
 _QUANTILE_ACCURACY = 400
 
@@ -75,6 +79,33 @@ def time_in_range(spark: SparkSession, data_dir: str) -> DataFrame:
     return range_times(read_table(spark, data_dir, "telemetry"))
 
 
+def kinetic_temperatures(archive: DataFrame) -> DataFrame:
+    """Per truck, the steady temperature that would have aged the cargo as much as its observed time did.
+
+    Decay follows Arrhenius' law, so warm spells weigh more than in the plain mean. Unobserved time doesn't count.
+    """
+    steps = temperature_lines(archive).scan(next_ts=following("timestamp"))
+    seconds, kelvin = F.col("next_ts") - F.col("timestamp"), F.col("temp_c") + ZERO_CELSIUS
+    mean_rate = F.sum(seconds * F.exp(-ACTIVATION_KELVIN / kelvin)) / F.sum(seconds)
+    trucks = (
+        steps.where(seconds.between(1, HOLD_SECONDS) & (kelvin > 0))
+        .groupBy("device_id")
+        .agg(
+            F.sum(seconds).alias("observed_seconds"),
+            (F.sum(seconds * F.col("temp_c")) / F.sum(seconds)).alias("mean_temp"),
+            (F.try_divide(F.lit(-ACTIVATION_KELVIN), F.log(mean_rate)) - ZERO_CELSIUS).alias("kinetic_temp"),
+            F.max("temp_c").alias("max_temp"),
+        )
+    )
+    return trucks.withColumn("above_limit", cargo.is_breach("max_temp") & cargo.is_breach("kinetic_temp"))
+
+
+@job
+def mean_kinetic_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each truck's mean kinetic temperature, by which a receiver judges whether an excursion harmed the cargo."""
+    return kinetic_temperatures(read_table(spark, data_dir, "telemetry"))
+
+
 def trend_levels(archive: DataFrame) -> DataFrame:
     """Each truck's temperatures by minute, hour and day. The coarser levels are rolled up from the minutes."""
     minutes = (
@@ -116,7 +147,8 @@ def aftermath(archive: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("readings"), F.max("temp_c").alias("max_temp"))
     )
     start = F.col("timestamp") - AFTERMATH_SECONDS
-    nearby = range_join(shocks.select(*second).distinct(), seconds, "device_id", start, 2 * AFTERMATH_SECONDS, "read_at")
+    shock_seconds = shocks.select(*second).distinct()
+    nearby = range_join(shock_seconds, seconds, "device_id", start, 2 * AFTERMATH_SECONDS, "read_at")
     around = nearby.groupBy(*second).agg(
         F.expr("sum(readings) FILTER (WHERE read_at < timestamp) AS readings_before"),
         F.expr("sum(readings) FILTER (WHERE read_at > timestamp) AS readings_after"),

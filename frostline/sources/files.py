@@ -57,10 +57,15 @@ class Folder:
         if not self.has():
             return []
         # The listing leaves the JVM as one text; asking entry by entry is slow for a folder of many batches.
-        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._file_system.listStatus(self._entry("")))
+        entries = self._file_system.listStatus(self._entry(""))
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
         listing = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
         return [path.rpartition("/")[2] for path in listing.split(",") if path]
 
+    def size(self, name: str) -> int:
+        """The bytes in an entry, with all that is in it."""
+        return self._file_system.getContentSummary(self._entry(name)).getLength()
+
     def rename(self, name: str, new_name: str) -> None:
         """Give an entry another name."""
         if not self._file_system.rename(self._entry(name), self._entry(new_name)):

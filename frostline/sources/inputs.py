@@ -72,7 +72,7 @@ def _file_stream(spark: SparkSession, max_files_per_batch: int | None) -> DataSt
 def _read_csv(reader: DataFrameReader | DataStreamReader, path: str, schema: StructType) -> DataFrame:
     """Logs that the jobs validate themselves stay lines. Other files are typed, and may or may not have a header."""
     if "line" in schema.names:
-        return reader.text(path).select(F.xxhash64("_metadata.file_path").alias("file_id"), F.col("value").alias("line"))
+        return reader.text(path).selectExpr("xxhash64(_metadata.file_path) AS file_id", "value AS line")
     fields = StructType([column for column in schema if column.name not in _ROW_NUMBERS])
     records = reader.text(path).where(~F.col("value").isin("", ",".join(fields.names)))
     return records.select(F.inline(F.array(F.from_csv("value", fields.toDDL(), {"escape": '"'}))))

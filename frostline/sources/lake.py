@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,6 +14,13 @@ from frostline.sources.tables import Part, Table
 
 DEVICE_BUCKETS = 8
 
+# The size of the files that compaction aims at.
+_MEGABYTE = 2**20
+FILE_BYTES = 512 * _MEGABYTE
+
+_FOLDERS = ("buckets", "device_bucket")
+_FILE_ORDER = (*_FOLDERS, "device_id", "timestamp")
+
 
 class Lake(Table):
     """Readings in folders by the hash of their device, and sorted by device and time inside each file.
@@ -23,7 +31,7 @@ class Lake(Table):
     """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int = DEVICE_BUCKETS):
-        super().__init__(spark, path, schemas.TELEMETRY, partition_by=("buckets", "device_bucket"))
+        super().__init__(spark, path, schemas.TELEMETRY, partition_by=_FOLDERS)
         self.buckets = buckets
 
     def read_device(self, device_id: str | None) -> DataFrame:
@@ -43,13 +51,23 @@ class Lake(Table):
     def _rows(self, parts: Sequence[Part]) -> DataFrame:
         return self._bucketed(parts).select(*self.schema.names)
 
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        return super()._arrange(self._with_bucket(rows)).sortWithinPartitions(*_FILE_ORDER)
+
     def _merged(self, parts: Sequence[Part]) -> DataFrame:
-        return self._rows(parts)
+        """Cut the rows into ranges, so that a truck lies in few files and a busy one doesn't fill a whole task.
 
-    def _arrange(self, rows: DataFrame) -> DataFrame:
+        A lake too small to fill a file per core is still rewritten by several tasks, as far as that leaves fewer files.
+        """
+        size = sum(self.folder.size(part.name) for part in parts)
+        useful_tasks = min(self.spark.sparkContext.defaultParallelism, size // _MEGABYTE, self.file_count() // 3)
+        ranges = max(1, useful_tasks, math.ceil(size / FILE_BYTES))
+        rows = self._with_bucket(self._rows(parts))
+        return rows.repartitionByRange(ranges, *_FILE_ORDER, "reading_id").sortWithinPartitions(*_FILE_ORDER)
+
+    def _with_bucket(self, rows: DataFrame) -> DataFrame:
         buckets = F.lit(self.buckets)
-        bucketed = rows.withColumns({"buckets": buckets, "device_bucket": _bucket(F.col("device_id"), buckets)})
-        return super()._arrange(bucketed).sortWithinPartitions(*self.partition_by, "device_id", "timestamp")
+        return rows.withColumns({"buckets": buckets, "device_bucket": _bucket(F.col("device_id"), buckets)})
 
 
 def _bucket(device_id: Column, buckets: Column) -> Column:

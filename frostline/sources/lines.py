@@ -59,7 +59,9 @@ def frozen_readings(lines: DataFrame) -> DataFrame:
     """The staging lines in the layout of the frozen-goods vans, typed. A damaged number is read as missing."""
     layout = StructType.fromDDL(FROZEN_LAYOUT)
     split = compute_once(lines, _fields=plain_fields(F.col("line"))).where(F.size("_fields") == len(layout))
-    typed = [_PARSERS[column.dataType](F.get("_fields", index)).alias(column.name) for index, column in enumerate(layout)]
+    typed = [
+        _PARSERS[column.dataType](F.get("_fields", index)).alias(column.name) for index, column in enumerate(layout)
+    ]
     return split.select(*typed).dropna(subset=["timestamp", "device_id"])
 
 

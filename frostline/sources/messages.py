@@ -8,15 +8,13 @@ accelerometer and motion state.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from frostline.functions import strict_json
-from frostline.functions.strict_json import boolean_value, flag_value, integer_value, number_value, string_value
 from frostline.functions.times import iso_text
-from frostline.operators.columns import compute_once
+from frostline.operators.columns import compute_once, spread
 from frostline.sources import schemas
 
 TOPIC_PREFIX = "fleet/telemetry/"
@@ -24,25 +22,30 @@ TOPIC_FILTER = f"{TOPIC_PREFIX}#"
 
 # The keys that the bridge reads, each with its type and the default for a missing or wrongly typed value.
 BRIDGE_FIELDS = {
-    "device_id": (string_value, "unknown"),
-    "temp_c": (number_value, 0.0),
-    "humidity": (number_value, 0.0),
-    "is_shock": (boolean_value, False),
-    "road_surface": (string_value, "Smooth"),
-    "is_spoil": (boolean_value, False),
-    "latitude": (number_value, 0.0),
-    "longitude": (number_value, 0.0),
-    "timestamp": (integer_value, 0),
+    "device_id": ("string", "unknown"),
+    "temp_c": ("double", 0.0),
+    "humidity": ("double", 0.0),
+    "is_shock": ("boolean", False),
+    "road_surface": ("string", "Smooth"),
+    "is_spoil": ("boolean", False),
+    "latitude": ("double", 0.0),
+    "longitude": ("double", 0.0),
+    "timestamp": ("bigint", 0),
 }
 
-# The firmware's names for three of those keys, and how the two spellings are read together.
+# The firmware's names for three of those keys.
 FIRMWARE_SPELLINGS = {
-    "is_shock": ("ml_shock_prediction", flag_value),
-    "road_surface": ("ml_road_surface", string_value),
-    "is_spoil": ("ml_spoilage_risk", flag_value),
+    "is_shock": "ml_shock_prediction",
+    "road_surface": "ml_road_surface",
+    "is_spoil": "ml_spoilage_risk",
 }
 
-READING_KEYS = (*BRIDGE_FIELDS, *(key for key, _ in FIRMWARE_SPELLINGS.values()))
+# The types that both spellings are parsed with. A flag may be a boolean or text, so it is taken as it was written.
+DIALECT_FIELDS = {
+    key: "string" if name == "road_surface" else "variant"
+    for name, spelling in FIRMWARE_SPELLINGS.items()
+    for key in (name, spelling)
+}
 
 
 def matches_topic(topic_filter: str = TOPIC_FILTER) -> Column:
@@ -57,43 +60,44 @@ def matches_topic(topic_filter: str = TOPIC_FILTER) -> Column:
     return topic.rlike(rf"\A{levels}" + (r"\z" if stem == topic_filter else r"(?:/|\z)"))
 
 
-def parse_payloads(messages: DataFrame, keys: Iterable[str]) -> DataFrame:
-    """Add ``text``, the payload as UTF-8, and ``body``, its values for some keys; null unless it is a JSON object."""
-    text = F.col("text")
-    decoded = messages.withColumn("text", strict_json.lossy_text(F.col("payload")))
-    parsed = compute_once(decoded, _parsed=strict_json.parse_keys(text, keys))
-    return compute_once(parsed, body=strict_json.object_of(text, F.col("_parsed"))).drop("_parsed")
+def parse_payloads(messages: DataFrame, fields: strict_json.Fields) -> DataFrame:
+    """Add ``text``, the payload as UTF-8, and ``body``, its typed fields; null unless it is one JSON object."""
+    text, quick, careful = F.col("text"), F.col("_quick"), F.col("_careful")
+    parsed = (
+        spread(messages)
+        .withColumn("text", strict_json.lossy_text(F.col("payload")))
+        .withColumn("_quick", strict_json.quick_parse(text, fields))
+        .withColumn("_careful", strict_json.careful_parse(text, quick, fields))
+    )
+    return compute_once(parsed, body=strict_json.typed_object(text, quick, careful, fields)).drop("_quick", "_careful")
 
 
-def json_objects(messages: DataFrame, keys: Iterable[str], topic_filter: str = TOPIC_FILTER) -> DataFrame:
+def json_objects(messages: DataFrame, fields: strict_json.Fields, topic_filter: str = TOPIC_FILTER) -> DataFrame:
     """The subscribed messages that are JSON objects, with their ``body``."""
-    return parse_payloads(messages.where(matches_topic(topic_filter)), keys).where(F.isnotnull("body"))
-
-
-def value_of(key: str, typed: Callable[[Column], Column]) -> Column:
-    """A key's value in ``body``, null unless it has the wanted type."""
-    return typed(F.col(f"body.{key}"))
-
-
-def has_key(key: str) -> Column:
-    """Whether ``body`` has a key, even if its value is null."""
-    return F.isnotnull(f"body.{key}")
+    return parse_payloads(messages.where(matches_topic(topic_filter)), fields).where(F.isnotnull("body"))
 
 
 def reading_field(name: str, all_dialects: bool = False) -> Column:
     """One field of a reading, with the bridge's default. With ``all_dialects``, the firmware's spelling comes first."""
-    typed, default = BRIDGE_FIELDS[name]
-    keys = [name]
+    kind, default = BRIDGE_FIELDS[name]
+    values = [F.col(f"body.{name}")]
     if all_dialects and name in FIRMWARE_SPELLINGS:
-        spelling, typed = FIRMWARE_SPELLINGS[name]
-        keys.insert(0, spelling)
-    return F.coalesce(*(value_of(key, typed) for key in keys), F.lit(default)).alias(name)
-
-
-def staging_fields(all_dialects: bool = False) -> list[Column]:
-    """The columns of the staging log, for messages parsed for ``READING_KEYS``."""
-    fields = [reading_field(name, all_dialects) for name in BRIDGE_FIELDS]
-    return [F.col("message_id"), *fields, iso_text("received_at").alias("ingested_at")]
+        values.insert(0, F.col(f"body.{FIRMWARE_SPELLINGS[name]}"))
+        if kind == "boolean":
+            values = [strict_json.as_flag(value) for value in values]
+    return F.coalesce(*values, F.lit(default)).alias(name)
+
+
+def decode_readings(messages: DataFrame, all_dialects: bool = False) -> DataFrame:
+    """Each message as a row of the staging log. One that is no reading has itself and the reason in ``rejection``."""
+    fields = {name: kind for name, (kind, _) in BRIDGE_FIELDS.items()} | (DIALECT_FIELDS if all_dialects else {})
+    rejection = F.struct(*messages.columns, payload_fault().alias("reason"))
+    return parse_payloads(messages, fields).select(
+        "message_id",
+        *(reading_field(name, all_dialects) for name in BRIDGE_FIELDS),
+        iso_text("received_at").alias("ingested_at"),
+        F.when(F.isnull("body"), rejection).alias("rejection"),
+    )
 
 
 def payload_fault() -> Column:

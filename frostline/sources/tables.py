@@ -16,12 +16,12 @@ from __future__ import annotations
 import re
 import threading
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from frostline.operators.joins import lookup
 from frostline.session import output_folder, run_together
@@ -32,6 +32,9 @@ MERGE_FACTOR = 16
 
 _PART_NAME = re.compile(r"part=(\d{12})-(\d{12})")
 
+# The rename is what marks a part as complete.
+_NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 class Part(NamedTuple):
     """The batch numbers that a part stands for."""
@@ -50,6 +53,12 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.sql(f"SELECT {', '.join(columns)} WHERE false")
 
 
+def literal_rows(spark: SparkSession, schema: StructType, rows: Iterable[Sequence]) -> DataFrame:
+    """A few rows of a job's bookkeeping, in one partition."""
+    structs = (F.struct(*map(F.lit, row)).cast(schema) for row in rows)
+    return spark.range(1, numPartitions=1).select(F.inline(F.array(*structs)))
+
+
 class Table:
     """A table whose rows are those of its live parts together."""
 
@@ -115,7 +124,7 @@ class Table:
         self.schema = self.schema or rows.schema
         is_new = not self.holds(batch_id)
         if is_new:
-            self._write(Part(batch_id, batch_id), rows)
+            self._write(Part(batch_id, batch_id), self._arrange(rows))
         return is_new
 
     def add(self, rows: DataFrame) -> None:
@@ -126,10 +135,9 @@ class Table:
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Make ``rows`` the whole table, unless it holds that batch already, and return the table as stored."""
         self.schema = self.schema or rows.schema
-        if batch_id is None:
-            self._write(Part(0, self.next_batch_id()), rows)
-        elif not self.holds(batch_id):
-            self._write(Part(0, batch_id), rows)
+        batch_id = self.next_batch_id() if batch_id is None else batch_id
+        if not self.holds(batch_id):
+            self._write(Part(0, batch_id), self._arrange(rows))
         return self.read()
 
     def compact(self) -> None:
@@ -185,7 +193,8 @@ class Table:
         return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
 
     def _merged(self, parts: Sequence[Part]) -> DataFrame:
-        return self._rows(parts).hint("rebalance")
+        """The rows of several parts as they are handed to the writer of the one that supersedes them."""
+        return self._rows(parts).hint("rebalance", *self.partition_by)
 
     def _merge(self, parts: Sequence[Part]) -> None:
         if len(parts) > 1:
@@ -193,7 +202,8 @@ class Table:
 
     def _write(self, part: Part, rows: DataFrame) -> None:
         pending = f"_pending-{uuid.uuid4().hex}"
-        writer = self._arrange(rows).write.format(self.file_format.name).options(**self.file_format.write_options)
+        options = {**self.file_format.write_options, **_NO_SUCCESS_MARKER}
+        writer = rows.write.format(self.file_format.name).options(**options)
         writer.save(f"{self.folder.path}/{pending}", partitionBy=list(self.partition_by) or None)
         self.folder.rename(pending, part.name)
         self._written.add(part)
@@ -239,7 +249,7 @@ class UpsertTable(Table):
         return self._current(self._matching(self._changes(parts), wanted, on), parts) if parts else self._rows(parts)
 
     def _changes(self, parts: Sequence[Part]) -> DataFrame:
-        return self._scan(parts, StructType([*self.schema, StructField("part", StringType())]).add("_deleted", "boolean"))
+        return self._scan(parts, StructType([*self.schema]).add("part", "string").add("_deleted", "boolean"))
 
     def _latest(self, changes: DataFrame, parts: Sequence[Part]) -> DataFrame:
         if len(parts) < 2:
@@ -255,7 +265,8 @@ class UpsertTable(Table):
 
     def _merged(self, parts: Sequence[Part]) -> DataFrame:
         latest = self._latest(self._changes(parts), parts)
-        return latest.where("NOT _deleted") if parts[0].first == 0 else latest
+        # A deletion has to be remembered for as long as an older part may hold its key.
+        return self._arrange(latest.where("NOT _deleted") if parts[0].first == 0 else latest)
 
 
 class RollupTable(Table):
@@ -289,9 +300,6 @@ class RollupTable(Table):
         shares = super()._rows(parts)
         return shares if len(parts) < 2 else self._combined(shares)
 
-    def _merged(self, parts: Sequence[Part]) -> DataFrame:
-        return self._rows(parts)
-
 
 def publish(rows: DataFrame, name: str, output_dir: str | None, file_format: FileFormat = PARQUET) -> DataFrame:
     """Replace one table of an output folder, and return it as stored."""

@@ -24,7 +24,11 @@ DEVICE_ALERTS = (
     "device_id string, alert_no int, reading_id bigint, timestamp bigint, temp_c double, kind string, "
     "device_alerts bigint"
 )
-RATES = "processed_at string, device_count bigint, spoiled_count bigint, spoilage_rate_pct double, above boolean, alert boolean"
+RATES = (
+    "processed_at string, device_count bigint, spoiled_count bigint, spoilage_rate_pct double, above boolean, "
+    "alert boolean, newly_seen bigint, newly_spoiled bigint"
+)
+FIRST_TIMES = "device_id string, seen_at string, spoiled_at string"
 
 
 def newest_alerts(alerts: DataFrame, listed: DataFrame, length: int) -> DataFrame:
@@ -32,7 +36,8 @@ def newest_alerts(alerts: DataFrame, listed: DataFrame, length: int) -> DataFram
 
     The rank filter runs on the map side as well, so a truck sends at most ``length`` alerts per partition to its task.
     """
-    counted_once = listed.withColumn("weight", F.expr("IF(alert_no = 1, device_alerts, 0)")).drop("alert_no", "device_alerts")
+    earlier_alerts = F.expr("IF(alert_no = 1, device_alerts, 0)")
+    counted_once = listed.withColumn("weight", earlier_alerts).drop("alert_no", "device_alerts")
     candidates = alerts.withColumn("weight", F.lit(1)).unionByName(counted_once)
     newest_first = Window.partitionBy("device_id").orderBy(F.desc_nulls_last("timestamp"), "reading_id")
     top = candidates.withColumn("alert_no", F.row_number().over(newest_first)).where(F.col("alert_no") <= length)
@@ -41,7 +46,11 @@ def newest_alerts(alerts: DataFrame, listed: DataFrame, length: int) -> DataFram
 
 @job
 def stream_alert_log(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, length: int = ALERT_LOG_LENGTH, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    length: int = ALERT_LOG_LENGTH,
+    pace: Pace = Pace(),
 ) -> DataFrame:
     """Keep each truck's ten most recent alerts, and its number of alerts, live in ``device_alerts``."""
     folder = output_folder(spark, output_dir)
@@ -86,7 +95,9 @@ def first_breaches(archive: DataFrame) -> DataFrame:
 
 
 @job
-def stream_first_breach(spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_first_breach(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Keep the reading that first spoiled each truck in ``first_breaches``, and add one row to ``breach_notices``.
 
     A truck gets its notice in the batch in which it turns spoiled, and never another, even if an earlier trigger
@@ -116,12 +127,8 @@ class SpoilageRate:
 
     def __init__(self, spark: SparkSession, output_dir: str, threshold: float):
         self.threshold = threshold
-        self.devices = UpsertTable(
-            spark, f"{output_dir}/spoilage_rate_devices", "device_id string, seen_at string, spoiled_at string", ["device_id"]
-        )
-        self.history = UpsertTable(
-            spark, f"{output_dir}/spoilage_rates", f"{RATES}, newly_seen bigint, newly_spoiled bigint", ["processed_at"]
-        )
+        self.devices = UpsertTable(spark, f"{output_dir}/spoilage_rate_devices", FIRST_TIMES, ["device_id"])
+        self.history = UpsertTable(spark, f"{output_dir}/spoilage_rates", RATES, ["processed_at"])
         self.alerts = UpsertTable(
             spark, f"{output_dir}/spoilage_rate_alerts", "processed_at string, threshold double", ["processed_at"]
         )
@@ -130,7 +137,8 @@ class SpoilageRate:
         """Take in readings with ``device_id``, ``seen_at`` and, if they spoil the cargo, ``spoiled_at``."""
         known = self.devices.read_matching(readings, ["device_id"], before=batch_id)
         firsts = (F.min(name).alias(name) for name in ("seen_at", "spoiled_at"))
-        self.devices.upsert(batch_id, readings.dropna(subset="device_id").union(known).groupBy("device_id").agg(*firsts))
+        sightings = readings.dropna(subset="device_id").union(known)
+        self.devices.upsert(batch_id, sightings.groupBy("device_id").agg(*firsts))
 
         earlier = self.history.read(before=batch_id)
         changes = (
@@ -171,11 +179,13 @@ def stream_spoilage_rate_alert(
     threshold: float = RATE_THRESHOLD,
     pace: Pace = Pace(),
 ) -> DataFrame:
-    """Follow the fleet's spoilage rate batch by batch, and add to ``spoilage_rate_alerts`` when it passes a threshold."""
+    """Follow the fleet's spoilage rate batch by batch; a rise above the threshold goes to ``spoilage_rate_alerts``."""
     folder = output_folder(spark, output_dir)
     rate = SpoilageRate(spark, folder, threshold)
     readings = stream_table(spark, data_dir, "telemetry", pace.max_files_per_batch).select(
-        "device_id", F.col("processed_at").alias("seen_at"), F.when(_spoils(), F.col("processed_at")).alias("spoiled_at")
+        "device_id",
+        F.col("processed_at").alias("seen_at"),
+        F.when(_spoils(), F.col("processed_at")).alias("spoiled_at"),
     )
     tables = [rate.devices, rate.history, rate.alerts]
     Stream(readings, rate.update, tables).run(pace)

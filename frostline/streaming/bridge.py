@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,15 +12,7 @@ from frostline.catalog import job
 from frostline.session import cached, output_folder, run_together
 from frostline.sources import schemas
 from frostline.sources.inputs import stream_table
-from frostline.sources.messages import (
-    BRIDGE_FIELDS,
-    READING_KEYS,
-    TOPIC_FILTER,
-    matches_topic,
-    parse_payloads,
-    payload_fault,
-    staging_fields,
-)
+from frostline.sources.messages import TOPIC_FILTER, decode_readings, matches_topic
 from frostline.sources.tables import Log, Table
 from frostline.streaming.runner import Pace, Stream, wait_for
 
@@ -38,13 +32,12 @@ class Bridge:
         self, messages: DataFrame, pace: Pace, topic_filter: str = TOPIC_FILTER, all_dialects: bool = False
     ) -> StreamingQuery:
         """Start on any stream with the columns of ``broker_messages``, be it from files or from a broker."""
-        parsed = parse_payloads(messages.where(matches_topic(topic_filter)), READING_KEYS if all_dialects else BRIDGE_FIELDS)
-        rejection = F.struct("message_id", "topic", "payload", "received_at", payload_fault().alias("reason"))
-        decoded = parsed.select(*staging_fields(all_dialects), F.when(F.isnull("body"), rejection).alias("rejection"))
-        return Stream(decoded, self._write, [self.staging_log, self.location_log, self.quarantine]).start(pace)
+        tables = [self.staging_log, self.location_log, self.quarantine]
+        subscribed = messages.where(matches_topic(topic_filter))
+        return Stream(subscribed, partial(self._write, all_dialects), tables).start(pace)
 
-    def _write(self, batch_id: int, batch: DataFrame) -> None:
-        with cached(batch) as decoded:
+    def _write(self, all_dialects: bool, batch_id: int, messages: DataFrame) -> None:
+        with cached(decode_readings(messages, all_dialects)) as decoded:
             readings = decoded.where(F.isnull("rejection")).drop("rejection")
             positions = readings.selectExpr("device_id", "latitude", "longitude", "ingested_at AS timestamp")
             rejections = decoded.where(F.isnotnull("rejection")).select("rejection.*")

@@ -26,7 +26,9 @@ TRIPS = (
     "device_id string, start_ts bigint, end_ts bigint, reading_count bigint, max_temp double, total_shocks bigint, "
     "status string, financial_loss double"
 )
-EPISODES = "run_id bigint, start_ms bigint, device_id string, last_shock_ms bigint, cleared_ms bigint, shock_ticks bigint"
+EPISODES = (
+    "run_id bigint, start_ms bigint, device_id string, last_shock_ms bigint, cleared_ms bigint, shock_ticks bigint"
+)
 
 
 def join_trips(new: DataFrame, stored: DataFrame) -> DataFrame:
@@ -50,8 +52,10 @@ def join_trips(new: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 @job
-def stream_trip_status(spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
-    """Cut each truck's stream into ``trips`` and judge the cargo per trip, so one breach doesn't spoil a truck for ever."""
+def stream_trip_status(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
+    """Cut each truck's stream into ``trips`` and judge the cargo per trip, so one breach doesn't count for ever."""
     folder = output_folder(spark, output_dir)
     trips = UpsertTable(spark, f"{folder}/trips", TRIPS, ["device_id", "start_ts"])
     readings = timed_readings(stream_table(spark, data_dir, "telemetry", pace.max_files_per_batch)).select(
@@ -64,8 +68,10 @@ def stream_trip_status(spark: SparkSession, data_dir: str, output_dir: str | Non
     )
 
     def update(batch_id: int, batch: DataFrame) -> None:
-        stored = trips.read_matching(batch, ["device_id"], before=batch_id)
-        trips.revise(batch_id, stored, join_trips(batch, stored))
+        trucks = batch.groupBy("device_id").agg(F.min("start_ts").alias("earliest"))
+        stored = lookup(trips.read_matching(trucks, ["device_id"], before=batch_id), trucks, ["device_id"])
+        within_reach = stored.where(F.col("earliest") - F.col("end_ts") <= TRIP_GAP)
+        trips.revise(batch_id, within_reach, join_trips(batch, within_reach))
 
     Stream(readings, update, [trips]).run(pace)
     return trips.read()
@@ -114,7 +120,8 @@ class ShockLatch:
 
         stored = lookup(self.episodes.read_matching(runs, ["run_id"], before=batch_id), runs, ["run_id"])
         affected = stored.where("cleared_ms IS NULL OR cleared_ms >= from_ms")
-        starts = runs.union(affected.select("run_id", "start_ms")).groupBy("run_id").agg(F.min("from_ms").alias("from_ms"))
+        reopened = runs.union(affected.select("run_id", "start_ms"))
+        starts = reopened.groupBy("run_id").agg(F.min("from_ms").alias("from_ms"))
         earlier = lookup(self.events.read(before=batch_id), starts, ["run_id"]).where("uptime_ms >= from_ms")
         self.episodes.revise(batch_id, affected, latch_episodes(new.union(earlier.drop("from_ms"))))
 
@@ -123,7 +130,7 @@ class ShockLatch:
 def stream_shock_latch_episodes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Follow each truck's shock latch on the tick stream, and keep in ``latch_episodes`` when it was set and cleared."""
+    """Follow each truck's shock latch on the tick stream; ``latch_episodes`` has when it was set and cleared."""
     folder = output_folder(spark, output_dir)
     latch = ShockLatch(spark, folder)
     events = latch_events(stream_table(spark, data_dir, "sensor_ticks", pace.max_files_per_batch))

@@ -78,7 +78,10 @@ def active_trucks(sketches: DataFrame) -> DataFrame:
     return (
         sketches.selectExpr(grains, "readings", "trucks")
         .groupBy("grain", "period_start")
-        .agg(F.sum("readings").alias("reading_count"), F.hll_sketch_estimate(F.hll_union_agg("trucks")).alias("active_trucks"))
+        .agg(
+            F.sum("readings").alias("reading_count"),
+            F.hll_sketch_estimate(F.hll_union_agg("trucks")).alias("active_trucks"),
+        )
     )
 
 

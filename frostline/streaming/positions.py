@@ -57,7 +57,9 @@ def live_markers(location_log: DataFrame, archive: DataFrame) -> DataFrame:
 
 
 @job
-def stream_map_markers(spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_map_markers(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Keep one marker per truck in ``live_markers``, placed by the location log and coloured by its latest reading."""
     folder = output_folder(spark, output_dir)
     inputs = (stream_table(spark, data_dir, name, pace.max_files_per_batch) for name in ("location_log", "telemetry"))
@@ -120,7 +122,8 @@ def _summarize_fixes(fixes: DataFrame) -> DataFrame:
 
 def _without_area(alerts: DataFrame) -> DataFrame:
     sides = (f"CAST(NULL AS double) AS {side}" for side in ("south", "north", "west", "east"))
-    return _in_minute(alerts, F.col("timestamp")).selectExpr(*TRUCK_MINUTE, "reading_id", "timestamp", "0L AS fix_count", *sides)
+    placed = _in_minute(alerts, F.col("timestamp"))
+    return placed.selectExpr(*TRUCK_MINUTE, "reading_id", "timestamp", "0L AS fix_count", *sides)
 
 
 def _widen(alerts: DataFrame, fixes: DataFrame, how: str) -> DataFrame:
@@ -148,7 +151,9 @@ def _widen(alerts: DataFrame, fixes: DataFrame, how: str) -> DataFrame:
 
 
 @job
-def stream_alert_area(spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_alert_area(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Match live alerts with the live location log, giving each the area its truck crossed in the minute before."""
     folder = output_folder(spark, output_dir)
     archive = stream_table(spark, data_dir, "telemetry", pace.max_files_per_batch)

@@ -29,7 +29,8 @@ class LiveReport:
         """Upsert both tables from the up-to-date totals of the trucks in a batch."""
         self.totals.upsert(batch_id, totals)
         devices = assess(self.totals.read_batch(batch_id))
-        run_together(self.spark, *(partial(table.upsert, batch_id, devices) for table in (self.statistics, self.results)))
+        upserts = (partial(table.upsert, batch_id, devices) for table in (self.statistics, self.results))
+        run_together(self.spark, *upserts)
 
     def add_readings(self, batch_id: int, readings: DataFrame) -> None:
         """Upsert both tables from a batch of readings and the stored totals, for a stream that keeps no state."""

@@ -10,4 +10,5 @@ SELECT device_id, reading_id, timestamp, temp_c,
        count(*) OVER (PARTITION BY device_id) AS trigger_count
 FROM readings
 WHERE temp_c > 8 OR is_shock
-QUALIFY row_number() OVER (PARTITION BY device_id ORDER BY if(timestamp > 0, timestamp, NULL) NULLS LAST, reading_id) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY device_id ORDER BY if(timestamp > 0, timestamp, NULL) NULLS LAST, reading_id) = 1

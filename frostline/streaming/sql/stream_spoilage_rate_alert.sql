@@ -1,7 +1,8 @@
 -- The share of spoiled trucks after each archive batch, against a threshold of 25%.
 WITH marked AS (
     SELECT processed_at, device_id,
-           if((isfinite(temp_c) AND temp_c > 8) OR contains(lower(ml_shock_prediction), 'true'), device_id, NULL) AS spoiled
+           if((isfinite(temp_c) AND temp_c > 8) OR contains(lower(ml_shock_prediction), 'true'), device_id, NULL)
+               AS spoiled
     FROM telemetry
 ),
 counts AS (

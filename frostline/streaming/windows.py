@@ -78,7 +78,9 @@ def period_levels(periods: DataFrame) -> DataFrame:
         .when(mean - cargo.WARNING_LIMIT > _MEAN_TOLERANCE, "WARNING")
         .otherwise("OK")
     )
-    return periods.select("device_id", "period_start", "reading_count", mean.alias("avg_temp"), "max_temp", level.alias("level"))
+    return periods.select(
+        "device_id", "period_start", "reading_count", mean.alias("avg_temp"), "max_temp", level.alias("level")
+    )
 
 
 @job

@@ -22,7 +22,7 @@ from frostline.sources.files import CSV, JSON_LINES
 from frostline.sources.inputs import number_rows, stream_log, stream_table
 from frostline.sources.lake import Lake
 from frostline.sources.messages import TOPIC_FILTER, staged_as_readings
-from frostline.sources.tables import Log, Table
+from frostline.sources.tables import Log, Table, literal_rows
 from frostline.streaming.bridge import Bridge
 from frostline.streaming.reports import LiveReport
 from frostline.streaming.runner import BatchHandler, Pace, Stream, wait_for
@@ -108,9 +108,8 @@ class ArchiveWorker:
 
     def _report_failure(self, name: str, batch_id: int, error: Exception) -> None:
         log.error("output %s failed on batch %d: %s", name, batch_id, error)
-        values = (F.lit(name), F.lit(batch_id).cast("bigint"), F.lit(str(error)), F.current_timestamp())
-        failure = self.spark.range(1, numPartitions=1).select(*values).toDF(*self.failures.schema.names)
-        self.failures.add(failure)
+        failure = (name, batch_id, str(error), F.current_timestamp())
+        self.failures.add(literal_rows(self.spark, self.failures.schema, [failure]))
 
 
 @job

@@ -80,6 +80,7 @@ ODD_PAYLOADS = [
     b'{"device_id": {"a": 1, "a": 2}, "temp_c": 3}',
     b'{"device_id": "a", "device_id": {"a": 1, "a": 2}}',
     b'{"trailer": {"device_id": "b", "temp_c": 20}, "Temp_C": 30, "seal": 1, "damage": 2, "elements": 3}',
+    b'{"ml\\u005fstate": 2.0, "ml_label": "\xff"}',
     b'{"ml_state": null, "timestamp": -0, "accel_x": 1E2, "accel_y": 123456789012345678901234567890123456789012}',
 ]
 JSON_VALUES = [None, True, False, "true", "FALSE", "yes", " a, b ", "", 1, 0, 4.5, 9.0, 2**63, -(2**63), [1], {"a": 1}]
@@ -200,7 +201,9 @@ def _ticks(draw: random.Random) -> list[dict]:
             tick = {"run_id": run_id, "device_id": device_id, "boot_epoch": NOON + run_id, "uptime_ms": uptime}
             ticks.append({**tick, **_air(draw), **_acceleration(draw), **_position(draw)})
             to_clearing = 5000 - uptime % 5000 + draw.choice([0, 99, 100])
-            uptime += draw.choice([1, 100, 500, 500, 1000, 1000, to_clearing, _mostly(draw, 250, [10000, 9999, 3600000])])
+            uptime += draw.choice(
+                [1, 100, 500, 500, 1000, 1000, to_clearing, _mostly(draw, 250, [10000, 9999, 3600000])]
+            )
     return ticks
 
 
@@ -221,20 +224,19 @@ def _messages(draw: random.Random) -> list[dict]:
     # The first hour of summer time in the tests' time zone is among the arrival times.
     start = datetime.datetime(2025, 3, 9, 2, tzinfo=datetime.UTC)
     delays = [0, 1, 500_000, 59_999_999, 12_600_000_000, 79_199_000_120]
-    return [
-        {"topic": topic, "payload": payload, "received_at": start + datetime.timedelta(microseconds=draw.choice(delays))}
-        for topic, payload in payloads
-    ]
+    times = [start + datetime.timedelta(microseconds=delay) for delay in delays]
+    return [{"topic": topic, "payload": payload, "received_at": draw.choice(times)} for topic, payload in payloads]
 
 
 def _fields(draw: random.Random) -> list[str]:
-    temp_c, humidity, latitude, longitude = (
-        _mostly(draw, text, NUMBER_TEXTS) for text in (draw.choice(["4.5", "9", "-15.0", "-14.9", "-20"]), "50", "47.1", "8")
-    )
+    numbers = (draw.choice(["4.5", "9", "-15.0", "-14.9", "-20"]), "50", "47.1", "8")
+    temp_c, humidity, latitude, longitude = (_mostly(draw, text, NUMBER_TEXTS) for text in numbers)
     device_id = draw.choice(["hot", "hot", "a", " a", "007", "b/1", "Kühl🚚", 'q"', "", "device_id", "timestamp"])
     labels = [draw.choice(FLAGS) or "", draw.choice(["Smooth", " Bumpy ", "", '"x"', "\\"]), "false"]
     second = _mostly(draw, str(_second(draw)), INTEGER_TEXTS, 0.2)
-    return [device_id, temp_c, humidity, *labels, latitude, longitude, second, _mostly(draw, _iso(draw, NOON), ["", "x"])]
+    return [
+        device_id, temp_c, humidity, *labels, latitude, longitude, second, _mostly(draw, _iso(draw, NOON), ["", "x"])
+    ]
 
 
 def _staging_line(draw: random.Random) -> str:

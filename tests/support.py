@@ -161,5 +161,6 @@ def _sort_key(row: Sequence) -> tuple:
 
 def _close(got: object, wanted: object, tolerance: float) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
-        return math.isclose(got, wanted, rel_tol=tolerance, abs_tol=tolerance) or (math.isnan(got) and math.isnan(wanted))
+        both_nan = math.isnan(got) and math.isnan(wanted)
+        return both_nan or math.isclose(got, wanted, rel_tol=tolerance, abs_tol=tolerance)
     return got == wanted

@@ -81,7 +81,9 @@ def expected_staging_log(messages: list[dict]) -> list[tuple]:
 def expected_status(messages: list[dict]) -> list[tuple]:
     trucks = defaultdict(list)
     for message, body in objects(messages):
-        reading = (typed(body, "temp_c", float, 0.0), flag(body, "ml_shock_prediction", "is_shock"), message["received_at"])
+        reading = (
+            typed(body, "temp_c", float, 0.0), flag(body, "ml_shock_prediction", "is_shock"), message["received_at"]
+        )
         trucks[typed(body, "device_id", str, "unknown")].append(reading)
     rows = []
     for device_id, truck in trucks.items():

@@ -33,8 +33,8 @@ def events(spark):
     """Key 0 holds half of the rows, and most of those share one time."""
     draw = random.Random(1)
     rows = [
-        (draw.choice([0, 0, 0, 1, 2, draw.randrange(3, 200)]), draw.choice([7, 7, draw.randrange(-50, 50)]), number, value)
-        for number, value in enumerate(draw.choices(range(100), k=3000))
+        (draw.choice([0, 0, 0, 1, 2, draw.randrange(3, 200)]), draw.choice([7, 7, draw.randrange(-50, 50)]), *numbered)
+        for numbered in enumerate(draw.choices(range(100), k=3000))
     ]
     return table(spark, "key time id value", rows).repartition(5)
 
@@ -88,7 +88,9 @@ def test_a_hot_key_is_cut_evenly_even_within_one_instant(events, tiny_chunks):
 )
 def test_longest_run_crosses_cuts(spark, series, chunk_bits):
     rows = [(key, time, value) for key, values in enumerate(series) for time, value in enumerate(values)]
-    chunked = Sequences.cut_by(table(spark, "key time value", rows), ["key"], ["time"], F.shiftright("time", chunk_bits))
+    chunked = Sequences.cut_by(
+        table(spark, "key time value", rows), ["key"], ["time"], F.shiftright("time", chunk_bits)
+    )
     expected = [(key, max(len(list(run)) for _, run in groupby(values))) for key, values in enumerate(series)]
     assert_rows(longest_run(chunked, "value"), expected)
 
@@ -136,7 +138,9 @@ def test_zones_equal_a_flood_fill(spark, tile_sides):
 
 
 def test_latest_rows_keep_ties_and_the_null_key(spark):
-    rows = [("a", 1, 1), ("a", 5, 2), ("a", 5, 2), ("a", 5, 3), ("a", None, 4), (None, 2, 5), (None, 1, 6), ("b", None, 7)]
+    rows = [
+        ("a", 1, 1), ("a", 5, 2), ("a", 5, 2), ("a", 5, 3), ("a", None, 4), (None, 2, 5), (None, 1, 6), ("b", None, 7)
+    ]
     latest = latest_rows(table(spark, "key time value", rows).repartition(3), "key", "time")
     assert_rows(latest, [("a", 5, 2), ("a", 5, 2), ("a", 5, 3), (None, 2, 5)])
 
@@ -147,12 +151,16 @@ def test_range_join_finds_each_pair_once(events):
     for key, time in rows_of(moments):
         times[key].append(time)
     pairs = range_join(moments, moments.toDF("key", "at"), "key", F.col("time") - 3, 7, "at")
-    expected = [(key, time, at) for key in times for time in times[key] for at in times[key] if time - 3 <= at <= time + 4]
+    expected = [
+        (key, time, at) for key in times for time in times[key] for at in times[key] if time - 3 <= at <= time + 4
+    ]
     assert_rows(pairs, expected)
 
 
 def test_lookup_between_two_aggregations_still_has_its_hot_key_split(spark):
-    rows = spark.range(60000, numPartitions=12).select(F.expr("IF(id % 2 = 0, 0, id % 500) AS key"), F.hash("id").alias("value"))
+    rows = spark.range(60000, numPartitions=12).select(
+        F.expr("IF(id % 2 = 0, 0, id % 500) AS key"), F.hash("id").alias("value")
+    )
     peaks = rows.groupBy("key").agg(F.max("value").alias("peak"))
     small_limits = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",

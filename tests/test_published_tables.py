@@ -38,7 +38,13 @@ def strict_json(text: str) -> dict:
 
 @pytest.mark.parametrize(
     "name",
-    ["master_log_replay", "master_log_backfill_merge", "legacy_label_backfill", "daily_summary_upsert", "lake_compaction"],
+    [
+        "master_log_replay",
+        "master_log_backfill_merge",
+        "legacy_label_backfill",
+        "daily_summary_upsert",
+        "lake_compaction",
+    ],
 )
 def test_a_rerun_doubles_nothing(spark, odd_dir, tmp_path, name):
     all_jobs()[name](spark, odd_dir, str(tmp_path))
@@ -46,7 +52,9 @@ def test_a_rerun_doubles_nothing(spark, odd_dir, tmp_path, name):
 
 
 @pytest.mark.parametrize("table", reports.REPORT_TABLES)
-def test_a_rebuild_replaces_its_table_unless_the_archive_is_empty(spark, odd_dir, small_fleet_dir, empty_dir, tmp_path, table):
+def test_a_rebuild_replaces_its_table_unless_the_archive_is_empty(
+    spark, odd_dir, small_fleet_dir, empty_dir, tmp_path, table
+):
     for data_dir in (odd_dir, small_fleet_dir, empty_dir):
         all_jobs()[f"{table}_rebuild"](spark, data_dir, str(tmp_path))
     assert_as_defined(stored(spark, tmp_path / table), f"{table}_rebuild", small_fleet_dir)
@@ -63,12 +71,16 @@ def test_the_report_refresh_writes_every_page(spark, odd_dir, tmp_path):
 def test_three_spoiled_trucks_of_five(spark, tmp_path):
     trucks = [{"temp_c": 8.1}, {"ml_shock_prediction": "True"}, {"temp_c": 24.0}, {"temp_c": 8.0}, {"temp_c": math.nan}]
     rows = readings(*({**truck, "device_id": f"truck_{number}"} for number, truck in enumerate(trucks)))
-    assert_rows(reports.bi_report_refresh(spark, write_tables(tmp_path, telemetry=rows)), [(5, 3, 2, 150000.0, 60.0, 0.0)])
+    assert_rows(
+        reports.bi_report_refresh(spark, write_tables(tmp_path, telemetry=rows)), [(5, 3, 2, 150000.0, 60.0, 0.0)]
+    )
 
 
 def test_the_dashboard_refresh_writes_every_widget(spark, odd_dir, tmp_path):
     dashboard.dashboard_refresh(spark, odd_dir, str(tmp_path))
-    widgets = ("live_gps_ticker", "temperature_timeline", "road_surface_mix", "critical_alert_log", "prescriptive_actions")
+    widgets = (
+        "live_gps_ticker", "temperature_timeline", "road_surface_mix", "critical_alert_log", "prescriptive_actions"
+    )
     for widget in widgets:
         assert_as_defined(stored(spark, tmp_path / widget), widget, odd_dir)
     forecast = forecasts.fleet_thermal_forecast(spark, odd_dir)
@@ -158,7 +170,9 @@ def test_loads_go_on_after_a_stop_although_the_archive_has_grown(spark, odd_dir,
     assert summary.next_batch_id() == 2
 
     write_tables(tmp_path / "in", telemetry=[row for row in rows if row["processed_at"] >= "2025-05-12T14"])
-    assert_as_defined(loads.daily_summary_upsert(spark, data_dir, str(tmp_path / "out")), "daily_summary_upsert", odd_dir)
+    assert_as_defined(
+        loads.daily_summary_upsert(spark, data_dir, str(tmp_path / "out")), "daily_summary_upsert", odd_dir
+    )
     assert summary.next_batch_id() == 6
 
     before = rows_of(summary.read())

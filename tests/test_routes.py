@@ -24,12 +24,17 @@ def position(cell: Cell) -> dict:
 
 
 def drive(device_id: str, cells: list[Cell], start: int = NOON) -> list[dict]:
-    return [{"device_id": device_id, **position(cell), "timestamp": str(start + 60 * step)} for step, cell in enumerate(cells)]
+    return [
+        {"device_id": device_id, **position(cell), "timestamp": str(start + 60 * step)}
+        for step, cell in enumerate(cells)
+    ]
 
 
 def road(cells: list[Cell], shocks: int = 0, surface: str = "Smooth") -> list[dict]:
     flags = ["true"] * shocks or ["false"]
-    return [{**position(cell), "ml_shock_prediction": flag, "ml_road_surface": surface} for cell in cells for flag in flags]
+    return [
+        {**position(cell), "ml_shock_prediction": flag, "ml_road_surface": surface} for cell in cells for flag in flags
+    ]
 
 
 def routes_of(result) -> dict[str, list]:
@@ -99,8 +104,12 @@ def test_paths_are_as_cheap_as_those_of_an_exhaustive_search(spark):
         source = (cell[0] + move[0], cell[1] + move[1])
         cheapest[cell] = min(cheapest[cell], cheapest.get(source, math.inf) + step_cost(source, cell))
 
-    requests = spark.createDataFrame([(*start, *goal) for goal in goals], "from_lat int, from_lon int, to_lat int, to_lon int")
-    known = spark.createDataFrame([(*cell, cost) for cell, cost in costs.items()], "cell_lat int, cell_lon int, cost double")
+    requests = spark.createDataFrame(
+        [(*start, *goal) for goal in goals], "from_lat int, from_lon int, to_lat int, to_lon int"
+    )
+    known = spark.createDataFrame(
+        [(*cell, cost) for cell, cost in costs.items()], "cell_lat int, cell_lon int, cost double"
+    )
     between = defaultdict(list)
     for row in sorted(rows_of(cheapest_paths(requests, known, 3.0, reach=8))):
         between[row[2:4]].append(row[5:])

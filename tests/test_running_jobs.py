@@ -66,7 +66,9 @@ def test_a_location_log_can_be_one_csv_file_with_or_without_header(spark, tmp_pa
 
 def test_rows_from_csv_files_get_numbers_of_their_own(spark, tmp_path):
     (tmp_path / "spoilage_samples.csv").write_text("temp_c,humidity,target_spoilage\n4.5,50,0\n4.5,50,0\nzz,90,1\n")
-    assert_rows(read_table(spark, str(tmp_path), "spoilage_samples"), [(0, 4.5, 50.0, 0), (1, 4.5, 50.0, 0), (2, None, 90.0, 1)])
+    assert_rows(
+        read_table(spark, str(tmp_path), "spoilage_samples"), [(0, 4.5, 50.0, 0), (1, 4.5, 50.0, 0), (2, None, 90.0, 1)]
+    )
 
     (tmp_path / "master_log_lines.csv").mkdir()
     for name in ("may.csv", "june.csv"):

@@ -76,7 +76,8 @@ def test_an_alert_gets_its_area_whichever_stream_delivers_first(feed):
     assert feed(job, telemetry=[], location_log=fix(47.0, "2025-05-12T23:59:10Z")).count() == 0
     alerted = feed(job, telemetry=readings({"timestamp": midnight + 10, "ml_shock_prediction": "1"}))
     assert_rows(alerted, [(1, "a", 1, 47.0, 47.0, 8.0, 8.0)])
-    late = fix(48.0, "2025-05-12T23:59:59.5") + fix(1.0, "2025-05-12T23:59:09.999999") + fix(2.0, "2025-05-13T00:00:10.001")
+    just_outside = fix(1.0, "2025-05-12T23:59:09.999999") + fix(2.0, "2025-05-13T00:00:10.001")
+    late = fix(48.0, "2025-05-12T23:59:59.5") + just_outside
     assert_rows(feed(job, location_log=late), [(1, "a", 2, 47.0, 48.0, 8.0, 8.0)])
 
 
@@ -92,7 +93,9 @@ def test_a_truck_gets_one_notice_although_its_first_breach_is_revised(spark, fee
 def test_each_rise_of_the_spoilage_rate_is_recorded_once(spark, feed, tmp_path):
     def batch(minute: int, spoiled: str, safe: str) -> list[dict]:
         stamp = {"processed_at": f"2025-05-12T12:0{minute}:00"}
-        return readings(*({**stamp, "device_id": name, "temp_c": 9.0 if name in spoiled else 4.0} for name in spoiled + safe))
+        return readings(
+            *({**stamp, "device_id": name, "temp_c": 9.0 if name in spoiled else 4.0} for name in spoiled + safe)
+        )
 
     def alerted_minutes(rows: list[dict]) -> list[int]:
         feed(alerts.stream_spoilage_rate_alert, telemetry=rows)

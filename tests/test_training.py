@@ -45,7 +45,9 @@ def greedy_predictions(features: np.ndarray, labels: np.ndarray, unseen: np.ndar
 def meets(rule: str, sample: dict[str, float]) -> bool:
     conditions = [] if rule == "TRUE" else [condition.split() for condition in rule.split(" AND ")]
     assert len(conditions) <= 3
-    return all({"<=": operator.le, ">": operator.gt}[sign](sample[name], float(limit)) for name, sign, limit in conditions)
+    return all(
+        {"<=": operator.le, ">": operator.gt}[sign](sample[name], float(limit)) for name, sign, limit in conditions
+    )
 
 
 @pytest.fixture(params=["fleet_dir", "small_fleet_dir", "odd_dir"])
@@ -86,7 +88,9 @@ def test_saved_models_predict_as_trained_and_reruns_agree(spark, fleet_dir, tmp_
         document = json.loads(max((tmp_path / "models" / spec.name).glob("part=*/*.txt")).read_text())
         assert {leaf["rule"] for leaf in document["rules"]} == {row[3] for row in first if row[0] == spec.name}
         assert all(sum(leaf["class_shares"]) == pytest.approx(1) for leaf in document["rules"])
-        reloaded = samples.where(spec.is_usable()).select("sample_id", trees.predict(model.tree), F.expr(document["sql"]))
+        reloaded = samples.where(spec.is_usable()).select(
+            "sample_id", trees.predict(model.tree), F.expr(document["sql"])
+        )
         assert_rows(reloaded, [(row[1], row[4], row[4]) for row in first if row[0] == spec.name])
 
 
@@ -121,7 +125,9 @@ def test_held_out_accuracy_is_close_to_that_of_the_greedy_tree(spark, samples_di
 def test_held_out_labels_influence_no_prediction(spark, fleet_dir):
     samples = read_table(spark, fleet_dir, "road_samples")
     relabelled = samples.withColumn("target_road", F.expr("IF(sample_id % 5 = 0, 2 - target_road, target_road)"))
-    one, other = (model_training.evaluate_held_out(rows, ROAD_MODEL)[0].drop("target") for rows in (samples, relabelled))
+    one, other = (
+        model_training.evaluate_held_out(rows, ROAD_MODEL)[0].drop("target") for rows in (samples, relabelled)
+    )
     assert_rows(one, rows_of(other))
 
 
@@ -131,27 +137,32 @@ def test_depth_is_chosen_by_cross_validation(spark, samples_dir, tmp_path):
     assert [row[:2] for row in result] == [(depth, len(ids)) for depth in range(1, 6)]
     for depth, _, accuracy, _ in result:
         folds = (ids % 5 == fold for fold in range(5))
-        right = sum((greedy_predictions(features[~f], labels[~f], features[f], depth) == labels[f]).sum() for f in folds)
+        right = sum(
+            (greedy_predictions(features[~f], labels[~f], features[f], depth) == labels[f]).sum() for f in folds
+        )
         assert accuracy == pytest.approx(right / len(ids), abs=0.02 + len(ids) ** -0.5)
 
     best = max(row[2] for row in result)
     chosen = min(depth for depth, _, accuracy, _ in result if accuracy >= best - 0.01)
     assert [depth for depth, _, _, is_chosen in result if is_chosen] == [chosen]
-    saved = load_model(spark, str(tmp_path / "models"), ROAD_MODEL.name)
+    saved = load_model(spark, str(tmp_path / "candidate_models"), ROAD_MODEL.name)
     direct = train(read_table(spark, samples_dir, "road_samples"), ROAD_MODEL, chosen)
     assert (saved.sample_count, saved.training_accuracy) == (len(ids), direct.training_accuracy)
 
 
 def test_shadow_scoring_shows_the_alerts_that_a_stricter_model_adds(spark, odd_dir, tmp_path):
     samples = [
-        {"sample_id": step, "temp_c": step / 10, "humidity": 50.0, "target_spoilage": int(step > 70)} for step in range(120)
+        {"sample_id": step, "temp_c": step / 10, "humidity": 50.0, "target_spoilage": int(step > 70)}
+        for step in range(120)
     ]
     archive = input_rows(odd_dir, "telemetry")
     data_dir = write_tables(tmp_path, spoilage_samples=samples, telemetry=archive)
     expected = []
     for row in archive:
         if np.isfinite(np.array([row["temp_c"], row["humidity"]], dtype=float)).all():
-            deployed = not (2.0002716779708862 < row["temp_c"] <= 8.00121283531189 and row["humidity"] <= 75.0494270324707)
+            deployed = not (
+                2.0002716779708862 < row["temp_c"] <= 8.00121283531189 and row["humidity"] <= 75.0494270324707
+            )
             candidate = row["temp_c"] > 7.05
             expected.append((row["reading_id"], row["device_id"], deployed, candidate, deployed != candidate, 1.0))
     assert_rows(model_training.spoilage_model_shadow_scoring(spark, data_dir), expected)

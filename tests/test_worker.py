@@ -59,7 +59,9 @@ def assert_all_in_step(spark, output_dir: str, odd_dir: str) -> None:
     assert_rows(worker.report.results.read(), rows_of(reports.spoilage_results_rebuild(spark, output_dir)))
 
 
-def test_each_batch_is_stamped_counted_and_written_everywhere(spark, three_files, output_dir, odd_dir, caplog, tmp_path):
+def test_each_batch_is_stamped_counted_and_written_everywhere(
+    spark, three_files, output_dir, odd_dir, caplog, tmp_path
+):
     started = datetime.datetime.now(datetime.UTC).replace(tzinfo=None, microsecond=0)
     with caplog.at_level(logging.INFO, "frostline"):
         worker = run(ArchiveWorker(spark, output_dir), three_files)
