@@ -56,7 +56,8 @@ def gps_ticker(location_log: DataFrame) -> DataFrame:
     latest = latest_rows(typed_positions(location_log), "device_id", "logged_at")
     located = F.isnotnull("latitude") & F.isnotnull("longitude")
     ticker = F.when(located, F.format_string("GPS: %.4f | %.4f", "latitude", "longitude"))
-    return latest.withColumn("ticker", ticker).orderBy("device_id", "latitude", "longitude")
+    # The last sort key lets even a flood of equal rows be sorted by several tasks.
+    return latest.withColumn("ticker", ticker).orderBy("device_id", "latitude", "longitude", F.spark_partition_id())
 
 
 @job

@@ -68,7 +68,7 @@ def _load_ends(rows: DataFrame, loads: int) -> list[str]:
 
 def daily_summary_table(spark: SparkSession, output_dir: str) -> UpsertTable:
     """The stored summary: one row per truck and UTC day, with the sums that let a day be restated."""
-    return UpsertTable(spark, f"{output_dir}/daily_summary", DAILY_SUMMARY, DAY_KEY, partition_by=["event_date"])
+    return UpsertTable(spark, f"{output_dir}/daily_summary", DAILY_SUMMARY, keys=DAY_KEY, partition_by=["event_date"])
 
 
 def apply_load(summary: UpsertTable, load_no: int, load: DataFrame) -> None:

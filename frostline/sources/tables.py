@@ -223,11 +223,13 @@ class UpsertTable(Table):
         self,
         spark: SparkSession,
         path: str,
-        schema: StructType | str,
+        schema: StructType | str | None = None,
+        *,
         keys: Sequence[str],
         partition_by: Sequence[str] = (),
     ):
-        """``partition_by`` must be among the keys."""
+        """Only a table that exists can go without ``schema``. ``partition_by`` must be among the keys."""
+        schema = schema or Table(spark, path).read().drop("_deleted").schema
         super().__init__(spark, path, schema, partition_by=partition_by)
         self.keys = list(keys)
         self.values = [name for name in self.schema.names if name not in keys]

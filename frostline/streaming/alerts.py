@@ -54,7 +54,7 @@ def stream_alert_log(
 ) -> DataFrame:
     """Keep each truck's ten most recent alerts, and its number of alerts, live in ``device_alerts``."""
     folder = output_folder(spark, output_dir)
-    table = UpsertTable(spark, f"{folder}/device_alerts", DEVICE_ALERTS, ["device_id", "alert_no"])
+    table = UpsertTable(spark, f"{folder}/device_alerts", DEVICE_ALERTS, keys=["device_id", "alert_no"])
     kind = F.when(dashboard_flag(SHOCK), "SHOCK").otherwise("SPOIL").alias("kind")
     alerts = (
         stream_table(spark, data_dir, "telemetry", pace.max_files_per_batch)
@@ -105,7 +105,7 @@ def stream_first_breach(
     """
     folder = output_folder(spark, output_dir)
     spoiled = first_breaches(stream_table(spark, data_dir, "telemetry", pace.max_files_per_batch))
-    breaches = UpsertTable(spark, f"{folder}/first_breaches", spoiled.schema, ["device_id"])
+    breaches = UpsertTable(spark, f"{folder}/first_breaches", spoiled.schema, keys=["device_id"])
     notices = Table(spark, f"{folder}/breach_notices", f"{spoiled.schema.toDDL()}, batch_id bigint")
 
     def update(batch_id: int, changed: DataFrame) -> None:
@@ -127,10 +127,10 @@ class SpoilageRate:
 
     def __init__(self, spark: SparkSession, output_dir: str, threshold: float):
         self.threshold = threshold
-        self.devices = UpsertTable(spark, f"{output_dir}/spoilage_rate_devices", FIRST_TIMES, ["device_id"])
-        self.history = UpsertTable(spark, f"{output_dir}/spoilage_rates", RATES, ["processed_at"])
+        self.devices = UpsertTable(spark, f"{output_dir}/spoilage_rate_devices", FIRST_TIMES, keys=["device_id"])
+        self.history = UpsertTable(spark, f"{output_dir}/spoilage_rates", RATES, keys=["processed_at"])
         self.alerts = UpsertTable(
-            spark, f"{output_dir}/spoilage_rate_alerts", "processed_at string, threshold double", ["processed_at"]
+            spark, f"{output_dir}/spoilage_rate_alerts", "processed_at string, threshold double", keys=["processed_at"]
         )
 
     def update(self, batch_id: int, readings: DataFrame) -> None:

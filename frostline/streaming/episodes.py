@@ -57,7 +57,7 @@ def stream_trip_status(
 ) -> DataFrame:
     """Cut each truck's stream into ``trips`` and judge the cargo per trip, so one breach doesn't count for ever."""
     folder = output_folder(spark, output_dir)
-    trips = UpsertTable(spark, f"{folder}/trips", TRIPS, ["device_id", "start_ts"])
+    trips = UpsertTable(spark, f"{folder}/trips", TRIPS, keys=["device_id", "start_ts"])
     readings = timed_readings(stream_table(spark, data_dir, "telemetry", pace.max_files_per_batch)).select(
         "device_id",
         F.col("timestamp").alias("start_ts"),
@@ -110,7 +110,7 @@ class ShockLatch:
     def __init__(self, spark: SparkSession, output_dir: str):
         events = "run_id bigint, uptime_ms bigint, device_id string, is_shock boolean"
         self.events = Table(spark, f"{output_dir}/latch_events", events)
-        self.episodes = UpsertTable(spark, f"{output_dir}/latch_episodes", EPISODES, ["run_id", "start_ms"])
+        self.episodes = UpsertTable(spark, f"{output_dir}/latch_episodes", EPISODES, keys=["run_id", "start_ms"])
 
     def update(self, batch_id: int, batch: DataFrame) -> None:
         """Take in a batch of latch events."""

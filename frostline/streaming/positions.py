@@ -36,7 +36,7 @@ def stream_latest_position(
         .agg(F.max(F.struct(*FIX)).alias("fix"))
         .select("device_id", "fix.*")
     )
-    table = UpsertTable(spark, f"{folder}/current_positions", latest.schema, ["device_id"])
+    table = UpsertTable(spark, f"{folder}/current_positions", latest.schema, keys=["device_id"])
     Stream(latest, table.upsert, [table], mode="update", stateful=True).run(pace)
     return table.read()
 
@@ -64,7 +64,7 @@ def stream_map_markers(
     folder = output_folder(spark, output_dir)
     inputs = (stream_table(spark, data_dir, name, pace.max_files_per_batch) for name in ("location_log", "telemetry"))
     markers = live_markers(*inputs)
-    table = UpsertTable(spark, f"{folder}/live_markers", markers.schema, ["device_id"])
+    table = UpsertTable(spark, f"{folder}/live_markers", markers.schema, keys=["device_id"])
     Stream(markers, table.upsert, [table], mode="update", stateful=True).run(pace)
     return table.read()
 
@@ -80,7 +80,7 @@ class AlertAreas:
     def __init__(self, spark: SparkSession, output_dir: str):
         self.fixes = Table(spark, f"{output_dir}/alert_area_fixes", FIX_SUMMARIES, partition_by=["date"])
         self.areas = UpsertTable(
-            spark, f"{output_dir}/alert_areas", ALERT_AREAS, [*TRUCK_MINUTE, "reading_id"], partition_by=["date"]
+            spark, f"{output_dir}/alert_areas", ALERT_AREAS, keys=[*TRUCK_MINUTE, "reading_id"], partition_by=["date"]
         )
 
     def update(self, batch_id: int, batch: DataFrame) -> None:

@@ -20,9 +20,9 @@ class LiveReport:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.totals = UpsertTable(spark, f"{folder}/device_totals", TOTALS, ["device_id"])
-        self.statistics = UpsertTable(spark, f"{folder}/device_statistics", DEVICE_STATISTICS, ["device_id"])
-        self.results = UpsertTable(spark, f"{folder}/spoilage_results", SPOILAGE_RESULTS, ["device_id"])
+        self.totals = UpsertTable(spark, f"{folder}/device_totals", TOTALS, keys=["device_id"])
+        self.statistics = UpsertTable(spark, f"{folder}/device_statistics", DEVICE_STATISTICS, keys=["device_id"])
+        self.results = UpsertTable(spark, f"{folder}/spoilage_results", SPOILAGE_RESULTS, keys=["device_id"])
         self.tables = [self.totals, self.statistics, self.results]
 
     def update(self, batch_id: int, totals: DataFrame) -> None:

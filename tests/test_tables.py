@@ -70,7 +70,7 @@ def test_only_parts_of_the_same_run_are_ever_removed(spark, pairs, tmp_path):
 def test_upserts_and_deletions_survive_tidying(spark, pairs, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "MERGE_FACTOR", 2)
     draw, expected = random.Random(4), {}
-    table = UpsertTable(spark, str(tmp_path), PAIRS, ["key"])
+    table = UpsertTable(spark, str(tmp_path), PAIRS, keys=["key"])
     for batch_id in range(8):
         table.tidy(batch_id)
         before = dict(expected)
@@ -87,15 +87,16 @@ def test_upserts_and_deletions_survive_tidying(spark, pairs, tmp_path, monkeypat
 
 
 def test_a_revision_stores_only_what_changed(spark, pairs, tmp_path):
-    table = UpsertTable(spark, str(tmp_path), PAIRS, ["key"])
+    table = UpsertTable(spark, str(tmp_path), PAIRS, keys=["key"])
     table.upsert(0, pairs(a=1, b=2))
     table.revise(1, table.read(), pairs(a=1, b=3))
     assert_rows(table.read_batch(1), [("b", 3)])
+    assert_rows(UpsertTable(spark, str(tmp_path), keys=["key"]).read(), [("a", 1), ("b", 3)])
 
 
 def test_a_lookup_opens_only_the_wanted_dates(spark, tmp_path):
     rows = spark.range(6).selectExpr("date_add(DATE'2025-05-12', int(id % 3)) AS day", "id AS key", "id AS value")
-    table = UpsertTable(spark, str(tmp_path), rows.schema, ["day", "key"], partition_by=["day"])
+    table = UpsertTable(spark, str(tmp_path), rows.schema, keys=["day", "key"], partition_by=["day"])
     table.upsert(0, rows)
     for other_day in tmp_path.glob("part=*/day=2025-05-1[24]/*.parquet"):
         other_day.write_text("made unreadable for the test")
