@@ -14,19 +14,21 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from frostline.operators.joins import share_of_total
+
 CHUNK = "_chunk"
 
 # A key with fewer rows is sorted in less time than it takes to plan its cuts.
 HOT_KEY_ROWS_SETTING = "spark.frostline.hotKeyRows"
 HOT_KEY_ROWS = 32768
 
-# Only the largest keys are cut; any other then holds under a thousandth of the rows. These two numbers bound all that
-# is fetched or broadcast here, whatever the size of the input. They limit cuts, never rows.
-MAX_HOT_KEYS = 1024
+# A hot key also holds more than one in so many rows, so there can't be more of them than that. These two numbers bound
+# all that is fetched or broadcast here, whatever the size of the input. They limit cuts, never rows.
+MAX_HOT_KEYS = 4096
 MAX_CUTS = 16384
 
 # Chunks are sized to give each core a few of them and, as far as the cuts suffice, to be sorted in memory.
-_CHUNKS_PER_CORE = 3
+_CHUNKS_PER_CORE = 6
 _IN_MEMORY_ROWS = 2_000_000
 
 _SAMPLES_PER_CHUNK = 8
@@ -43,12 +45,16 @@ class HotKeys:
     @classmethod
     def find(cls, rows: DataFrame, column: str) -> HotKeys:
         """Count rows per key. This reads one column, so it is best given a table before any filtering or parsing."""
-        limit = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
-        counts = rows.where(F.isnotnull(column)).groupBy(column).count().where(F.col("count") > limit)
-        row_counts = dict(counts.orderBy(F.desc("count"), column).take(MAX_HOT_KEYS))
-        hot_rows, cores = sum(row_counts.values()), rows.sparkSession.sparkContext.defaultParallelism
-        wanted = min(hot_rows // (_CHUNKS_PER_CORE * cores), _IN_MEMORY_ROWS)
-        return cls(column, row_counts, max(1, wanted, 2 * hot_rows // MAX_CUTS))
+        spark = rows.sparkSession
+        limit = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
+        counts = rows.where(F.isnotnull(column)).groupBy(column).count()
+        is_large = (F.col("count") > limit) & (share_of_total(counts, "count") > 1 / MAX_HOT_KEYS)
+        large = dict(counts.where(is_large).collect())
+
+        large_rows = sum(large.values())
+        wanted = min(large_rows // (_CHUNKS_PER_CORE * spark.sparkContext.defaultParallelism), _IN_MEMORY_ROWS)
+        chunk_rows = max(1, wanted, 2 * large_rows // MAX_CUTS)
+        return cls(column, {key: count for key, count in large.items() if count > chunk_rows}, chunk_rows)
 
     def is_hot(self) -> Column:
         """Whether a row has one of the hot keys."""

@@ -67,13 +67,19 @@ def live_gps_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def map_markers(location_log: DataFrame, archive: DataFrame) -> DataFrame:
-    """Each truck's latest log rows, each with its latest readings; ties on either side stay."""
-    has_device = F.isnotnull("device_id")
-    positions = latest_rows(typed_positions(location_log.where(has_device)), "device_id", "logged_at")
-    readings = archive.where(has_device).select(
+    """Each truck's latest log rows, each with its latest readings; ties on either side stay.
+
+    A stuck clock can tie very many readings, and Spark splits a hot key on that side only in an inner join. So a truck
+    without readings is given an empty one instead of being joined outer.
+    """
+    located = location_log.where(F.isnotnull("device_id"))
+    readings = archive.dropna(subset=["device_id", "timestamp"]).select(
         "device_id", "timestamp", "reading_id", *finite_columns("temp_c"), marker_color().alias("marker_color")
     )
-    return lookup(positions, latest_rows(readings, "device_id", "timestamp").drop("timestamp"), ["device_id"], "left")
+    unread = located.select("device_id").distinct().join(readings.select("device_id").distinct(), "device_id", "anti")
+    latest = latest_rows(readings, "device_id", "timestamp").drop("timestamp")
+    positions = latest_rows(typed_positions(located), "device_id", "logged_at")
+    return lookup(positions, latest.unionByName(unread, allowMissingColumns=True), ["device_id"])
 
 
 @job

@@ -22,6 +22,13 @@ STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# On a local disk, the default way of saving progress starts several shell commands for every file that it renames.
+LOCAL_STREAM_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -86,7 +93,7 @@ def _stream_settings(spark: SparkSession) -> Iterator[None]:
     """A stream copies the session's settings when it starts, so the session itself is left as it was."""
     settings = dict(STREAM_SETTINGS)
     if is_local(spark):
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        settings |= LOCAL_STREAM_SETTINGS | {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
     unset = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
     try:
         for key, value in unset.items():

@@ -8,7 +8,7 @@ the archive itself stops the worker, after the other outputs have had the batch;
 from __future__ import annotations
 
 import logging
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,6 +79,17 @@ class ArchiveWorker:
         """Give every output the archived batches that it lacks."""
         run_together(self.spark, *(partial(self._deliver, name, {}) for name in self.copies))
 
+    def audit(self, staging_lines: DataFrame) -> DataFrame:
+        """Read all outputs back and count their rows and different lines per staging file; all four must agree."""
+        held = (
+            output.read().select(F.lit(name).alias("sink"), F.col("reading_id").alias("line_id"))
+            for name, output in self.outputs.items()
+        )
+        copies = reduce(DataFrame.union, held).join(staging_lines.select("line_id", "file_id"), "line_id", "left")
+        return copies.groupBy("sink", "file_id").agg(
+            F.count("*").alias("row_count"), F.count_distinct("line_id").alias("distinct_lines")
+        )
+
     def _start(self, rows: DataFrame, handle: BatchHandler, pace: Pace) -> StreamingQuery:
         self.catch_up()
         # A stream's current time is saved with its batch, so a replayed batch gets the same stamp in every output.

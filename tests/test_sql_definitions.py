@@ -2,22 +2,41 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from frostline.catalog import all_jobs, sql_definitions
+from frostline.operators.sequences import HOT_KEY_ROWS, HOT_KEY_ROWS_SETTING
 from tests.support import assert_as_defined
 
-pytestmark = pytest.mark.parametrize("name", sql_definitions())
+# The inputs, each with the number of rows above which a key is cut into chunks.
+CASES = {
+    "a week of fleet data": ("fleet_dir", HOT_KEY_ROWS),
+    "odd rows": ("odd_dir", 40),
+    "empty tables": ("empty_dir", HOT_KEY_ROWS),
+}
 
 
-def test_on_a_week_of_fleet_data(spark, fleet_dir, name):
-    assert_as_defined(all_jobs()[name](spark, fleet_dir), name, fleet_dir)
+@pytest.fixture(scope="module")
+def comparisons(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
+    """The selected comparisons, started ahead of their tests: on small tables, one job leaves most cores idle."""
+    folders = {case: request.getfixturevalue(fixture) for case, (fixture, _) in CASES.items()}
+    jobs = all_jobs()
 
+    def compare(case: str, name: str) -> None:
+        session = spark.newSession()
+        session.conf.set(HOT_KEY_ROWS_SETTING, str(CASES[case][1]))
+        assert_as_defined(jobs[name](session, folders[case]), name, folders[case])
 
-def test_on_odd_rows_with_hot_keys_cut(spark, odd_dir, tiny_chunks, name):
-    result = all_jobs()[name](spark, odd_dir)
-    assert_as_defined(result, name, odd_dir)
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield {(params["case"], params["name"]): pool.submit(compare, **params) for params in selected}
+        pool.shutdown(cancel_futures=True)
 
 
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_as_defined(all_jobs()[name](spark, empty_dir), name, empty_dir)
+@pytest.mark.parametrize("name", sql_definitions())
+@pytest.mark.parametrize("case", CASES)
+def test_job_equals_its_definition(comparisons, case, name):
+    comparisons[case, name].result()
