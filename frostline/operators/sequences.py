@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from frostline.operators.joins import share_of_total
 
@@ -39,7 +40,7 @@ class HotKeys:
     """The values of a non-null key column that have too many rows for one task."""
 
     column: str
-    row_counts: dict[object, int]
+    keys: Sequence[object]
     chunk_rows: int
 
     @classmethod
@@ -54,11 +55,33 @@ class HotKeys:
         large_rows = sum(large.values())
         wanted = min(large_rows // (_CHUNKS_PER_CORE * spark.sparkContext.defaultParallelism), _IN_MEMORY_ROWS)
         chunk_rows = max(1, wanted, 2 * large_rows // MAX_CUTS)
-        return cls(column, {key: count for key, count in large.items() if count > chunk_rows}, chunk_rows)
+        return cls(column, sorted(key for key, count in large.items() if count > chunk_rows), chunk_rows)
 
     def is_hot(self) -> Column:
         """Whether a row has one of the hot keys."""
-        return F.col(self.column).isin(*self.row_counts)
+        return F.col(self.column).isin(*self.keys)
+
+    def chunk_number(self, rows: DataFrame, order: Sequence[str]) -> Column:
+        """Pick cuts from a sample of the hot keys' rows, and number each such row by the cuts at or before it.
+
+        The cuts become a constant of the plan, so every task, and every retry of one, puts a row in the same chunk.
+        """
+        position = F.struct(self.column, *order)
+        per_chunk = min(_SAMPLES_PER_CHUNK, self.chunk_rows)
+        drawn = self.is_hot() & (F.pmod(F.xxhash64(*order), self.chunk_rows // per_chunk) == 0)
+        sample = rows.where(drawn).select(position.alias("position")).limit(MAX_CUTS * per_chunk)
+        thinned = F.filter(F.sort_array(F.collect_list("position")), lambda _, index: (index + 1) % per_chunk == 0)
+        count, text = sample.select(F.size(thinned), F.to_json(thinned)).first()
+        if not count:
+            return F.lit(0)
+
+        cuts = F.sort_array(F.from_json(F.lit(text), ArrayType(sample.schema["position"].dataType)))
+        halving_steps = F.lit([2**bit for bit in reversed(range(count.bit_length()))])
+
+        def advance(passed: Column, step: Column) -> Column:
+            return F.when(F.get(cuts, passed + step - 1) <= position, passed + step).otherwise(passed)
+
+        return F.when(self.is_hot(), F.aggregate(halving_steps, F.lit(0), advance)).otherwise(0)
 
 
 @dataclass(frozen=True)
@@ -151,31 +174,10 @@ class Sequences:
 
     @classmethod
     def cut_hot_keys(cls, rows: DataFrame, hot: HotKeys, order: Sequence[str]) -> Sequences:
-        """Cut just the hot keys, into chunks of about equal size, even where many rows share one instant.
-
-        The cut points are picked by the hash of a row's position, so a retried task finds the same ones.
-        """
-        if not hot.row_counts:
+        """Cut just the hot keys, into chunks of about equal size, even where many rows share one instant."""
+        if not hot.keys:
             return cls(rows.withColumn(CHUNK, F.lit(0)), [hot.column], order, None, few_chunks=True)
-
-        position = F.struct(*order)
-        samples = min(_SAMPLES_PER_CHUNK, hot.chunk_rows)
-        candidates = (
-            rows.where(hot.is_hot() & (F.pmod(F.xxhash64(*order), hot.chunk_rows // samples) == 0))
-            .select(hot.column, position.alias("position"))
-            .orderBy(F.hash("position"), hot.column, "position")
-            .limit(MAX_CUTS * samples)
-        )
-        thinned = F.filter(F.sort_array(F.collect_list("position")), lambda _, index: (index + 1) % samples == 0)
-        cuts = candidates.groupBy(hot.column).agg(thinned.alias("_cuts"))
-
-        # A row's chunk is the number of cuts at or before it, found by a binary search with one projection per step.
-        chunked = rows.join(F.broadcast(cuts), hot.column, "left").withColumns({CHUNK: F.lit(0), "_position": position})
-        expected_cuts = max(hot.row_counts.values()) // hot.chunk_rows
-        for bit in reversed(range((expected_cuts + expected_cuts // 4).bit_length())):
-            step = f"IF(get(_cuts, {CHUNK} + {2**bit - 1}) <= _position, {2**bit}, 0)"
-            chunked = chunked.withColumn(CHUNK, F.expr(f"{CHUNK} + {step}"))
-        chunked = chunked.drop("_cuts", "_position")
+        chunked = rows.withColumn(CHUNK, hot.chunk_number(rows, order))
         return cls(chunked, [hot.column], order, chunked.where(hot.is_hot()), few_chunks=True)
 
     @property

@@ -40,7 +40,7 @@ class Folder:
     """A folder, addressed through Hadoop's file system API."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path.rstrip("/")
+        self.path = str(path).rstrip("/")
         self._jvm = spark._jvm
         self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._file_system = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())

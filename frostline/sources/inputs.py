@@ -18,6 +18,9 @@ from frostline.sources.files import Folder
 from frostline.sources.schemas import INPUTS
 from frostline.sources.tables import Log, Table, no_rows
 
+# Unless a number of files is given, a backlog is worked off in batches of this size, so that a stop undoes little.
+MAX_BATCH_BYTES = 256 * 2**30
+
 # CSV logs have no row numbers, so these columns are filled in when a table is read from CSV.
 _ROW_NUMBERS = ("reading_id", "line_id", "sample_id")
 
@@ -65,8 +68,9 @@ def number_rows(rows: DataFrame, schema: StructType, batch_id: int = 0) -> DataF
 
 
 def _file_stream(spark: SparkSession, max_files_per_batch: int | None) -> DataStreamReader:
-    reader = spark.readStream
-    return reader.option("maxFilesPerTrigger", max_files_per_batch) if max_files_per_batch else reader
+    if max_files_per_batch:
+        return spark.readStream.option("maxFilesPerTrigger", max_files_per_batch)
+    return spark.readStream.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
 
 
 def _read_csv(reader: DataFrameReader | DataStreamReader, path: str, schema: StructType) -> DataFrame:

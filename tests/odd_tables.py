@@ -87,9 +87,9 @@ JSON_VALUES = [None, True, False, "true", "FALSE", "yes", " a, b ", "", 1, 0, 4.
 
 
 @cache
-def build() -> dict[str, list[dict]]:
+def build(seed: int = 7) -> dict[str, list[dict]]:
     """The rows of every input table."""
-    draw = random.Random(7)
+    draw = random.Random(seed)
     telemetry = _telemetry(draw)
     return {
         "telemetry": telemetry,

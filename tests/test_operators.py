@@ -73,7 +73,7 @@ def test_running_functions_equal_plain_windows(events, tiny_chunks, cut):
 
 def test_a_hot_key_is_cut_evenly_even_within_one_instant(events, tiny_chunks):
     hot = HotKeys.find(events, "key")
-    assert set(hot.row_counts) == {0, 1, 2}
+    assert hot.keys == [0, 1, 2]
     chunks = Sequences.cut_hot_keys(events, hot, ["time", "id"]).rows
     assert chunks.groupBy("key", CHUNK).count().agg(F.max("count")).first()[0] <= 4 * hot.chunk_rows
     assert_rows(Sequences.cut_hot_keys(events.repartition(3, "value"), hot, ["time", "id"]).rows, rows_of(chunks))
