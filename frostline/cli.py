@@ -23,6 +23,7 @@ OPTION_HELP = {
     "max_files_per_batch": "work off a backlog in batches of at most this many files",
     "topic_filter": "MQTT filter of the topics that carry readings",
     "all_dialects": "also read the firmware's ml_ keys",
+    "view": "saved filter: 'All Trucks', 'Spoiled Only' or 'Safe Only'",
     "device_id": "the truck to show",
     "length": "number of alerts in a list",
     "limit": "temperature in °C above which frozen goods have thawed",
@@ -61,7 +62,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         options["output_dir"] = output_folder(spark, options["output_dir"])
         log.info("tables go to %s", options["output_dir"])
 
-    result = function(spark, **options)
+    try:
+        result = function(spark, **options)
+    except FileNotFoundError as missing:
+        raise SystemExit(f"frostline: {missing}") from missing
     if save_to:
         result.write.parquet(save_to)
     else:

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from frostline.session import materialize
+
 
 def lookup(rows: DataFrame, values: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` with the ``values`` of their key; null is a key like any other.
@@ -26,15 +28,15 @@ def latest_rows(rows: DataFrame, key: str, time: str) -> DataFrame:
 
     Each input partition first keeps only its own latest rows, so little is shuffled and ties never gather in one task.
     """
-    timed = rows.where(F.isnotnull(time))
     newest_first = Window.partitionBy("_partition", key).orderBy(F.desc(time))
-    candidates = (
-        timed.withColumn("_partition", F.xxhash64(F.spark_partition_id(), key))
+    candidates = materialize(
+        rows.where(F.isnotnull(time))
+        .withColumn("_partition", F.xxhash64(F.spark_partition_id(), key))
         .withColumn("_rank", F.rank().over(newest_first))
         .where("_rank = 1")
         .drop("_partition", "_rank")
     )
-    return lookup(candidates, timed.groupBy(key).agg(F.max(time).alias(time)), [key, time], "left_semi")
+    return lookup(candidates, candidates.groupBy(key).agg(F.max(time).alias(time)), [key, time], "left_semi")
 
 
 def range_join(spans: DataFrame, points: DataFrame, key: str, start: Column, length: int, at: str) -> DataFrame:

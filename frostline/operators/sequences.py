@@ -33,6 +33,7 @@ _CHUNKS_PER_CORE = 6
 _IN_MEMORY_ROWS = 2_000_000
 
 _SAMPLES_PER_CHUNK = 8
+_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timeZone": "UTC"}
 
 
 @dataclass(frozen=True)
@@ -71,11 +72,11 @@ class HotKeys:
         drawn = self.is_hot() & (F.pmod(F.xxhash64(*order), self.chunk_rows // per_chunk) == 0)
         sample = rows.where(drawn).select(position.alias("position")).limit(MAX_CUTS * per_chunk)
         thinned = F.filter(F.sort_array(F.collect_list("position")), lambda _, index: (index + 1) % per_chunk == 0)
-        count, text = sample.select(F.size(thinned), F.to_json(thinned)).first()
+        count, text = sample.select(F.size(thinned), F.to_json(thinned, _EXACT_TIMES)).first()
         if not count:
             return F.lit(0)
 
-        cuts = F.sort_array(F.from_json(F.lit(text), ArrayType(sample.schema["position"].dataType)))
+        cuts = F.sort_array(F.from_json(F.lit(text), ArrayType(sample.schema["position"].dataType), _EXACT_TIMES))
         halving_steps = F.lit([2**bit for bit in reversed(range(count.bit_length()))])
 
         def advance(passed: Column, step: Column) -> Column:

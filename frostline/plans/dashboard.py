@@ -13,9 +13,10 @@ from frostline.functions.times import lag_band, sync_lag
 from frostline.operators.joins import latest_rows, lookup, share_of_total
 from frostline.operators.sequences import row_number
 from frostline.plans.forecasts import fleet_forecast
+from frostline.session import output_folder, run_together
 from frostline.sources.inputs import read_table
 from frostline.sources.readings import temperature_lines, typed_positions, with_sync_lag
-from frostline.sources.tables import publish_all
+from frostline.sources.tables import publish
 
 ALERT_LOG_LENGTH = 10
 
@@ -72,13 +73,16 @@ def map_markers(location_log: DataFrame, archive: DataFrame) -> DataFrame:
     A stuck clock can tie very many readings, and Spark splits a hot key on that side only in an inner join. So a truck
     without readings is given an empty one instead of being joined outer.
     """
-    located = location_log.where(F.isnotnull("device_id"))
-    readings = archive.dropna(subset=["device_id", "timestamp"]).select(
+    located = typed_positions(location_log.where(F.isnotnull("device_id")))
+    readings = archive.where(F.isnotnull("device_id")).select(
         "device_id", "timestamp", "reading_id", *finite_columns("temp_c"), marker_color().alias("marker_color")
     )
-    unread = located.select("device_id").distinct().join(readings.select("device_id").distinct(), "device_id", "anti")
-    latest = latest_rows(readings, "device_id", "timestamp").drop("timestamp")
-    positions = latest_rows(typed_positions(located), "device_id", "logged_at")
+    positions, latest = run_together(
+        archive.sparkSession,
+        lambda: latest_rows(located, "device_id", "logged_at"),
+        lambda: latest_rows(readings, "device_id", "timestamp").drop("timestamp"),
+    )
+    unread = positions.select("device_id").distinct().join(latest.select("device_id").distinct(), "device_id", "anti")
     return lookup(positions, latest.unionByName(unread, allowMissingColumns=True), ["device_id"])
 
 
@@ -174,13 +178,15 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     archive = read_table(spark, data_dir, "telemetry", missing_ok=True)
     location_log = read_table(spark, data_dir, "location_log", missing_ok=True)
-    widgets = {
-        "fleet_overview": fleet_overview(archive, location_log),
-        "live_gps_ticker": gps_ticker(location_log),
-        "temperature_timeline": timeline(archive),
-        "road_surface_mix": surface_mix(archive),
-        "critical_alert_log": alert_log(archive),
-        "fleet_thermal_forecast": fleet_forecast(archive),
-        "prescriptive_actions": actions(archive),
-    }
-    return publish_all(widgets, output_dir)["fleet_overview"]
+    folder = output_folder(spark, output_dir)
+    overview, *_ = run_together(
+        spark,
+        lambda: publish(fleet_overview(archive, location_log), "fleet_overview", folder),
+        lambda: publish(gps_ticker(location_log), "live_gps_ticker", folder),
+        lambda: publish(timeline(archive), "temperature_timeline", folder),
+        lambda: publish(surface_mix(archive), "road_surface_mix", folder),
+        lambda: publish(alert_log(archive), "critical_alert_log", folder),
+        lambda: publish(fleet_forecast(archive), "fleet_thermal_forecast", folder),
+        lambda: publish(actions(archive), "prescriptive_actions", folder),
+    )
+    return overview

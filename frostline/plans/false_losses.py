@@ -24,9 +24,9 @@ SPIKE_DEGREES = 10.0
 # The bridge's id for a message without one.
 PLACEHOLDER_IDS = ("unknown", "")
 
-# No truck drives faster than this, and no fix is off by more than this.
+# No truck drives faster than this, and a stray fix is off by less than this.
 TOP_SPEED_KMH = 200.0
-FIX_ERROR_KM = 5.0
+FIX_ERROR_KM = 25.0
 
 # An id is shared if more than this part of its legs can't have been driven; a single bad fix makes only two.
 SHARED_JUMP_RATE = 0.01

@@ -22,8 +22,16 @@ from frostline.sources.tables import Table, publish_all
 
 REPORT_TABLES = {"device_statistics": DEVICE_STATISTICS, "spoilage_results": SPOILAGE_RESULTS}
 
-# The report's saved filters, and the statuses that each shows.
-SAVED_VIEWS = {"All Trucks": ("SPOILED", "SAFE"), "Spoiled Only": ("SPOILED",), "Safe Only": ("SAFE",)}
+# The report's saved filters, and the status that each is limited to.
+ALL_TRUCKS = "All Trucks"
+SAVED_VIEWS = {ALL_TRUCKS: None, "Spoiled Only": "SPOILED", "Safe Only": "SAFE"}
+
+
+def in_view(view: str) -> Column:
+    """Whether a saved filter shows an assessed device."""
+    if view not in SAVED_VIEWS:
+        raise ValueError(f"the saved views are {', '.join(SAVED_VIEWS)}, not {view}")
+    return F.col("status") == SAVED_VIEWS[view] if SAVED_VIEWS[view] else F.lit(True)
 
 
 def assessed_devices(archive: DataFrame) -> DataFrame:
@@ -77,9 +85,9 @@ def risk_summary(devices: DataFrame) -> DataFrame:
 
 
 @job
-def device_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def device_risk_summary(spark: SparkSession, data_dir: str, view: str = ALL_TRUCKS) -> DataFrame:
     """Give each truck's status, itemised reason, mean temperature, loss, risk level and colour."""
-    return risk_summary(assessed_devices(read_table(spark, data_dir, "telemetry")))
+    return risk_summary(assessed_devices(read_table(spark, data_dir, "telemetry")).where(in_view(view)))
 
 
 def bubbles(devices: DataFrame) -> DataFrame:
@@ -91,9 +99,9 @@ def bubbles(devices: DataFrame) -> DataFrame:
 
 
 @job
-def map_bubbles(spark: SparkSession, data_dir: str) -> DataFrame:
+def map_bubbles(spark: SparkSession, data_dir: str, view: str = ALL_TRUCKS) -> DataFrame:
     """Give one map bubble per truck at its mean position, sized by readings and coloured by status."""
-    return bubbles(assessed_devices(read_table(spark, data_dir, "telemetry")))
+    return bubbles(assessed_devices(read_table(spark, data_dir, "telemetry")).where(in_view(view)))
 
 
 def _measures(shown: Column) -> dict[str, Column]:
@@ -120,8 +128,8 @@ def kpi_cards(devices: DataFrame) -> DataFrame:
 def saved_views(devices: DataFrame) -> DataFrame:
     """The measures under each saved filter. One aggregation serves all, and an empty view keeps its row."""
     views = []
-    for view, statuses in SAVED_VIEWS.items():
-        measures = _measures(F.col("status").isin(*statuses))
+    for view in SAVED_VIEWS:
+        measures = _measures(in_view(view))
         views.append(F.struct(F.lit(view).alias("view_name"), *(value.alias(name) for name, value in measures.items())))
     return devices.agg(F.array(*views).alias("views")).select(F.inline("views")).drop("safe_count")
 

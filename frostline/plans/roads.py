@@ -86,7 +86,7 @@ def ways_back(location_log: DataFrame) -> DataFrame:
     """The different cells of each truck's latest journey, numbered by ``step`` from its end back to its start."""
     continues = (F.col("leg_seconds") <= JOURNEY_GAP_SECONDS) & (F.col("leg_km") <= JOURNEY_JUMP_KM)
     fix = F.struct(*FIX)
-    visits = (
+    visits = materialize(
         legs(location_log)
         .groupBy("device_id", *grid_cell())
         .agg(F.max(fix).alias("last_fix"), F.max(F.when(~continues.eqNullSafe(True), fix)).alias("departure"))

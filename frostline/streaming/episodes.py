@@ -122,7 +122,9 @@ class ShockLatch:
         affected = stored.where("cleared_ms IS NULL OR cleared_ms >= from_ms")
         reopened = runs.union(affected.select("run_id", "start_ms"))
         starts = reopened.groupBy("run_id").agg(F.min("from_ms").alias("from_ms"))
-        earlier = lookup(self.events.read(before=batch_id), starts, ["run_id"]).where("uptime_ms >= from_ms")
+        # Runs are mostly numbered as they begin, so this bound lets the scan skip the files of long-finished ones.
+        recent = self.events.read(before=batch_id).where(F.col("run_id") >= new.select(F.min("run_id")).scalar())
+        earlier = lookup(recent, starts, ["run_id"]).where("uptime_ms >= from_ms")
         self.episodes.revise(batch_id, affected, latch_episodes(new.union(earlier.drop("from_ms"))))
 
 

@@ -8,6 +8,7 @@ the archive itself stops the worker, after the other outputs have had the batch;
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from frostline.catalog import job
 from frostline.functions.times import iso_instant, iso_text
 from frostline.session import cached, output_folder, run_together
 from frostline.sources import lines, schemas
+from frostline.sources.connectors import Output
 from frostline.sources.files import CSV, JSON_LINES
 from frostline.sources.inputs import number_rows, stream_log, stream_table
 from frostline.sources.lake import Lake
@@ -36,21 +38,23 @@ FAILURES = "output string, batch_id bigint, error string, failed_at timestamp"
 class ArchiveWorker:
     """The worker's tables in one output folder, and the steps that take a batch to them."""
 
-    def __init__(self, spark: SparkSession, output_dir: str):
+    def __init__(self, spark: SparkSession, output_dir: str, more_outputs: Mapping[str, Output] | None = None):
+        """``more_outputs`` join the usual ones or, under their names, take their place. A new one gets all history."""
         self.spark = spark
         self.archive = Log(spark, f"{output_dir}/telemetry", schemas.TELEMETRY)
-        self.copies = {
+        self.copies: dict[str, Output] = {
             "master_csv": Log(spark, f"{output_dir}/master_csv", schemas.TELEMETRY, CSV),
             "documents": Log(spark, f"{output_dir}/documents", schemas.TELEMETRY, JSON_LINES),
             "lake": Lake(spark, f"{output_dir}/lake"),
+            **(more_outputs or {}),
         }
         self.quarantine = Table(spark, f"{output_dir}/staging_quarantine", QUARANTINE)
         self.failures = Table(spark, f"{output_dir}/output_failures", FAILURES)
         self.report = LiveReport(spark, f"{output_dir}/report")
 
     @property
-    def outputs(self) -> dict[str, Table]:
-        """The four outputs by name."""
+    def outputs(self) -> dict[str, Output]:
+        """All outputs by name, the archive first."""
         return {"telemetry": self.archive, **self.copies}
 
     def start_on_lines(self, staging_lines: DataFrame, pace: Pace) -> StreamingQuery:
@@ -80,7 +84,7 @@ class ArchiveWorker:
         run_together(self.spark, *(partial(self._deliver, name, {}) for name in self.copies))
 
     def audit(self, staging_lines: DataFrame) -> DataFrame:
-        """Read all outputs back and count their rows and different lines per staging file; all four must agree."""
+        """Read all outputs back and count their rows and different lines per staging file; they must all agree."""
         held = (
             output.read().select(F.lit(name).alias("sink"), F.col("reading_id").alias("line_id"))
             for name, output in self.outputs.items()

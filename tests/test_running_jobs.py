@@ -46,9 +46,11 @@ def test_a_streaming_command_saves_its_result(spark, command, odd_dir, tmp_path)
     assert all(spark.conf.get(key, None) is None for key in STREAM_SETTINGS)
 
 
-def test_a_missing_input_is_an_error_unless_the_job_allows_it(spark, tmp_path):
+def test_a_missing_input_is_an_error_unless_the_job_allows_it(spark, command, tmp_path):
     with pytest.raises(FileNotFoundError, match="telemetry"):
         dashboard.road_surface_mix(spark, str(tmp_path))
+    with pytest.raises(SystemExit, match="no table telemetry"):
+        command("road_surface_mix", "--data-dir", tmp_path)
 
 
 def test_a_table_keeps_the_state_in_which_it_was_opened(spark, tmp_path):

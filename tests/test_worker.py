@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from frostline.plans import dashboard, reports
+from frostline.sources.connectors import Connector
 from frostline.sources.inputs import stream_table
 from frostline.streaming.runner import Pace, wait_for
 from frostline.streaming.worker import ArchiveWorker, archive_worker_stream
@@ -96,6 +97,15 @@ def test_a_failing_archive_stops_the_worker_after_the_others_got_the_batch(spark
     assert_all_in_step(spark, output_dir, odd_dir)
 
 
+def test_an_output_that_is_added_later_gets_all_history_once(spark, three_files, output_dir, tmp_path):
+    archive = run(ArchiveWorker(spark, output_dir), three_files).archive.read()
+    for _ in range(2):
+        warehouse = Connector(spark, str(tmp_path / "progress"), "orc", {"path": str(tmp_path / "warehouse")})
+        run(ArchiveWorker(spark, output_dir, {"warehouse": warehouse}), three_files)
+    assert not warehouse.append(1, archive)
+    assert_rows(warehouse.read(), rows_of(archive), tolerance=0)
+
+
 def test_the_worker_can_be_stopped_again_and_again(spark, three_files, output_dir, odd_dir):
     for writes in (3, 4, 5, 6):
         with stop_after_writes(writes):
