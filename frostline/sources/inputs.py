@@ -9,6 +9,8 @@ A table ``name`` is looked for in three forms, in this order:
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -16,7 +18,9 @@ from pyspark.sql.types import StructType
 
 from frostline.sources.files import Folder
 from frostline.sources.schemas import INPUTS
-from frostline.sources.tables import Log, Table, no_rows
+from frostline.sources.tables import ANY_PART, Log, Table, no_rows
+
+log = logging.getLogger(__name__)
 
 # Unless a number of files is given, a backlog is worked off in batches of this size, so that a stop undoes little.
 MAX_BATCH_BYTES = 256 * 2**30
@@ -43,19 +47,26 @@ def read_table(spark: SparkSession, data_dir: str, name: str, *, missing_ok: boo
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_batch: int | None = None) -> DataFrame:
-    """One input table as a stream of its files. Batches from CSV get their row numbers from ``number_rows``."""
+    """One input table as a stream of its files, which idles while there are none.
+
+    Rows from CSV come without row numbers; ``number_rows`` adds them to each batch.
+    """
     folder, schema = Folder(spark, data_dir), INPUTS[name]
     # A stream can't be pointed at a single file, but it can be given a pattern that matches only that file.
     if folder.has(f"{name}.parquet"):
         return _file_stream(spark, max_files_per_batch).schema(schema).parquet(f"{folder.path}/{{{name}.parquet}}")
     if folder.has(f"{name}.csv"):
         return _read_csv(_file_stream(spark, max_files_per_batch), f"{folder.path}/{{{name}.csv}}", schema)
-    return stream_log(Log(spark, f"{folder.path}/{name}", schema), max_files_per_batch)
+    if not folder.has(name):
+        log.warning("no table %s in %s yet", name, folder.path)
+    either_form = f"{folder.path}/{{{name}.parquet,{name}/{ANY_PART}}}"
+    return _file_stream(spark, max_files_per_batch).schema(schema).parquet(either_form)
 
 
-def stream_log(log: Log, max_files_per_batch: int | None = None) -> DataFrame:
+def stream_log(table: Log, max_files_per_batch: int | None = None) -> DataFrame:
     """The batches appended to a Parquet log. The stream idles until there is one."""
-    return _file_stream(log.spark, max_files_per_batch).schema(log.schema).parquet(f"{log.folder.path}/part=*")
+    parts = f"{table.folder.path}/{ANY_PART}"
+    return _file_stream(table.spark, max_files_per_batch).schema(table.schema).parquet(parts)
 
 
 def number_rows(rows: DataFrame, schema: StructType, batch_id: int = 0) -> DataFrame:

@@ -30,6 +30,7 @@ from frostline.sources.files import PARQUET, FileFormat, Folder
 # Every so many parts of one size are merged into one, so a row is rewritten once each time the table grows this much.
 MERGE_FACTOR = 16
 
+ANY_PART = "part=*"
 _PART_NAME = re.compile(r"part=(\d{12})-(\d{12})")
 
 # The rename is what marks a part as complete.

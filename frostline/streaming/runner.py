@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -88,6 +88,18 @@ def wait_for(*queries: StreamingQuery) -> None:
             query.stop()
 
 
+def run_chain(pace: Pace, *stages: Callable[[], StreamingQuery]) -> None:
+    """Run streams that feed one another: side by side while following, and else each to its end before the next."""
+    with ExitStack() as cleanup:
+        queries = []
+        for start in stages:
+            queries.append(start())
+            cleanup.callback(queries[-1].stop)
+            if not pace.follow:
+                wait_for(queries[-1])
+        wait_for(*queries)
+
+
 @contextmanager
 def _stream_settings(spark: SparkSession) -> Iterator[None]:
     """A stream copies the session's settings when it starts, so the session itself is left as it was."""

@@ -27,7 +27,7 @@ from frostline.sources.messages import TOPIC_FILTER, staged_as_readings
 from frostline.sources.tables import Log, Table, literal_rows
 from frostline.streaming.bridge import Bridge
 from frostline.streaming.reports import LiveReport
-from frostline.streaming.runner import BatchHandler, Pace, Stream, wait_for
+from frostline.streaming.runner import BatchHandler, Pace, Stream, run_chain, wait_for
 
 log = logging.getLogger(__name__)
 
@@ -156,10 +156,12 @@ def messages_to_status_stream(
     folder = output_folder(spark, output_dir)
     bridge, worker = Bridge(spark, folder), ArchiveWorker(spark, folder)
     messages = stream_table(spark, data_dir, "broker_messages", pace.max_files_per_batch)
-    running = [bridge.start(messages, pace, topic_filter, all_dialects=True)]
-    if not pace.follow:
-        wait_for(running.pop())
-    wait_for(*running, worker.start_on_staging_log(stream_log(bridge.staging_log, pace.max_files_per_batch), pace))
+    staged = stream_log(bridge.staging_log, pace.max_files_per_batch)
+    run_chain(
+        pace,
+        lambda: bridge.start(messages, pace, topic_filter, all_dialects=True),
+        lambda: worker.start_on_staging_log(staged, pace),
+    )
     return worker.report.read().select(
         "device_id",
         "reading_count",

@@ -5,7 +5,8 @@ from __future__ import annotations
 import datetime
 import itertools
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+import time
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 from unittest import mock
@@ -139,6 +140,13 @@ def stop_after_writes(count: int) -> Iterator[None]:
         yield
 
 
+def wait_until(condition: Callable[[], bool], seconds: float = 120) -> None:
+    deadline = time.monotonic() + seconds
+    while not condition():
+        assert time.monotonic() < deadline
+        time.sleep(0.1)
+
+
 def stored(spark: SparkSession, path: Path | str) -> DataFrame:
     """A plain Parquet table that a job wrote."""
     return Table(spark, str(path)).read()

@@ -6,6 +6,8 @@ import hashlib
 import json
 import random
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from statistics import fmean
 
 import pytest
@@ -17,7 +19,7 @@ from frostline.streaming.deduplication import stream_message_deduplication
 from frostline.streaming.runner import Pace
 from frostline.streaming.worker import ArchiveWorker, messages_to_status_stream
 from tests import odd_tables
-from tests.support import assert_rows, frame, input_rows, rows_of, stop_after_writes, stored, write_tables
+from tests.support import assert_rows, frame, input_rows, rows_of, stop_after_writes, stored, wait_until, write_tables
 
 INVALID = object()
 
@@ -219,6 +221,23 @@ def test_bridge_and_worker_each_resume_after_a_stop(spark, tmp_path):
         assert_rows(output.read().where("processed_at IS NOT NULL").select("reading_id"), readings)
 
 
+def test_bridge_and_worker_follow_side_by_side_until_one_is_stopped(spark, tmp_path):
+    messages, output_dir = odd_tables.build()["broker_messages"], str(tmp_path / "out")
+    session, pace = spark.newSession(), Pace(follow=True, interval_seconds=0.2)
+    report = ArchiveWorker(spark, output_dir).report
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(messages_to_status_stream, session, str(tmp_path / "in"), output_dir, pace=pace)
+        try:
+            wait_until(lambda: len(session.streams.active) == 2)
+            Path(write_tables(tmp_path / "arriving", broker_messages=messages)).rename(tmp_path / "in")
+            wait_until(lambda: all(table.parts() for table in report.tables))
+        finally:
+            for query in session.streams.active[:1]:
+                query.stop()
+    assert session.streams.active == []
+    assert_rows(running.result(), expected_status(messages))
+
+
 def test_each_message_is_passed_on_once(spark, data_dir):
     assert_each_message_once(stream_message_deduplication(spark, data_dir), input_rows(data_dir, "broker_messages"))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pathlib import Path
 from unittest import mock
 
 import pytest
@@ -32,6 +33,11 @@ def test_every_job_has_a_command_with_help(capsys):
     assert parser.parse_args(["archive_worker_stream", "--data-dir", "x"]).interval_seconds == 30
 
 
+def test_the_readme_lists_every_job():
+    readme = (Path(__file__).parent.parent / "README.md").read_text(encoding="utf-8")
+    assert [name for name in all_jobs() if f"| `{name}` |" not in readme] == []
+
+
 def test_a_command_passes_its_options_and_shows_the_result(command, odd_dir, capsys):
     command("frozen_cargo_status", "--data-dir", odd_dir, "--limit", 5000)
     shown = capsys.readouterr().out
