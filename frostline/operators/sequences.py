@@ -183,8 +183,8 @@ class Sequences:
 
     @property
     def chunk_keys(self) -> list[str]:
-        """The columns that name a chunk."""
-        return [*self.keys, CHUNK]
+        """The columns that name a chunk. Its number comes first, as the cheaper one to sort by."""
+        return [CHUNK, *self.keys]
 
     def within_chunk(self) -> WindowSpec:
         """The window over the rows of one chunk."""

@@ -47,7 +47,7 @@ def throttle(sequences: Sequences, interval: int, first_due: int) -> DataFrame:
         )
         due_times = (
             outcomes.repartition(key)
-            .sortWithinPartitions(*chunk_keys)
+            .sortWithinPartitions(key, CHUNK)
             .mapInArrow(partial(_chain_chunks, key, first_due), f"{chunk_schema}, {DUE} bigint")
         )
         rows = sequences.with_carried(due_times).fillna({DUE: first_due})
@@ -98,7 +98,7 @@ def _chain_chunks(key: str, first_due: int, batches: Iterable[pa.RecordBatch]) -
             due_times.append(due)
             step = np.searchsorted(before.values.to_numpy(), due, side="right") - 1
             due = after[max(int(step), 0)].as_py()
-        yield batch.select([key, CHUNK]).append_column(DUE, pa.array(due_times, pa.int64()))
+        yield batch.select([CHUNK, key]).append_column(DUE, pa.array(due_times, pa.int64()))
 
 
 def _keep_due_rows(

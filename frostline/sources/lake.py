@@ -13,6 +13,7 @@ from frostline.sources import schemas
 from frostline.sources.tables import Part, Table
 
 DEVICE_BUCKETS = 8
+_WRITERS_PER_BUCKET = 4
 
 # The size of the files that compaction aims at.
 _MEGABYTE = 2**20
@@ -52,7 +53,9 @@ class Lake(Table):
         return self._bucketed(parts).select(*self.schema.names)
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
-        return super()._arrange(self._with_bucket(rows)).sortWithinPartitions(*_FILE_ORDER)
+        """Share each bucket among a few writers, so that the busiest truck's doesn't hold up the whole append."""
+        salted = self._with_bucket(rows).withColumn("_writer", F.pmod(F.xxhash64("reading_id"), _WRITERS_PER_BUCKET))
+        return salted.hint("rebalance", "device_bucket", "_writer").drop("_writer").sortWithinPartitions(*_FILE_ORDER)
 
     def _merged(self, parts: Sequence[Part]) -> DataFrame:
         """Cut the rows into ranges, so that a truck lies in few files and a busy one doesn't fill a whole task.
