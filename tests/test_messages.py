@@ -14,8 +14,10 @@ import pytest
 
 from frostline.plans import intake
 from frostline.sources.messages import matches_topic
+from frostline.streaming.alerts import stream_first_breach
 from frostline.streaming.bridge import Bridge, bridge_ingest_stream
 from frostline.streaming.deduplication import stream_message_deduplication
+from frostline.streaming.positions import stream_latest_position
 from frostline.streaming.runner import Pace
 from frostline.streaming.worker import ArchiveWorker, messages_to_status_stream
 from tests import odd_tables
@@ -204,6 +206,16 @@ def test_messages_reach_the_cargo_status(spark, data_dir):
     assert_rows(messages_to_status_stream(spark, data_dir), expected_status(input_rows(data_dir, "broker_messages")))
 
 
+def test_the_output_of_bridge_and_worker_feeds_other_streams(spark, odd_dir, tmp_path):
+    status = messages_to_status_stream(spark, odd_dir, str(tmp_path))
+    spoiled = status.where("status = 'SPOILED'").select("device_id")
+    assert_rows(stream_first_breach(spark, str(tmp_path)).select("device_id"), rows_of(spoiled))
+    assert_rows(
+        stream_latest_position(spark, str(tmp_path)).select("device_id", "logged_at"),
+        rows_of(status.select("device_id", "last_seen")),
+    )
+
+
 def test_bridge_and_worker_each_resume_after_a_stop(spark, tmp_path):
     messages = odd_tables.build()["broker_messages"]
     data_dir, output_dir = write_tables(tmp_path / "in", broker_messages=messages[:150]), str(tmp_path / "out")
