@@ -48,6 +48,11 @@ class Folder:
     def _entry(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The folder's full path, with the scheme of its file system."""
+        return self._file_system.makeQualified(self._entry("")).toString()
+
     def has(self, name: str = "") -> bool:
         """Whether an entry exists, or without a name, the folder itself."""
         return self._file_system.exists(self._entry(name))
