@@ -9,21 +9,18 @@ from __future__ import annotations
 
 import json
 import math
-import struct
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers.pre_tokenizers import ByteLevel
 
 from frostline.llm.batches import binary_array, flat_bytes, flat_items, slab_bounds
 from frostline.llm.frames import text_or_empty
-from frostline.llm.tokens import TextEncoder, TokenizerFile
+from frostline.llm.tokens import BYTE_ALPHABET, TextEncoder, TokenizerFile
 
-# The bytes that stand for themselves in a byte-level vocabulary; the others are given the characters from 256 on.
-_VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_PAIRS_REMEMBERED = 1 << 17
 
 # A trie with its chains contracted. By their next letter, it holds the prefixes at which words branch or end.
 Trie = dict[str, tuple[str, "Trie"]]
@@ -41,7 +38,7 @@ def encode_texts(documents: DataFrame, tokenizer_path: str | None = None) -> Dat
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = TextEncoder(file, merges.encode_fragments)
+        encoder = TextEncoder(file, merges.encode_words)
         for texts in batches:
             for start, stop in slab_bounds(texts):
                 ids, offsets = encoder.encode(texts[start:stop])
@@ -76,11 +73,11 @@ class Merges:
 
     def __init__(self, file: TokenizerFile):
         model = json.loads(file.content)["model"]
-        self._ids, self._added_ids = model["vocab"], file.added_tokens
-        if any(letter not in self._ids for letter in ByteLevel.alphabet()):
+        self._ids = model["vocab"]
+        if any(letter not in self._ids for letter in BYTE_ALPHABET):
             raise ValueError("the vocabulary lacks some of the 256 bytes")
         # For every token that encoding can give: the rank of the merge that makes it, and that merge's two halves.
-        self._origins = dict.fromkeys(ByteLevel.alphabet(), (-1, "", ""))
+        self._origins = dict.fromkeys(BYTE_ALPHABET, (-1, "", ""))
         made = set(self._origins)
         for rank, merge in enumerate(model["merges"]):
             left, right = merge.split(" ") if isinstance(merge, str) else merge
@@ -89,19 +86,12 @@ class Merges:
             made.add(left + right)
             if left in self._origins and right in self._origins and self._stay_apart(left, right):
                 self._origins[left + right] = (rank, left, right)
-        self._longest_ending_in = {token[-1]: len(token) for token in sorted(self._origins, key=len)}
-
-    def encode_fragments(self, fragments: list[str]) -> Iterator[bytes]:
-        """The ids of each fragment as little-endian 32-bit integers. An added token must be a fragment of its own."""
-        split = ByteLevel(add_prefix_space=False).pre_tokenize_str
-        words_of = [[word for word, _ in split(fragment)] for fragment in fragments]
-        encoded = dict(self.encode_words({word for words in words_of for word in words}))
-        for fragment, words in zip(fragments, words_of):
-            added = self._added_ids.get(fragment)
-            yield b"".join(map(encoded.__getitem__, words)) if added is None else struct.pack("<I", added)
-
-    def encode_words(self, words: set[str]) -> Iterator[tuple[str, bytes]]:
-        """Encode words in the byte-level alphabet. The last token of each distinct prefix is found once."""
+        # For every ending of a token, whether it is a token itself.
+        self._endings = {token[n:]: token[n:] in self._origins for token in self._origins for n in range(len(token))}
+        self._pairs: dict[tuple[str, str], bool] = {}
+
+    def encode_words(self, words: set[str]) -> Iterator[tuple[str, list[int]]]:
+        """Encode words in the byte alphabet. The last token of each distinct prefix is found once."""
         last_tokens = [""]
         pending = [(0, branch) for branch in _trie_of(words).values()]
         while pending:
@@ -115,12 +105,25 @@ class Merges:
 
     def _last_token(self, word: str, end: int, last_tokens: list[str]) -> str:
         """Of the tokens that end at ``end``, exactly one stays apart from the last token before it."""
-        letter = word[end - 1]
-        for start in range(max(0, end - self._longest_ending_in[letter]), end - 1):
+        for start in range(end - 2, -1, -1):
             token = word[start:end]
-            if token in self._origins and (not start or self._stay_apart(last_tokens[start], token)):
-                return token
-        return letter
+            is_token = self._endings.get(token)
+            if is_token is None:
+                break
+            if is_token:
+                pair = last_tokens[start], token
+                apart = self._pairs.get(pair)
+                if apart is None:
+                    apart = self._remember(pair)
+                if apart:
+                    return token
+        return word[end - 1]
+
+    def _remember(self, pair: tuple[str, str]) -> bool:
+        if len(self._pairs) >= _PAIRS_REMEMBERED:
+            self._pairs.clear()
+        apart = self._pairs[pair] = not pair[0] or self._stay_apart(*pair)
+        return apart
 
     def _stay_apart(self, left: str, right: str) -> bool:
         """Whether two tokens side by side encode as just these two.
@@ -141,12 +144,12 @@ class Merges:
             else:
                 return True
 
-    def _read_back(self, last_tokens: list[str]) -> bytes:
+    def _read_back(self, last_tokens: list[str]) -> list[int]:
         ids, end = [], len(last_tokens) - 1
         while end:
             ids.append(self._ids[last_tokens[end]])
             end -= len(last_tokens[end])
-        return struct.pack(f"<{len(ids)}I", *reversed(ids))
+        return ids[::-1]
 
 
 def _trie_of(words: Iterable[str]) -> Trie:
@@ -166,8 +169,7 @@ def _trie_of(words: Iterable[str]) -> Trie:
 
 def _spellings(file: TokenizerFile) -> list[bytes]:
     """The bytes of every token, by id."""
-    hidden = sorted(set(range(256)) - set(_VISIBLE_BYTES))
-    to_byte = {256 + place: byte for place, byte in enumerate(hidden)}
+    to_byte = {ord(letter): byte for byte, letter in enumerate(BYTE_ALPHABET)}
     vocabulary = json.loads(file.content)["model"]["vocab"]
     spelt = {n: token.encode() for token, n in file.added_tokens.items()}
     spelt |= {n: token.translate(to_byte).encode("latin-1") for token, n in vocabulary.items() if n not in spelt}

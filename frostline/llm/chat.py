@@ -65,8 +65,8 @@ def format_chats(turns: DataFrame, template: Template = Template(), turns_per_pa
     positions or turns than ``turns_per_part`` comes in several rows, which different tasks make and ``part`` orders.
 
     Turns are ordered by position (nulls last), step, role and text, and repeated ones stay. A null role or text is
-    empty. Rows with a null step aren't turns, and those without a ``conv_id`` are one conversation. An empty table gives
-    an empty one, and other columns are ignored.
+    empty. Rows with a null step aren't turns, and those without a ``conv_id`` are one conversation. An empty table
+    gives an empty one, and other columns are ignored.
     """
     role, text = F.col("role"), F.col("text")
     section = F.call_function("div", F.col("position"), F.lit(turns_per_part))
@@ -83,7 +83,8 @@ def format_chats(turns: DataFrame, template: Template = Template(), turns_per_pa
     for name, (opens, closes) in template.markers.items():
         opener, closer = F.when(role == name, opens).otherwise(opener), F.when(role == name, closes).otherwise(closer)
     spelt = numbered.withColumns({"text": template.escape(text), "opener": opener, "closer": closer})
-    spelt = spelt.withColumns({"turn": F.concat("opener", text, "closer"), "rest": F.floor(F.col("number") / turns_per_part)})
+    rest = F.floor(F.col("number") / turns_per_part)
+    spelt = spelt.withColumns({"turn": F.concat("opener", text, "closer"), "rest": rest})
 
     part = ["conv_id", "section", "rest"]
     stop = F.sum(F.length("turn")).over(Window.partitionBy(*part).orderBy("number")) - F.length("closer")

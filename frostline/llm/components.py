@@ -10,7 +10,7 @@ from frostline.llm.frames import Workspace
 
 
 def connected_components(edges: DataFrame, work: Workspace) -> DataFrame:
-    """From edges of a ``node`` to a lesser ``peer``, give each node but the least of its component that one as ``root``.
+    """From edges of a ``node`` to a lesser ``peer``, give each node its component's least as ``root``, bar that one.
 
     A node's parent is its least peer. In each round, the edge to the parent moves on to the grandparent, and every
     other edge moves to the parents of its ends, until all edges end in roots. So chains halve with each round. Many

@@ -116,5 +116,5 @@ def _sampled(hashes: Column, other: Column, k: int) -> Column:
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Bind a value, which Spark would otherwise compute anew for every element of an array function that mentions it."""
+    """Bind a value, which Spark would otherwise compute anew for each element in an array function that uses it."""
     return F.transform(F.array(value), use)[0]

@@ -74,7 +74,7 @@ class Forest:
         return lengths
 
     def shared_nodes(self, signed: DataFrame, threshold: float, recall: float, work: Workspace) -> DataFrame:
-        """From ``text_id`` and ``signature``, give the trie nodes in which texts meet: ``text_id``, ``node``, ``matched``.
+        """From each ``text_id`` and ``signature``, give every ``node`` where it meets others, and digits ``matched``.
 
         Boilerplate crowds the trees in which its shingles win many digits. Their prefixes stay longest. Crowding is
         measured below the depth in question, so that a pair which hasn't met yet has no say in which tree is next.

@@ -1,8 +1,8 @@
 """A self-join on the Jaccard similarity of word shingles: candidates from an LSH forest, then exact verification.
 
 Pairs of documents are never rows. Exact copies are first folded into one text. Texts that meet in the forest gather in
-clusters around the most central text that they meet, and clusters are cut into blocks of bounded size. A text is sent to
-the blocks of the clusters that it meets, and one task compares two blocks by a product of matrices. It returns, per
+clusters around the most central text that they meet, and clusters are cut into blocks of bounded size. A text is sent
+to the blocks of the clusters that it meets, and one task compares two blocks by a product of matrices. It returns, per
 text, the number of links and one edge that keeps the text connected.
 
 In a crowded cluster, the texts close to the centre form a core. By the triangle inequality all of them are linked with
@@ -51,8 +51,9 @@ class JaccardJoin:
 
 
 def similarity_classes(documents: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
-    """Give per ``doc_id`` its ``n_links``, the other documents similar to it, and ``class_id``, the least id that chains
-    of links lead to. Exact copies count as links.
+    """Give per ``doc_id`` its ``class_id``, the least id that a chain of links leads to, and its ``n_links``.
+
+    The links of a document are all other documents that are similar to it, exact copies included.
 
     A text that is null or has no word is linked to nothing. Rows without an id are left out. Rows that share an id are
     one document, whose text is the one with the least digest. An empty table gives an empty one, and other columns are
@@ -122,14 +123,13 @@ def _shingles(join: JaccardJoin) -> Column:
 
 
 def _fold_copies(signed: DataFrame) -> DataFrame:
-    """Per document its ``digest``, and the least id (``text_id``) and number (``copies``) of documents with its text."""
+    """Per document its ``digest``, and the least id (``text_id``) and number (``copies``) of those with its text."""
     documents = signed.groupBy("doc_id").agg(
         F.min("digest").alias("digest"), F.min_by(F.col("signature").isNotNull(), "digest").alias("has_words")
     )
     same_text = F.when(F.col("has_words"), F.col("digest")).otherwise(F.col("doc_id").cast("string").cast("binary"))
-    folded = with_group_totals(
-        documents.withColumn("same_text", same_text), "same_text", "doc_id", text_id=F.min("doc_id"), copies=F.count("*")
-    )
+    keyed = documents.withColumn("same_text", same_text)
+    folded = with_group_totals(keyed, "same_text", "doc_id", text_id=F.min("doc_id"), copies=F.count("*"))
     return folded.select("doc_id", "digest", "text_id", "copies")
 
 
@@ -142,7 +142,7 @@ def _rows_of(chosen: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def _homes(nodes: DataFrame) -> DataFrame:
-    """For each text in a shared node its ``hub``: of the texts that it meets, the one with the longest matches in all."""
+    """For each text in a shared node its ``hub``: of the texts that it meets, the one whose matches are longest."""
     centrality = F.struct(F.sum("matched").over(Window.partitionBy("text_id")).alias("matched"), "text_id")
     met = with_group_totals(nodes.withColumn("centrality", centrality), "node", "text_id", best=F.max("centrality"))
     return met.groupBy("text_id").agg(F.max("centrality").alias("centrality"), F.max("best")["text_id"].alias("hub"))
@@ -212,7 +212,7 @@ def _verify(partners: DataFrame, sets: DataFrame, threshold: float) -> DataFrame
 
 
 def _compare(tile: pa.Table, threshold: float) -> pa.Table:
-    """For each text of a tile that has links there, the documents that it is linked to and the least text they reach."""
+    """For each text with links in a tile, how many documents it is linked to and the least text that they reach."""
     ids, copies = tile["text_id"].to_numpy(), tile["copies"].to_numpy()
     rows, columns = np.flatnonzero(tile["is_row"].to_numpy()), np.flatnonzero(tile["is_column"].to_numpy())
     shingles, offsets = flat_items(tile["shingles"])

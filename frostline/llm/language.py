@@ -69,8 +69,8 @@ class Profile:
     language: str
     features: np.ndarray
     centroids: np.ndarray
-    sizes: np.ndarray
-    cosines: np.ndarray
+    sizes: list[float]
+    cosines: list[float]
 
     def usual_cosine(self, feature_count: int) -> float:
         """How near the language's texts with so many distinct n-grams come to a centroid."""
@@ -114,8 +114,8 @@ def fit_languages(documents: DataFrame, centroids: int = 4, texts_per_language:
         cluster, "lang string, features array<long>, centroids array<float>, sizes array<double>, cosines array<double>"
     )
     profiles = [
-        Profile(lang, np.array(features), np.float32(means).reshape(len(features), -1), np.array(sizes), np.array(usual))
-        for lang, features, means, sizes, usual in fitted.collect()
+        Profile(lang, np.array(features), np.float32(means).reshape(len(features), -1), sizes, cosines)
+        for lang, features, means, sizes, cosines in fitted.collect()
     ]
     return LanguageModel(idf, sorted(profiles, key=lambda profile: profile.language))
 

@@ -13,7 +13,6 @@ from dataclasses import dataclass
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from frostline.llm.batches import slabs
@@ -124,7 +123,7 @@ def canonical_turns(
                 rows += [(conv_id, position, step, *turn, layout and layout.name, key) for step, turn in steps]
             yield pa.record_batch(list(map(list, zip(*rows))), schema=_TURN_SCHEMA)
 
-    typed = records.select(F.col("conv_id").cast("long"), F.col("position").cast("long"), F.col("record").cast("string"))
+    typed = records.selectExpr("bigint(conv_id)", "bigint(position)", "string(record)")
     return typed.mapInArrow(convert, from_arrow_schema(_TURN_SCHEMA))
 
 

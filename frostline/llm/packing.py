@@ -103,7 +103,7 @@ def cut_documents(
 
 
 def place_pieces(pieces: DataFrame, packing: Packing = Packing(), pieces_per_lot: int = PIECES_PER_LOT) -> DataFrame:
-    """Add ``sequence_id`` and ``offset``, the place of each piece of ``length`` tokens; offsets run from 0 without gaps.
+    """Add ``sequence_id`` and ``offset``, the place of each piece of ``length`` tokens; offsets have no gaps.
 
     Pieces that fill a sequence stay where they are. The others are dealt at random into lots of about
     ``pieces_per_lot``, so that each lot has the corpus's mix of lengths, and lots are packed in parallel.

@@ -51,7 +51,7 @@ def top_k_search(
     skip_own_id: bool = False,
     postings_per_block: int = POSTINGS_PER_BLOCK,
 ) -> DataFrame:
-    """Give each query's ``k`` best candidates, or all if there are fewer: ``query_id``, ``rank``, ``vec_id``, ``score``.
+    """Give each query's ``k`` best candidates, or all if fewer: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     Every candidate is scored, so scores of 0 and below count too, and an empty vector scores 0 with all. Ties go to the
     smaller ``vec_id``. Scores are exact integers if all weights are integers, and else doubles; weights so large that a
@@ -100,7 +100,7 @@ def _usable(vectors: DataFrame, number: str) -> DataFrame:
 
 
 def _measure(vectors: DataFrame, postings_per_block: int) -> tuple[int, float]:
-    """The number of blocks to deal vectors into, enough for the grid to keep all cores busy, and their greatest norm."""
+    """The number of blocks to deal vectors into, enough to keep all cores busy, and their greatest norm."""
     square = F.aggregate("weights", F.lit(0.0), lambda total, weight: total + weight.cast("double") * weight)
     postings, greatest_square = vectors.agg(F.sum(F.size("terms") + 1), F.max(square)).first()
     least = math.isqrt(vectors.sparkSession.sparkContext.defaultParallelism) + 1

@@ -84,7 +84,7 @@ def shard_documents(documents: DataFrame, shards: int) -> DataFrame:
 
 
 def write_shards(sharded: DataFrame, folder: str) -> None:
-    """Write rows to a new folder with one Parquet subfolder per ``shard``, whose files are in ``slot`` order by name."""
+    """Write rows to a new folder with one Parquet subfolder per ``shard``, its files in ``slot`` order by name."""
     ordered = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     ordered.write.partitionBy("shard").parquet(folder)
 

@@ -35,7 +35,7 @@ _CHUNK_FIELDS = ("start", "stop", "reach_from", "reach_to")
 class Chunking:
     """Passages of ``passage_words`` or more are removed.
 
-    A cut needs the least hash within ``radius`` words on either side, so chunks have ``2 * radius + 1`` words on average.
+    A cut needs the least hash within ``radius`` words on either side, so chunks average ``2 * radius + 1`` words.
     """
 
     passage_words: int = 50
@@ -80,7 +80,7 @@ def remove_repeated_passages(documents: DataFrame, chunking: Chunking = Chunking
 
     ``removed_spans`` are ranges of UTF-8 bytes in the original text, and ``removed_chars`` counts their characters.
     Only whole chunks go, so a few words at either end of a passage stay, and a passage a few words short of
-    ``passage_words`` may go too. Every chunk stays in at least one document. What a text repeats of itself is left alone.
+    ``passage_words`` may go too. Every chunk stays in at least one document. Repeats within one text are left alone.
 
     Null and empty texts, and rows without an id, come back unchanged. Rows that share an id take nothing from each
     other, so repeated rows get equal results. An empty table gives an empty one. Other columns are ignored.
@@ -178,7 +178,8 @@ def _repeated_spans(chunks: DataFrame, passage_words: int) -> DataFrame:
 def _with_spans(documents: DataFrame, name: str, chunking: Chunking) -> DataFrame:
     owner, version = spare_name(documents, "span_owner"), spare_name(documents, "span_version")
     spans = _repeated_spans(chunk_documents(documents, chunking), chunking.passage_words).toDF(owner, version, name)
-    same_text = (F.col("doc_id").cast("long") == F.col(owner)) & (F.hash(F.col("text").cast("string")) == F.col(version))
+    same_id = F.col("doc_id").cast("long") == F.col(owner)
+    same_text = same_id & (F.hash(F.col("text").cast("string")) == F.col(version))
     return documents.join(spans, same_text, "left").withColumn(name, F.coalesce(name, F.array())).drop(owner, version)
 
 

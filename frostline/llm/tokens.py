@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import codecs
+import itertools
 import json
 import os
 import re
-from collections.abc import Callable, Iterable
+import struct
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from frostline.llm.batches import binary_array, flat_bytes
 
@@ -20,10 +24,14 @@ ID_TYPE = np.dtype("<u4")
 CACHE_BYTES = 96 << 20
 
 _ENTRY_OVERHEAD_BYTES = 130
-_FRAGMENTS_PER_CALL = 4096
 
-# Gives the ids of each fragment, as bytes in ``ID_TYPE``.
-FragmentEncoder = Callable[[list[str]], Iterable[bytes]]
+# The bytes that stand for themselves in a byte-level vocabulary; the others are given the characters from 256 on.
+_VISIBLE_BYTES = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+_HIDDEN_BYTES = sorted(set(range(256)) - _VISIBLE_BYTES)
+BYTE_ALPHABET = "".join(chr(byte if byte in _VISIBLE_BYTES else 256 + _HIDDEN_BYTES.index(byte)) for byte in range(256))
+
+# Takes distinct words in the byte alphabet, and gives each with its ids.
+WordEncoder = Callable[[set[str]], Iterable[tuple[str, list[int]]]]
 
 
 @dataclass(frozen=True)
@@ -56,44 +64,35 @@ class TokenizerFile:
         return "|".join(map(re.escape, sorted(self.added_tokens, key=len, reverse=True))) or "(?!)"
 
 
-def library_encoder(file: TokenizerFile) -> FragmentEncoder:
-    """Encode fragments with the ``tokenizers`` library, without special tokens, truncation or padding."""
-    tokenizer = Tokenizer.from_str(file.content)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def encode(fragments: list[str]) -> Iterable[bytes]:
-        for start in range(0, len(fragments), _FRAGMENTS_PER_CALL):
-            some = fragments[start : start + _FRAGMENTS_PER_CALL]
-            encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            offsets = np.searchsorted(encoding.word_ids, np.arange(len(some) + 1))
-            yield from binary_array(np.array(encoding.ids, ID_TYPE), offsets * ID_TYPE.itemsize).to_pylist()
-
-    return encode
+def library_encoder(file: TokenizerFile) -> WordEncoder:
+    """Encode words with the BPE model of the ``tokenizers`` library."""
+    tokenize = Tokenizer.from_str(file.content).model.tokenize
+    return lambda words: ((word, [token.id for token in tokenize(word)]) for word in words)
 
 
 class TextEncoder:
     """Encodes whole texts by cutting them into fragments and looking each one up.
 
     A fragment is about a word long. Cuts are made only where the tokenizer's own splitting is sure to cut, so the ids
-    are those of the uncut text. Only fragments that the task hasn't seen reach ``encode_fragments``; the memory of
-    them starts afresh when it exceeds ``cache_bytes``.
+    are those of the uncut text. Only the words of fragments that the task hasn't seen reach ``encode_words``; the
+    memory of fragments starts afresh when it exceeds ``cache_bytes``.
     """
 
-    def __init__(self, file: TokenizerFile, encode_fragments: FragmentEncoder, cache_bytes: int = CACHE_BYTES):
+    def __init__(self, file: TokenizerFile, encode_words: WordEncoder, cache_bytes: int = CACHE_BYTES):
         self._added = re.compile(file.added_pattern.encode())
+        self._added_ids = {token.encode(): _packed([n]) for token, n in file.added_tokens.items()}
         self._cuts_between = _sure_cuts()
-        self._encode_fragments = encode_fragments
+        self._splitter = ByteLevel(add_prefix_space=False)
+        self._encode_words = encode_words
         self._cache_bytes = cache_bytes
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        self._known, self._known_bytes = dict(self._added_ids), 0
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of non-null texts end to end, and the offset of each text's ids followed by the total."""
         data, text_offsets = flat_bytes(texts)
         cuts = self._cut(data, text_offsets)
         fragments = binary_array(data, cuts).dictionary_encode()
-        encoded = pa.array(self._look_up(fragments.dictionary.to_pylist()), pa.large_binary())
+        encoded = self._look_up(fragments.dictionary.to_numpy(zero_copy_only=False).tolist())
         ids, offsets = flat_bytes(encoded.take(fragments.indices))
         return ids.view(ID_TYPE), offsets[np.searchsorted(cuts, text_offsets)] // ID_TYPE.itemsize
 
@@ -108,15 +107,27 @@ class TextEncoder:
         is_cut[text_offsets] = True
         return np.flatnonzero(is_cut)
 
-    def _look_up(self, fragments: list[bytes]) -> list[bytes]:
+    def _look_up(self, fragments: list[bytes]) -> pa.Array:
         if self._known_bytes > self._cache_bytes:
-            self._known, self._known_bytes = {}, 0
-        found = list(map(self._known.get, fragments))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for place, ids in zip(missing, self._encode_fragments([fragments[n].decode() for n in missing]), strict=True):
-            found[place] = self._known[fragments[place]] = ids
-            self._known_bytes += len(fragments[place]) + len(ids) + _ENTRY_OVERHEAD_BYTES
-        return found
+            self._known, self._known_bytes = dict(self._added_ids), 0
+        new = list(itertools.filterfalse(self._known.__contains__, fragments))
+        words_of = list(map(self._split, new))
+        encoded = {word: _packed(ids) for word, ids in self._encode_words(set().union(*words_of))}
+        new_ids = [b"".join(map(encoded.__getitem__, words)) for words in words_of]
+        self._known.update(zip(new, new_ids))
+        self._known_bytes += sum(map(len, new + new_ids)) + len(new) * _ENTRY_OVERHEAD_BYTES
+        return pa.array(list(map(self._known.__getitem__, fragments)), pa.large_binary())
+
+    def _split(self, fragment: bytes) -> Sequence[str]:
+        """The words of a fragment in the byte alphabet. Letters after at most one space are a single word."""
+        text = fragment.decode()
+        if text.removeprefix(" ").isalpha():
+            return codecs.charmap_decode(fragment, "strict", BYTE_ALPHABET)[:1]
+        return [word for word, _ in self._splitter.pre_tokenize_str(text)]
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 def _sure_cuts() -> np.ndarray:

@@ -100,11 +100,11 @@ def write_archives(
 def read_archives(spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     """Read the ``*.warc.gz`` files under a folder, one row per record in the columns of ``RECORD_SCHEMA``.
 
-    Each range of ``split_bytes`` is scanned on its own, and gives the records that start in it. ``payload`` is a record's
-    block without its HTTP headers, as it was sent. ``payload_bytes`` and ``payload_digest`` (hex SHA-256) are measured
-    on it; for a revisit they are those that its headers state for the original. ``page_id`` and ``refers_to`` are null
-    in archives of other writers. Bytes that hold no valid record give a row of type ``damaged``. A folder that is
-    missing or empty gives no rows.
+    Each range of ``split_bytes`` is scanned on its own, and gives the records that start in it. ``payload`` is a
+    record's block without its HTTP headers, as it was sent. ``payload_bytes`` and ``payload_digest`` (hex SHA-256) are
+    measured on it; for a revisit they are those that its headers state for the original. ``page_id`` and ``refers_to``
+    are null in archives of other writers. Bytes that hold no valid record give a row of type ``damaged``. A folder that
+    is missing or empty gives no rows.
     """
     if not Folder(spark, folder).has():
         return spark.createDataFrame([], from_arrow_schema(RECORD_SCHEMA))
@@ -139,7 +139,9 @@ def _with_originals(pages: DataFrame, least_revisit_bytes: int) -> DataFrame:
     return pages.join(revisits, ["page_id", "digest"], "left")
 
 
-def _record(date: str, page_id: int | None, url: str | None, payload: bytes, digest: str, original: int | None) -> bytes:
+def _record(
+    date: str, page_id: int | None, url: str | None, payload: bytes, digest: str, original: int | None
+) -> bytes:
     http = {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(payload)}
     block = _head("HTTP/1.1 200 OK", http) + (payload if original is None else b"")
     fields = {

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import random
-import struct
+import sys
 
 import pyarrow as pa
 import pytest
@@ -28,8 +28,8 @@ def file() -> TokenizerFile:
 
 @pytest.fixture(scope="module", params=["trie", "library"])
 def encoder(request, file) -> TextEncoder:
-    fragments = Merges(file).encode_fragments if request.param == "trie" else library_encoder(file)
-    return TextEncoder(file, fragments, cache_bytes=20_000)
+    words = Merges(file).encode_words if request.param == "trie" else library_encoder(file)
+    return TextEncoder(file, words, cache_bytes=20_000)
 
 
 def encode(encoder: TextEncoder, texts: list[str]) -> list[list[int]]:
@@ -50,6 +50,11 @@ def test_all_tokens_and_their_neighbours_get_the_ids_of_the_library(encoder):
     assert encode(encoder, texts) == [library_ids(text) for text in texts]
 
 
+def test_the_library_takes_for_a_letter_whatever_python_does():
+    letters = "".join(filter(str.isalpha, map(chr, range(sys.maxunicode + 1))))
+    assert len(library_tokenizer().pre_tokenizer.pre_tokenize_str(letters)) == 1
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_random_merges_over_two_letters_are_applied_in_rank_order(file, seed):
     draw, tokens, merges = random.Random(seed), ["a", "b"], []
@@ -64,15 +69,13 @@ def test_random_merges_over_two_letters_are_applied_in_rank_order(file, seed):
 
     library = Tokenizer.from_str(json.dumps(spec))
     encoded = dict(Merges(TokenizerFile(json.dumps(spec), {})).encode_words(words))
-    assert {w: [n for (n,) in struct.iter_unpack("<I", ids)] for w, ids in encoded.items()} == {
-        word: library.encode(word).ids for word in words
-    }
+    assert encoded == {word: library.encode(word).ids for word in words}
 
 
 def test_a_shared_prefix_is_encoded_once(file, monkeypatch):
     merges, prefixes = Merges(file), []
     find = merges._last_token
-    monkeypatch.setattr(merges, "_last_token", lambda word, end, last: prefixes.append(word[:end]) or find(word, end, last))
+    monkeypatch.setattr(merges, "_last_token", lambda word, n, last: prefixes.append(word[:n]) or find(word, n, last))
     words = {"inter", "internal", "international", "interval", "in", "out"}
     assert {word for word, _ in merges.encode_words(words)} == words
     assert sorted(prefixes) == sorted({word[:end] for word in words for end in range(1, len(word) + 1)})

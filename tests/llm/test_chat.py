@@ -27,7 +27,10 @@ SAME_EXCHANGE = {
     },
     "speakers": {"conversations": [{"from": "human", "value": "Add\n\n1 and 2"}, {"from": "gpt", "value": "3"}]},
     "parts": {
-        "contents": [{"role": "user", "parts": [{"text": "Add\n\n1 and 2"}]}, {"role": "model", "parts": [{"text": "3"}]}]
+        "contents": [
+            {"role": "user", "parts": [{"text": "Add\n\n1 and 2"}]},
+            {"role": "model", "parts": [{"text": "3"}]},
+        ]
     },
     "instruction_output": {"instruction": "Add", "input": "1 and 2", "output": "3", "meta": {"source": "x"}},
     "instruction_response": {"instruction": "Add\n\n1 and 2", "context": "", "response": "3"},
@@ -90,7 +93,7 @@ def test_the_template_marks_turns_and_masks_only_the_answers(spark):
 
 @pytest.mark.parametrize(
     "template",
-    [Template(), Template({"user": ("<|u|>", "<|end|>"), "assistant": ("<|a|>", "<|end|>")}, ("<r>", "<t>", "<|end|>"))],
+    [Template(), Template({"user": ("<|u|>", "<|e|>"), "assistant": ("<|a|>", "<|e|>")}, ("<r>", "<t>", "<|e|>"))],
 )
 def test_hostile_odd_and_long_conversations_read_back_exactly(spark, template):
     draw = random.Random(1)

@@ -27,7 +27,7 @@ def all_pairs(texts: list[str | None], threshold: float) -> list[tuple[int, int,
 
 
 def mixed_corpus() -> list[str | None]:
-    """Strangers, pairs around the threshold, a chain, a crowd, many exact copies, and texts made mostly of boilerplate."""
+    """Strangers, pairs around the threshold, a chain, a crowd, many exact copies, and much boilerplate."""
     texts = [*ODD_TEXTS * 2, *(prose(n, 100) for n in range(60))]
     texts += [edited(prose(n, 100), 1 + n % 4, n) for n in range(40)]
     texts += [" ".join(prose(70, 400).split()[start : start + 100]) for start in range(0, 300, 8)]

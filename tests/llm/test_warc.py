@@ -58,13 +58,15 @@ def test_pages_survive_a_round_trip_and_copies_become_revisits(spark, tmp_path):
     htmls = [*ODD_TEXTS, prose(2, 300_000), *[large, just_enough, "x" * 99] * 20]
     pages = [(n, f"http://example.org/{n}", html) for n, html in enumerate(htmls)]
     folder = str(tmp_path / "a folder%20")
-    assert write_archives(with_clashes(table(spark, pages[::-1], PAGES), "digest"), folder, file_bytes=8000) == len(pages)
+    given = with_clashes(table(spark, pages[::-1], PAGES), "digest", "original", "payload")
+    assert write_archives(given, folder, file_bytes=8000) == len(pages)
     rows = sorted(read_archives(spark, folder, split_bytes=3000).collect(), key=lambda row: row.page_id)
 
     assert len({row.path for row in rows}) > 2
     for (page_id, url, html), row in zip(pages, rows, strict=True):
         payload, first = (html or "").encode(), htmls.index(html)
-        assert (row.url, row.payload_bytes, row.payload_digest) == (url, len(payload), hashlib.sha256(payload).hexdigest())
+        assert (row.url, row.payload_bytes) == (url, len(payload))
+        assert row.payload_digest == hashlib.sha256(payload).hexdigest()
         revisit = first < page_id and len(payload) >= 100
         expected = ("revisit", first, b"") if revisit else ("response", None, payload)
         assert (row.record_type, row.refers_to, row.payload) == expected
