@@ -36,6 +36,7 @@ class Chunking:
     """Passages of ``passage_words`` or more are removed.
 
     A cut needs the least hash within ``radius`` words on either side, so chunks average ``2 * radius + 1`` words.
+    At three times that length a cut is forced, since a word that is said over and over has no least hash.
     """
 
     passage_words: int = 50
@@ -56,7 +57,9 @@ class Chunking:
             falls = hashes[distance:] < hashes[:-distance]
             lowest[distance:] &= falls
             lowest[:-distance] &= ~falls
-        cuts = np.flatnonzero(np.concatenate([[True], lowest, [True]]))
+        places = np.arange(len(words))
+        since_lowest = places - np.maximum.accumulate(places * np.concatenate([[True], lowest, [True]]))
+        cuts = np.flatnonzero(since_lowest % (3 * (2 * self.radius + 1)) == 0)
 
         first, last = cuts[:-1], cuts[1:]
         context = words[np.maximum(np.append(0, first[:-1]) - self.radius, 0)] - GEAR_WINDOW

@@ -69,6 +69,12 @@ def test_text_without_spaces_is_deduplicated_too(spark):
     assert result[0].removed_chars == 0 and result[1].removed_chars > 170
 
 
+def test_one_word_said_over_and_over_is_a_passage_too(spark):
+    texts = [f"{prose(1, 9)} {'the ' * 55}{prose(2, 9)}", f"{prose(3, 9)} {'the ' * 70}{prose(4, 9)}"]
+    first, second = sorted(remove_repeated_passages(documents(spark, texts)).collect())
+    assert first.removed_chars == 0 and "the " * 30 not in second.text
+
+
 def test_of_a_very_frequent_chunk_only_one_row_per_task_has_to_meet(spark):
     chunks = chunk_documents(documents(spark, [prose(1, 100)] * 300))
     assert chunks.where(~F.col("known")).groupBy("digest").count().agg(F.max("count")).first()[0] == 2
