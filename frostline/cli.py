@@ -30,7 +30,9 @@ OPTION_HELP = {
     "threshold": "percentage of spoiled trucks above which to alert",
     "loads": "number of loads to cut the new archive rows into",
     "buckets": "number of device buckets in the lake",
-    "reach": "widest stretch, in grid cells, to plan a detour around",
+    "tile_cells": "side, in grid cells, of the map tiles that are searched in one task",
+    "document_source": "Spark data source of an outside store for the documents",
+    "document_options": "options of that data source, as a JSON object",
 }
 
 

@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from frostline.functions.numbers import as_column
-
 EARTH_RADIUS_KM = 6378.137
 
 # A grid cell is a hundredth of a degree on each side, about one kilometre.
@@ -26,11 +24,6 @@ def grid_cell() -> list[Column]:
     ]
 
 
-def cell_center(index: Column | str) -> Column:
-    """The latitude or longitude of the middle of a grid cell."""
-    return (as_column(index) + 0.5) / CELLS_PER_DEGREE
-
-
 def great_circle_km(from_lat: Column, from_lon: Column, to_lat: Column, to_lon: Column) -> Column:
     """The distance between two positions by the haversine formula, which stays accurate over a few metres."""
     north = F.sin(F.radians(to_lat - from_lat) / 2)

@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frostline.catalog import job
 from frostline.functions.cargo import needs_reroute
 from frostline.functions.flags import SHOCK, dashboard_flag
-from frostline.functions.geo import cell_center, grid_cell, has_fix
+from frostline.functions.geo import grid_cell, has_fix
 from frostline.functions.numbers import count_where
 from frostline.models.deployed import ROAD_LABELS
-from frostline.operators.detours import ENDS, cheapest_paths
 from frostline.operators.joins import lookup
+from frostline.operators.routes import safest_routes
 from frostline.operators.zones import label_zones
-from frostline.plans.positions import FIX, legs
-from frostline.session import materialize, run_together
+from frostline.session import materialize
 from frostline.sources.inputs import read_table
 
 CELL = ["cell_lat", "cell_lon"]
@@ -23,15 +22,8 @@ ZONE = ["zone_lat", "zone_lon"]
 
 IS_ROUGH = "2 * (bumpy_count + severe_count) > reading_count"
 
-# A journey ends with a silence of more than this many seconds, or a jump of more kilometres than a truck covers in it.
-JOURNEY_GAP_SECONDS = 600
-JOURNEY_JUMP_KM = 25.0
-
-# What a kilometre costs a route: on good road, on rough road, where no truck has driven, and on a stretch to avoid.
-GOOD_COST, ROUGH_COST, UNCHARTED_COST, HAZARD_COST = 1.0, 1.5, 3.0, 100.0
-
-# A detour is proposed for stretches up to this many cells across; a longer one is driven with caution.
-DETOUR_REACH = 128
+# The road map is searched in square tiles of this many grid cells a side, about a thousand kilometres.
+TILE_CELLS = 1024
 
 
 def quality_grid(archive: DataFrame) -> DataFrame:
@@ -73,77 +65,42 @@ def rough_road_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return rough_zones(quality_grid(read_table(spark, data_dir, "telemetry")))
 
 
-def road_costs(archive: DataFrame) -> DataFrame:
-    """The ``cost`` of every driven cell. It is a ``hazard`` if it or its rough zone has enough shocks to reroute."""
+def hazard_cells(archive: DataFrame) -> DataFrame:
+    """The cells to avoid: those that have enough shocks to reroute, alone or with their rough zone."""
     grid = materialize(quality_grid(archive).drop("device_count"))
-    in_bad_zone = rough_zones(grid).where("reroute").select(*CELL, F.lit(True).alias("in_bad_zone"))
-    hazard = F.col("reroute") | F.isnotnull("in_bad_zone")
-    cost = F.when(hazard, HAZARD_COST).when(F.expr(IS_ROUGH), ROUGH_COST).otherwise(GOOD_COST)
-    return grid.join(in_bad_zone, CELL, "left").select(*CELL, hazard.alias("hazard"), cost.alias("cost"))
-
-
-def ways_back(location_log: DataFrame) -> DataFrame:
-    """The different cells of each truck's latest journey, numbered by ``step`` from its end back to its start."""
-    continues = (F.col("leg_seconds") <= JOURNEY_GAP_SECONDS) & (F.col("leg_km") <= JOURNEY_JUMP_KM)
-    fix = F.struct(*FIX)
-    visits = materialize(
-        legs(location_log)
-        .groupBy("device_id", *grid_cell())
-        .agg(F.max(fix).alias("last_fix"), F.max(F.when(~continues.eqNullSafe(True), fix)).alias("departure"))
-    )
-    departures = visits.groupBy("device_id").agg(F.max("departure").alias("latest_departure"))
-    journey = lookup(visits, departures, ["device_id"]).where("last_fix >= latest_departure")
-    backwards = Window.partitionBy("device_id").orderBy(F.desc("last_fix"))
-    return journey.select("device_id", *CELL, F.row_number().over(backwards).alias("step"))
+    return grid.where("reroute").select(*CELL).union(rough_zones(grid).where("reroute").select(*CELL)).distinct()
 
 
-def plan_routes(ways: DataFrame, costs: DataFrame, reach: int = DETOUR_REACH) -> DataFrame:
-    """Replace each stretch of hazards on the trucks' ways by the cheapest path between the cells on either side.
-
-    Trucks that enter and leave a stretch at the same cells share one search.
-    """
-    cells = ways.join(costs.where("hazard").select(*CELL, "hazard"), CELL, "left")
-    in_order = Window.partitionBy("device_id").orderBy("step")
-    is_kept = F.isnull("hazard")
-    cells = cells.withColumn("kept_step", F.max(F.when(is_kept, F.col("step"))).over(in_order))
-
-    onward = cells.where(is_kept).withColumn("next", F.lead(F.struct("step", *CELL)).over(in_order))
-    stretches = (
-        onward.where("next.step > step + 1")
-        .select("device_id", "kept_step", *CELL, "next.cell_lat", "next.cell_lon")
-        .toDF("device_id", "kept_step", *ENDS)
-        .where(f"abs(to_lat - from_lat) <= {reach} AND abs(to_lon - from_lon) <= {reach}")
-    )
-    stretches = materialize(stretches)
-    paths = cheapest_paths(stretches, costs, UNCHARTED_COST, reach)
-    detours = lookup(stretches, paths, ENDS).select("device_id", F.col("kept_step").alias("step"), "hop", *CELL)
-    bypassed = stretches.select("device_id", "kept_step", F.lit(True).alias("bypassed"))
-    followed = cells.join(bypassed, ["device_id", "kept_step"], "left").where(is_kept | F.isnull("bypassed"))
-
-    route = followed.select("device_id", "step", F.lit(0).alias("hop"), *CELL).union(detours).join(costs, CELL, "left")
-    return route.select(
-        "device_id",
-        F.row_number().over(Window.partitionBy("device_id").orderBy("step", "hop")).alias("waypoint_no"),
-        *CELL,
-        cell_center("cell_lat").alias("latitude"),
-        cell_center("cell_lon").alias("longitude"),
-        F.when(F.col("hazard"), "CAUTION").when(F.col("hop") > 0, "DETOUR").otherwise("FOLLOW").alias("advice"),
-        ((F.col("hop") == 0) | F.isnotnull("cost")).alias("driven_before"),
+def rated_roads(segments: DataFrame, hazards: DataFrame, tile_cells: int = TILE_CELLS) -> DataFrame:
+    """The open segments, with a map ``tile`` of theirs and, if they pass a hazard, their length as ``hazard_m``."""
+    passed = segments.select("segment_id", F.inline("points")).where(has_fix()).select("segment_id", *grid_cell())
+    tile = F.struct(*(F.round(F.col(index) / tile_cells).cast("int").alias(index) for index in CELL))
+    courses = (
+        lookup(passed, hazards.withColumn("hazard", F.lit(True)), CELL, "left")
+        .groupBy("segment_id")
+        .agg(F.min(F.xxhash64(tile)).alias("tile"), F.bool_or("hazard").alias("hazard"))
     )
+    roads = segments.where("from_node != to_node AND length_m > 0").drop("points").join(courses, "segment_id", "left")
+    return roads.withColumn("hazard_m", F.when(F.col("hazard"), F.col("length_m")).otherwise(0)).drop("hazard")
 
 
 @job
-def reroute_planning(spark: SparkSession, data_dir: str, reach: int = DETOUR_REACH) -> DataFrame:
-    """Propose for each truck a route back to where its latest journey began that avoids the stretches with many shocks.
+def reroute_planning(spark: SparkSession, data_dir: str, tile_cells: int = TILE_CELLS) -> DataFrame:
+    """Give each delivery the shortest route on the road map to its depot that avoids the stretches with many shocks.
 
-    A route is a list of waypoints, one per grid cell. ``FOLLOW`` retraces the way the truck came and ``DETOUR`` leads
-    around a stretch, over good known road where there is any. ``CAUTION`` marks a hazard that can't be avoided: the
-    route starts or ends in it, or it is more than ``reach`` cells across. The fleet's data holds no road map, so
-    ``driven_before`` tells a dispatcher which waypoints need checking against one.
+    ``segment_ids`` lists the route in driving order. ``advice`` is ``SAFE`` if it meets no hazard, however long the way
+    round. If there is no such route, it is ``CAUTION``, for the one with the fewest metres of hazardous segments, or
+    ``NO_ROUTE`` if no open road leads to the depot. A truck that is there already has ``ARRIVED``.
     """
-    ways, costs = run_together(
-        spark,
-        lambda: materialize(ways_back(read_table(spark, data_dir, "location_log"))),
-        lambda: materialize(road_costs(read_table(spark, data_dir, "telemetry"))),
+    requests = read_table(spark, data_dir, "route_requests")
+    hazards = hazard_cells(read_table(spark, data_dir, "telemetry"))
+    roads = rated_roads(read_table(spark, data_dir, "road_segments"), hazards, tile_cells)
+    ends = ["origin_node", "destination_node"]
+    advice = (
+        F.when(F.isnull("length_m"), "NO_ROUTE")
+        .when(F.col("length_m") == 0, "ARRIVED")
+        .when(F.col("hazard_m") > 0, "CAUTION")
+        .otherwise("SAFE")
     )
-    return plan_routes(ways, costs, reach)
+    routed = lookup(requests, safest_routes(requests.select(*ends), roads), ends, "left")
+    return routed.select(*requests.columns, advice.alias("advice"), "length_m", "hazard_m", "segment_ids")

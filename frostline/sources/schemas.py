@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    ArrayType,
     BinaryType,
     BooleanType,
     DataType,
@@ -54,6 +55,10 @@ INPUTS = {
     "shock_samples": _schema(sample_id=WHOLE, **_ACCELERATION, target_shock=IntegerType()),
     "road_samples": _schema(sample_id=WHOLE, **_ACCELERATION, target_road=IntegerType()),
     "spoilage_samples": _schema(sample_id=WHOLE, **_AIR, target_spoilage=IntegerType()),
+    "road_segments": _schema(
+        segment_id=WHOLE, from_node=WHOLE, to_node=WHOLE, length_m=WHOLE, points=ArrayType(_schema(**_POSITION))
+    ),
+    "route_requests": _schema(request_id=WHOLE, device_id=TEXT, origin_node=WHOLE, destination_node=WHOLE),
 }
 
 STAGING_LOG = _schema(

@@ -102,6 +102,8 @@ def build(seed: int = 7) -> dict[str, list[dict]]:
         "shock_samples": _samples(draw, _acceleration, "target_shock"),
         "road_samples": _samples(draw, _acceleration, "target_road"),
         "spoilage_samples": _samples(draw, _air, "target_spoilage"),
+        "road_segments": _numbered("segment_id", _repeated(draw, [_segment(draw) for _ in range(110)])),
+        "route_requests": _numbered("request_id", _repeated(draw, [_request(draw) for _ in range(150)])),
     }
 
 
@@ -270,3 +272,22 @@ def _lines(draw: random.Random, lines: list[str]) -> list[dict]:
 def _samples(draw: random.Random, features, target: str) -> list[dict]:
     rows = [{**features(draw), target: draw.choice([0, 0, 0, 1, 1, 2, -1, None])} for _ in range(200)]
     return _numbered("sample_id", _repeated(draw, rows))
+
+
+def _junction(draw: random.Random) -> int | None:
+    return _mostly(draw, draw.randrange(40), [None, 99], 0.04)
+
+
+def _segment(draw: random.Random) -> dict:
+    far_from_readings = {"latitude": 1.0 + draw.random(), "longitude": 1.0 + draw.random()}
+    return {
+        "from_node": _junction(draw),
+        "to_node": _junction(draw),
+        "length_m": _mostly(draw, draw.choice([500, 1000, 1000, 1500, 150_000]), [None, 0, -1]),
+        "points": _mostly(draw, [far_from_readings, _position(draw)], [None, [], [None], [far_from_readings]], 0.4),
+    }
+
+
+def _request(draw: random.Random) -> dict:
+    depot = _mostly(draw, 7, [_junction(draw)], 0.6)
+    return {"device_id": draw.choice(DEVICES), "origin_node": _junction(draw), "destination_node": depot}

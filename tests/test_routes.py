@@ -3,117 +3,82 @@
 from __future__ import annotations
 
 import math
-import random
-from collections import defaultdict
-from itertools import pairwise, product
+from itertools import pairwise
 
 import pytest
 
-from frostline.operators.detours import cheapest_paths
 from frostline.plans import roads
-from frostline.streaming.positions import stream_map_markers
-from tests.support import NOON, readings, rows_of, write_tables
+from tests.support import assert_rows, input_rows, readings, rows_of, write_tables
 
 Cell = tuple[int, int]
 
-HIGHWAY = [(100, lon) for lon in range(11)]
-
 
 def position(cell: Cell) -> dict:
     return {"latitude": (cell[0] + 0.5) / 100, "longitude": (cell[1] + 0.5) / 100}
 
 
-def drive(device_id: str, cells: list[Cell], start: int = NOON) -> list[dict]:
-    return [
-        {"device_id": device_id, **position(cell), "timestamp": str(start + 60 * step)}
-        for step, cell in enumerate(cells)
-    ]
+def cell_of(point: dict | None) -> Cell | None:
+    degrees = [point["latitude"], point["longitude"]] if point else [None]
+    usable = None not in degrees and any(degrees) and abs(degrees[0]) <= 90 and abs(degrees[1]) <= 180
+    return (math.floor(degrees[0] * 100), math.floor(degrees[1] * 100)) if usable else None
 
 
-def road(cells: list[Cell], shocks: int = 0, surface: str = "Smooth") -> list[dict]:
-    flags = ["true"] * shocks or ["false"]
-    return [
-        {**position(cell), "ml_shock_prediction": flag, "ml_road_surface": surface} for cell in cells for flag in flags
+def test_a_long_hazard_is_avoided_wherever_a_way_round_exists(spark, tmp_path):
+    hazard = [(100, lon) for lon in range(200)]
+    felt = [{**position(cell), "ml_shock_prediction": "true", "ml_road_surface": "Severe"} for cell in hazard]
+    courses = [
+        (1, 2, 200_000, hazard),
+        (1, 3, 900_000, [(900, 0)]),
+        (3, 2, 900_000, [(2900, 0)]),
+        (4, 1, 700, hazard[:1]),
+        (4, 1, 800, hazard[:1]),
+        (5, 2, -1, []),
     ]
+    segments = [
+        {"segment_id": n, "from_node": start, "to_node": end, "length_m": metres, "points": [*map(position, cells)]}
+        for n, (start, end, metres, cells) in enumerate(courses)
+    ]
+    requests = [{"request_id": origin, "origin_node": origin, "destination_node": 2} for origin in (1, 2, 4, 5)]
+    data_dir = write_tables(tmp_path, telemetry=readings(*felt), road_segments=segments, route_requests=requests)
+    assert_rows(
+        roads.reroute_planning(spark, data_dir).drop("device_id", "origin_node", "destination_node"),
+        [
+            (1, "SAFE", 1_800_000, 0, [1, 2]),
+            (2, "ARRIVED", 0, 0, []),
+            (4, "CAUTION", 1_800_700, 700, [3, 1, 2]),
+            (5, "NO_ROUTE", None, None, None),
+        ],
+    )
 
 
-def routes_of(result) -> dict[str, list]:
-    routes = defaultdict(list)
-    for row in sorted(result.collect(), key=lambda row: row.waypoint_no):
-        routes[row.device_id].append(((row.cell_lat, row.cell_lon), row.advice))
-        assert row.waypoint_no == len(routes[row.device_id])
-    return routes
-
-
-@pytest.fixture
-def plan(spark, tmp_path):
-    def run(felt: list[dict], location_log: list[dict], **options) -> dict[str, list]:
-        data_dir = write_tables(tmp_path, telemetry=readings(*felt), location_log=location_log)
-        return routes_of(roads.reroute_planning(spark, data_dir, **options))
-
-    return run
-
-
-def test_a_truck_is_led_around_a_bad_zone_over_known_road(plan):
-    side_road = [(101, 4), (101, 5), (101, 6)]
-    felt = road(HIGHWAY + side_road) + road(HIGHWAY[4:7], shocks=4, surface="Severe")
-    yesterday = drive("across", [(300, 300), (300, 301)], NOON - 86400)
-    log = yesterday + drive("across", HIGHWAY) + drive("short", HIGHWAY[:3]) + drive("inside", HIGHWAY[:5])
-    routes = plan(felt, log + drive("parked", [(7, 7)] * 3))
-
-    def follow(cells: list[Cell]) -> list:
-        return [(cell, "FOLLOW") for cell in reversed(cells)]
-
-    assert routes == {
-        "across": follow(HIGHWAY[7:]) + [(cell, "DETOUR") for cell in reversed(side_road)] + follow(HIGHWAY[:4]),
-        "short": follow(HIGHWAY[:3]),
-        "inside": [(HIGHWAY[4], "CAUTION"), *follow(HIGHWAY[:4])],
-        "parked": [((7, 7), "FOLLOW")],
-    }
-
-
-def test_a_stretch_beyond_reach_is_driven_with_caution(plan):
-    routes = plan(road(HIGHWAY[2:9], shocks=11), drive("a", HIGHWAY), reach=4)
-    assert routes["a"] == [(cell, "CAUTION" if cell in HIGHWAY[2:9] else "FOLLOW") for cell in reversed(HIGHWAY)]
-
-
-def test_every_located_truck_gets_a_route_that_meets_hazards_only_at_its_ends(spark, data_dir):
+@pytest.mark.parametrize(("folder", "tile_cells"), [("fleet_dir", 1024), ("odd_dir", 150), ("empty_dir", 1024)])
+def test_routes_follow_the_map_and_are_as_good_as_those_of_an_exhaustive_search(spark, request, folder, tile_cells):
+    data_dir = request.getfixturevalue(folder)
     flagged = (job(spark, data_dir).where("reroute") for job in (roads.road_quality_grid, roads.rough_road_zones))
     hazards = {cell for cells in flagged for cell in rows_of(cells.select(*roads.CELL))}
-    routes = routes_of(roads.reroute_planning(spark, data_dir))
-    markers = stream_map_markers(spark, data_dir).collect()
-    assert {device_id: route[0][0] for device_id, route in routes.items()} == {
-        row.device_id: (math.floor(row.latitude * 100), math.floor(row.longitude * 100)) for row in markers
-    }
-    for route in routes.values():
-        assert all((cell in hazards) == (advice == "CAUTION") for cell, advice in route)
-        assert "C" not in "".join(advice[0] for _, advice in route).strip("C")
-
-
-def test_paths_are_as_cheap_as_those_of_an_exhaustive_search(spark):
-    draw = random.Random(8)
-    area = list(product(range(-8, 16), repeat=2))
-    costs = {cell: draw.choice([1.0, 1.5, 1000.0]) for cell in draw.sample(area, 400)}
-    start, goals = (0, 3), [cell for cell in product(range(-8, 9), range(-5, 12)) if cell != (0, 3)]
-
-    def step_cost(source: Cell, target: Cell) -> float:
-        return math.dist(source, target) * costs.get(target, 3.0)
-
-    cheapest = dict.fromkeys(area, math.inf) | {start: 0.0}
-    for _, cell, move in product(range(60), area, product((-1, 0, 1), repeat=2)):
-        source = (cell[0] + move[0], cell[1] + move[1])
-        cheapest[cell] = min(cheapest[cell], cheapest.get(source, math.inf) + step_cost(source, cell))
-
-    requests = spark.createDataFrame(
-        [(*start, *goal) for goal in goals], "from_lat int, from_lon int, to_lat int, to_lon int"
-    )
-    known = spark.createDataFrame(
-        [(*cell, cost) for cell, cost in costs.items()], "cell_lat int, cell_lon int, cost double"
-    )
-    between = defaultdict(list)
-    for row in sorted(rows_of(cheapest_paths(requests, known, 3.0, reach=8))):
-        between[row[2:4]].append(row[5:])
-    for goal in goals:
-        steps = list(pairwise([start, *between[goal], goal]))
-        assert all(math.dist(*step) < 1.5 for step in steps)
-        assert sum(step_cost(*step) for step in steps) == pytest.approx(cheapest[goal])
+    open_roads = {}
+    for segment_id, start, end, metres, points in (row.values() for row in input_rows(data_dir, "road_segments")):
+        if None not in (start, end, metres) and metres > 0:
+            open_roads[segment_id] = (start, end, metres * any(cell_of(p) in hazards for p in points or []), metres)
+
+    requests, best = input_rows(data_dir, "route_requests"), {}
+    for depot in {row["destination_node"] for row in requests} - {None}:
+        costs, before = {depot: (0, 0)}, {}
+        while costs != before:
+            before = dict(costs)
+            for start, end, hazard_m, length_m in open_roads.values():
+                if end in costs:
+                    onward = (costs[end][0] + hazard_m, costs[end][1] + length_m)
+                    costs[start] = min(costs.get(start, onward), onward)
+        best |= {(origin, depot): cost for origin, cost in costs.items()}
+
+    routes = roads.reroute_planning(spark, data_dir, tile_cells).collect()
+    assert sorted(route.request_id for route in routes) == sorted(row["request_id"] for row in requests)
+    for route in routes:
+        assert (route.hazard_m, route.length_m) == best.get((route.origin_node, route.destination_node), (None, None))
+        if route.advice != "NO_ROUTE":
+            driven = [open_roads[segment_id] for segment_id in route.segment_ids]
+            stops = [(None, route.origin_node), *driven, (route.destination_node, None)]
+            assert all(earlier[1] == later[0] for earlier, later in pairwise(stops))
+            assert sum(road[2] for road in driven) == route.hazard_m
+            assert sum(road[3] for road in driven) == route.length_m
