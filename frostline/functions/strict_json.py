@@ -19,7 +19,25 @@ from pyspark.sql import functions as F
 Fields = Mapping[str, str]
 """Keys with their type: ``string``, ``boolean``, ``bigint``, ``double``, or ``variant`` for any value, even null."""
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
+_NO_LIMIT = str(2**31 - 1)
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "damage",
+    "maxNumLen": _NO_LIMIT,
+    "maxStringLen": _NO_LIMIT,
+}
+
+# Without this setting, a value that is an object with a repeated key is passed over as unreadable.
+REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
+
+# The parser's limit on the length of a key is fixed. That on nesting must stay, as variants are built by recursion.
+_LONGEST_KEY = 50_000
+_DEEPEST_NESTING = 990
+
+# A string with the colon after it if it is a key, or a stretch without strings and brackets, or one bracket.
+_PIECE = r'(?s)"(?:[^"\\]++|\\.?)*+"?(?:[ \t\r\n]*+:)?|[^"\[\]{}]++|.'
+_KEY = r'\A"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"[ \t\r\n]*+:\z'
 
 # The kinds of variant that each type is read from. A bigint must be written without fraction or exponent.
 _VARIANT_KINDS = {
@@ -36,16 +54,41 @@ def lossy_text(payload: Column) -> Column:
 
 
 def is_json(text: Column) -> Column:
-    """Whether the text is exactly one JSON value of any kind; never null."""
-    elements = F.from_json(_sealed(text, '"', '"'), "array<string>", _STRICT)
-    return _is_sealed(text, elements).eqNullSafe(True)
+    """Whether the text is exactly one JSON value of any kind and depth; never null.
+
+    The parser only skips over it. Nothing but one value can stand both after a key and between an array's brackets.
+    """
+
+    def fits(frame: Column) -> Column:
+        document = F.concat(frame[0], text, frame[1])
+        parsed = _parse_sealed(document, [], {**_STRICT, "maxNestingDepth": _NO_LIMIT}, seal=_seal(text))
+        return F.exists(F.array(parsed), lambda outcome: _is_clean(text, outcome))
+
+    return F.forall(F.lit([['{"value":', "}"], ['{"value":[', "]}"]]), fits).eqNullSafe(True)
+
+
+def within_parser_limits(text: Column) -> Column:
+    """The text, or if it is valid JSON that the parser might refuse, the same without long keys and nested values."""
+
+    def shorten(piece: Column) -> Column:
+        return F.when((F.octet_length(piece) > _LONGEST_KEY) & piece.rlike(_KEY), '"":').otherwise(piece)
+
+    def keep_if_shallow(kept: Column, piece: Column) -> Column:
+        depth = kept["depth"] + piece.isin("[", "{").cast("int") - piece.isin("]", "}").cast("int")
+        longer = F.when(F.least(kept["depth"], depth) <= 1, F.concat(kept["text"], piece)).otherwise(kept["text"])
+        return F.struct(depth.alias("depth"), longer.alias("text"))
+
+    pieces = F.transform(F.regexp_extract_all(text, F.lit(_PIECE), 0), shorten)
+    flat = F.aggregate(pieces, F.struct(F.lit(0).alias("depth"), F.lit("").alias("text")), keep_if_shallow)["text"]
+    size = F.octet_length(text)
+    may_be_deep = (size > _DEEPEST_NESTING) & (F.regexp_count(text, F.lit(r"[\[{]")) > _DEEPEST_NESTING)
+    return F.when(((size > _LONGEST_KEY) | may_be_deep) & is_json(F.array_join(pieces, "")), flat).otherwise(text)
 
 
 def quick_parse(text: Column, fields: Fields) -> Column:
     """The first parse. Strings are read as variants even here, since the parser would turn any value into text."""
-    members = ", ".join(f"`{key}`: {'variant' if kind == 'string' else kind}" for key, kind in fields.items())
-    document = F.concat(F.lit('{"elements":'), _sealed(text, '{"seal":"', '"}'), F.lit("}"))
-    return F.from_json(document, f"elements array<struct<{members}, seal: string>>, damage string", _STRICT)
+    members = [f"`{key}`: {'variant' if kind == 'string' else kind}" for key, kind in fields.items()]
+    return _parse_sealed(text, members, _STRICT, seal=_seal(text))
 
 
 def careful_parse(text: Column, quick: Column, fields: Fields) -> Column:
@@ -64,7 +107,7 @@ def typed_object(text: Column, quick: Column, careful: Column, fields: Fields) -
         (as_type(parsed[key], kind) if kind == "string" else parsed[key]).alias(key) for key, kind in fields.items()
     ]
     carefully = [as_type(careful[key], kind).alias(key) for key, kind in fields.items()]
-    is_clean = quick["damage"].isNull() & _is_sealed(text, quick["elements"]["seal"]) & parsed.isNotNull()
+    is_clean = _is_clean(text, quick) & parsed.isNotNull()
     return F.when(is_clean, F.struct(*quickly)).when(careful.isNotNull(), F.struct(*carefully))
 
 
@@ -86,10 +129,14 @@ def _seal(text: Column) -> Column:
     return F.hex(F.xxhash64(text))
 
 
-def _sealed(text: Column, opening: str, closing: str) -> Column:
-    seal = (F.lit(opening), _seal(text), F.lit(closing))
-    return F.concat(F.lit("["), *seal, F.lit(","), text, F.lit(","), *seal, F.lit("]"))
+def _parse_sealed(text: Column, members: list[str], options: Mapping[str, str], seal: Column) -> Column:
+    sealing = F.concat(F.lit('{"seal":"'), seal, F.lit('"}'))
+    document = F.concat(F.lit('{"elements":['), sealing, F.lit(","), text, F.lit(","), sealing, F.lit("]}"))
+    element = ", ".join([*members, "seal: string"])
+    return F.from_json(document, f"elements array<struct<{element}>>, damage string", options)
 
 
-def _is_sealed(text: Column, seals: Column) -> Column:
-    return (F.size(seals) == 3) & (F.get(seals, 0) == _seal(text)) & (F.get(seals, 2) == F.get(seals, 0))
+def _is_clean(text: Column, parsed: Column) -> Column:
+    seals = parsed["elements"]["seal"]
+    is_sealed = (F.size(seals) == 3) & (F.get(seals, 0) == _seal(text)) & (F.get(seals, 2) == F.get(seals, 0))
+    return parsed["damage"].isNull() & is_sealed

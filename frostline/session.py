@@ -24,8 +24,6 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # JSON allows a key to be repeated; without this, a nested object that does so is passed over as unreadable.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording the Python call site of every column expression multiplies the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

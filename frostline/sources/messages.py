@@ -63,9 +63,11 @@ def matches_topic(topic_filter: str = TOPIC_FILTER) -> Column:
 def parse_payloads(messages: DataFrame, fields: strict_json.Fields) -> DataFrame:
     """Add ``text``, the payload as UTF-8, and ``body``, its typed fields; null unless it is one JSON object."""
     text, quick, careful = F.col("text"), F.col("_quick"), F.col("_careful")
+    messages.sparkSession.conf.set(strict_json.REPEATED_KEYS_SETTING, "true")
     parsed = (
         spread(messages)
         .withColumn("text", strict_json.lossy_text(F.col("payload")))
+        .withColumn("text", strict_json.within_parser_limits(text))
         .withColumn("_quick", strict_json.quick_parse(text, fields))
         .withColumn("_careful", strict_json.careful_parse(text, quick, fields))
     )
