@@ -19,6 +19,9 @@ CONFIDENCE = 0.95
 # The moments count time from the start of 2025. Any origin gives the same line, but a near one keeps more digits.
 _TIME_ORIGIN = 1735689600
 
+# Spark gives a sum ten digits more than its terms, so sums of epoch seconds of this type hold 10^18 rows.
+EXACT_TIME = "decimal(18,0)"
+
 # Up to this many degrees of freedom, Student's t is solved numerically. Beyond, the series is right to ten digits.
 _SOLVED_DEGREES = 100
 
@@ -47,7 +50,7 @@ def has_three_times() -> Column:
     The sum of (t - first)(last - t) is positive just if some t lies strictly between the ends. Multiplied out, it
     needs only sums, which are exact in decimals.
     """
-    time = F.col("timestamp").cast("decimal(10,0)")
+    time = F.col("timestamp").cast(EXACT_TIME)
     first, last = F.min(time), F.max(time)
     return (first + last) * F.sum(time) - F.sum(time * time) - F.count(time) * first * last > 0
 

@@ -14,6 +14,7 @@ from frostline.functions.times import has_clock, iso_instant, seconds_between
 from frostline.operators.columns import compute_once
 from frostline.operators.runs import longest_run
 from frostline.operators.sequences import HotKeys, Sequences, key_size, previous, row_number, running_max
+from frostline.session import materialize
 from frostline.sources.inputs import read_table
 from frostline.sources.readings import temperature_lines, timed_readings
 
@@ -87,6 +88,9 @@ def clock_audit(archive: DataFrame) -> DataFrame:
     hot = HotKeys.find(archive, "device_id")
     by_arrival = Sequences.cut_hot_keys(arrivals, hot, ["arrived", "reading_id"])
     checked = by_arrival.scan(latest_before=running_max("timestamp", include_row=False))
+    if hot.keys:
+        # Cutting reads its rows three times, and would sort them by arrival for each.
+        checked = materialize(checked.drop("ingested_at", "arrived"))
     ranked = Sequences.cut_hot_keys(checked, hot, ["offset", "reading_id"]).scan(rank=row_number(), size=key_size())
     return ranked.groupBy("device_id").agg(
         F.expr("count(*) AS reading_count"),

@@ -10,7 +10,7 @@ from frostline.functions import cargo
 from frostline.functions.numbers import count_where
 from frostline.functions.times import HOUR
 from frostline.operators.joins import lookup
-from frostline.operators.sequences import following, previous
+from frostline.operators.sequences import Sequences, following, previous
 from frostline.plans.audits import GAP_SECONDS, reported_seconds
 from frostline.plans.positions import legs
 from frostline.plans.reports import assessed_devices
@@ -32,24 +32,26 @@ FIX_ERROR_KM = 25.0
 SHARED_JUMP_RATE = 0.01
 
 
-def doubtful_verdicts(archive: DataFrame) -> DataFrame:
-    """Each spoiled truck with the number of its breach readings that are spikes, and whether nothing else spoiled it.
+def with_spikes(seconds: Sequences) -> DataFrame:
+    """Each truck's seconds with the points ``before`` and ``after``, and whether the second ``is_spike``.
 
     A spike is a second whose temperature is far above those just before and after it, both of which are in range.
     """
-    point = F.struct("timestamp", "temp_c")
-    seconds = reported_seconds(archive).scan(before=previous(point), after=following(point))
 
     def stands_out_from(neighbour: str) -> Column:
         time, temperature = F.col(f"{neighbour}.timestamp"), F.col(f"{neighbour}.temp_c")
         is_close = F.abs(time - F.col("timestamp")) <= GAP_SECONDS
         return is_close & ~cargo.is_breach(temperature) & (F.col("temp_c") - temperature > SPIKE_DEGREES)
 
-    spikes = (
-        seconds.where(stands_out_from("before") & stands_out_from("after"))
-        .groupBy("device_id")
-        .agg(F.sum("breach_count").alias("spikes"))
-    )
+    point = F.struct("timestamp", "temp_c")
+    neighboured = seconds.scan(before=previous(point), after=following(point))
+    return neighboured.withColumn("is_spike", (stands_out_from("before") & stands_out_from("after")).eqNullSafe(True))
+
+
+def doubtful_verdicts(archive: DataFrame) -> DataFrame:
+    """Each spoiled truck with how many of its breach readings are spikes, and whether nothing else spoiled it."""
+    spiked_seconds = with_spikes(reported_seconds(archive)).where("is_spike")
+    spikes = spiked_seconds.groupBy("device_id").agg(F.sum("breach_count").alias("spikes"))
     breaches, spiked = F.col("spoilage_count") - F.col("total_shocks"), F.zeroifnull("spikes")
     doubtful = F.col("spoilage_count") == spiked
     spoiled = assessed_devices(archive).where("status = 'SPOILED'")

@@ -12,7 +12,8 @@ from frostline.functions.numbers import count_where, floor_to, is_finite, total
 from frostline.functions.times import DAY, HOUR, MINUTE
 from frostline.operators.joins import lookup, range_join
 from frostline.operators.runs import spells
-from frostline.operators.sequences import following
+from frostline.operators.sequences import HotKeys, Sequences, following
+from frostline.plans.false_losses import with_spikes
 from frostline.sources.inputs import read_table
 from frostline.sources.readings import temperature_lines, temperature_points, timed_readings
 
@@ -26,6 +27,9 @@ AFTERMATH_SECONDS = 300
 ACTIVATION_KELVIN = 10000.0
 ZERO_CELSIUS = 273.15
 
+# What a probe reports, in °C, when it has just been reset and when it is disconnected.
+PROBE_FAULT_CODES = (85.0, -127.0)
+
 # A quantile's rank is off by at most one part in this many.
 _QUANTILE_ACCURACY = 400
 
@@ -82,22 +86,34 @@ def time_in_range(spark: SparkSession, data_dir: str) -> DataFrame:
 def kinetic_temperatures(archive: DataFrame) -> DataFrame:
     """Per truck, the steady temperature that would have aged the cargo as much as its observed time did.
 
-    Decay follows Arrhenius' law, so warm spells weigh more than in the plain mean. Unobserved time doesn't count.
+    Decay follows Arrhenius' law, so warm spells weigh more than in the plain mean. Unobserved time doesn't count. One
+    false reading of 85 °C weighs as much as hours of real warmth, so the cargo is judged by ``cleaned_kinetic_temp``,
+    which leaves out the ``faulty_seconds``: spikes and the probe's fault codes.
     """
-    steps = temperature_lines(archive).scan(next_ts=following("timestamp"))
-    seconds, kelvin = F.col("next_ts") - F.col("timestamp"), F.col("temp_c") + ZERO_CELSIUS
-    mean_rate = F.sum(seconds * F.exp(-ACTIVATION_KELVIN / kelvin)) / F.sum(seconds)
-    trucks = (
+    last = F.max_by("temp_c", "reading_id").alias("temp_c")
+    points = temperature_points(archive).groupBy("device_id", "timestamp").agg(last)
+    steps = with_spikes(Sequences.cut_hot_keys(points, HotKeys.find(archive, "device_id"), ["timestamp"]))
+    seconds, kelvin = F.col("after.timestamp") - F.col("timestamp"), F.col("temp_c") + ZERO_CELSIUS
+    faulty = F.col("is_spike") | F.col("temp_c").isin(*PROBE_FAULT_CODES)
+
+    def kinetic(weight: Column) -> Column:
+        mean_rate = F.sum(weight * F.exp(-ACTIVATION_KELVIN / kelvin)) / F.sum(weight)
+        return F.try_divide(F.lit(-ACTIVATION_KELVIN), F.log(mean_rate)) - ZERO_CELSIUS
+
+    cleaned = kinetic(F.when(~faulty, seconds))
+    return (
         steps.where(seconds.between(1, HOLD_SECONDS) & (kelvin > 0))
         .groupBy("device_id")
         .agg(
             F.sum(seconds).alias("observed_seconds"),
             (F.sum(seconds * F.col("temp_c")) / F.sum(seconds)).alias("mean_temp"),
-            (F.try_divide(F.lit(-ACTIVATION_KELVIN), F.log(mean_rate)) - ZERO_CELSIUS).alias("kinetic_temp"),
+            kinetic(seconds).alias("kinetic_temp"),
             F.max("temp_c").alias("max_temp"),
+            total(F.when(faulty, seconds)).alias("faulty_seconds"),
+            cleaned.alias("cleaned_kinetic_temp"),
+            (F.bool_or(~faulty & cargo.is_breach("temp_c")) & cargo.is_breach(cleaned)).alias("above_limit"),
         )
     )
-    return trucks.withColumn("above_limit", cargo.is_breach("max_temp") & cargo.is_breach("kinetic_temp"))
 
 
 @job

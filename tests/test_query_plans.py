@@ -78,3 +78,8 @@ def test_no_window_sorts_all_rows_of_a_hot_key_together(plan_of, tiny_chunks, na
     windows = re.findall(r"windowspecdefinition\((.*?)specifiedwindowframe", plan_of(name))
     assert windows
     assert all("_chunk" in window for window in windows)
+
+
+def test_the_clock_audit_sorts_a_hot_key_by_arrival_only_once(plan_of, tiny_chunks):
+    plan = plan_of("device_clock_audit")
+    assert "FileScan" not in plan and "arrived" not in plan
