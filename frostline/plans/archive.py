@@ -16,7 +16,7 @@ from frostline.sources import schemas
 from frostline.sources.files import TEXT_LINES
 from frostline.sources.inputs import read_table
 from frostline.sources.readings import with_sync_lag
-from frostline.sources.tables import publish
+from frostline.sources.tables import export, publish
 
 log = logging.getLogger(__name__)
 
@@ -88,7 +88,7 @@ def write_documents(rows: DataFrame, output_dir: str | None) -> int:
         return 0
     written = Observation()
     lines = rows.select("document").observe(written, F.count("*").alias("documents"))
-    publish(lines, "document_store", output_dir, TEXT_LINES)
+    export(lines, "document_store", output_dir, TEXT_LINES)
     return written.get["documents"]
 
 

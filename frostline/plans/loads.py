@@ -3,20 +3,25 @@
 from __future__ import annotations
 
 import logging
+from collections import defaultdict
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frostline.catalog import job
 from frostline.functions import cargo
 from frostline.functions.flags import SHOCK, worker_flag
-from frostline.functions.numbers import count_where, finite
+from frostline.functions.numbers import count_where, finite, finite_columns
 from frostline.functions.times import utc_date
+from frostline.operators.sequences import HotKeys, Sequences, row_number
+from frostline.plans.reports import busiest_device
 from frostline.session import materialize, output_folder
-from frostline.sources.inputs import read_table
+from frostline.sources.inputs import read_files, table_files
 from frostline.sources.lake import DEVICE_BUCKETS, Lake
 from frostline.sources.readings import timed_readings
-from frostline.sources.tables import Table, UpsertTable, literal_rows
+from frostline.sources.tables import Table, UpsertTable, no_rows
 
 log = logging.getLogger(__name__)
 
@@ -28,33 +33,53 @@ DAILY_SUMMARY = (
     "status string, temp_count bigint, temp_sum double"
 )
 
+# The archive files that have been cut into loads: the number of the first, and the greatest stamp of each.
+LOADED_FILES = "file string, version string, first_load bigint, ends array<string>"
+
 # The number of archive batches among which the ends of loads are picked.
 _CANDIDATE_ENDS = 1024
 
 
-def unapplied_loads(archive: DataFrame, target: Table, loads: int = LOADS) -> list[tuple[int, DataFrame]]:
-    """The numbered ranges of ``processed_at`` that ``target`` has yet to get, oldest first.
+def unapplied_loads(data_dir: str, target: Table, loads: int = LOADS) -> Iterator[tuple[int, DataFrame]]:
+    """The numbered loads of archive rows that ``target`` has yet to get, oldest first.
 
-    What was archived since the last run is cut into ``loads`` new ranges. Their ends are stored beside the target
-    before any is applied, so a run that was stopped finds the same loads again, even if the archive has grown.
+    The files that have appeared since the last run are cut into ``loads`` ranges of ``processed_at``, so a row counts
+    however old its stamp is, and older files aren't opened again. Files and ranges are noted beside the target before
+    any is applied, so a run that was stopped finds the same loads again. If a noted file has gone or changed, the
+    archive was rewritten, and the target starts over.
     """
-    plan = Table(target.spark, f"{target.folder.path}_loads", "load_no bigint, up_to string")
-    first = target.next_batch_id()
-    ends = dict(plan.read().where(F.col("load_no") >= first - 1).collect())
-
-    def after(load_no: int) -> DataFrame:
-        return archive.where(F.col("processed_at") > ends[load_no]) if load_no in ends else archive
-
-    newest = max(ends, default=-1)
-    if new_ends := _load_ends(after(newest), loads):
-        ends.update(enumerate(new_ends, start=newest + 1))
-        plan.replace(literal_rows(target.spark, plan.schema, ends.items()))
-    return [(no, after(no - 1).where(F.col("processed_at") <= ends[no])) for no in sorted(ends) if no >= first]
+    spark = target.spark
+    ledger = Table(spark, f"{target.folder.path}_loads", LOADED_FILES)
+    present, noted = table_files(spark, data_dir, "telemetry"), ledger.read().collect()
+    if any(present.get(entry.file) != entry.version for entry in noted):
+        log.warning("the archive was rewritten; loading all of it into %s again", target.folder.path)
+        for table in (target, ledger):
+            table.replace(no_rows(spark, table.schema))
+        noted = []
+
+    applied, deliveries = target.next_batch_id(), defaultdict(list)
+    for entry in noted:
+        if entry.first_load + len(entry.ends) > applied:
+            deliveries[entry.first_load, tuple(entry.ends)].append(entry.file)
+    first = max((first + len(ends) for first, ends in deliveries), default=applied)
+    new = sorted(present.keys() - {entry.file for entry in noted})
+    if new and (ends := _load_ends(read_files(spark, "telemetry", new, first), loads)):
+        entries = [{"file": file, "version": present[file], "first_load": first, "ends": ends} for file in new]
+        ledger.tidy(ledger.next_batch_id())
+        ledger.add(spark.createDataFrame(pa.Table.from_pylist(entries), ledger.schema).coalesce(1))
+        deliveries[first, tuple(ends)] = new
+
+    for (first, ends), files in sorted(deliveries.items()):
+        rest = read_files(spark, "telemetry", sorted(files), first)
+        for load_no, end in enumerate(ends, start=first):
+            if load_no >= applied:
+                yield load_no, rest.where(F.isnull("processed_at") | (F.col("processed_at") <= end))
+            rest = rest.where(F.col("processed_at") > end)
 
 
 def _load_ends(rows: DataFrame, loads: int) -> list[str]:
     """Values of ``processed_at`` that share the archive batches about evenly among loads; none without rows."""
-    batches = rows.select("processed_at").distinct()
+    batches = rows.select("processed_at").fillna("").distinct()
     groups = batches.groupBy(F.pmod(F.hash("processed_at"), _CANDIDATE_ENDS)).agg(
         F.min_by("processed_at", F.xxhash64("processed_at")).alias("drawn"), F.max("processed_at").alias("latest")
     )
@@ -99,13 +124,14 @@ def daily_summary_upsert(
 ) -> DataFrame:
     """Keep ``daily_summary``, the cargo status per truck and day, current; late readings restate past days."""
     summary = daily_summary_table(spark, output_folder(spark, output_dir))
-    for load_no, load in unapplied_loads(read_table(spark, data_dir, "telemetry"), summary, loads):
+    for load_no, load in unapplied_loads(data_dir, summary, loads):
+        summary.tidy(load_no)
         apply_load(summary, load_no, load)
     return summary.read().drop("temp_count", "temp_sum")
 
 
 def compact_lake(lake: Lake) -> tuple[int, int]:
-    """Rewrite the lake's appends as one part, and return its number of files before and after."""
+    """Rewrite the lake's small files as large ones, and return its number of files before and after."""
     before = lake.file_count()
     lake.compact()
     lake.remove_own_superseded()
@@ -131,7 +157,42 @@ def lake_compaction(
 ) -> DataFrame:
     """Append the archive's new rows to ``archive_lake``, compact it, and return what it holds of each device."""
     lake = Lake(spark, f"{output_folder(spark, output_dir)}/archive_lake", buckets)
-    for load_no, load in unapplied_loads(read_table(spark, data_dir, "telemetry"), lake, loads):
+    for load_no, load in unapplied_loads(data_dir, lake, loads):
         lake.append(load_no, load)
     compact_lake(lake)
     return lake_inventory(lake.read())
+
+
+def truck_history(readings: DataFrame) -> DataFrame:
+    """The temperatures and shocks of a truck's readings, numbered in time order with the untimed ones last."""
+    points = readings.withColumns({"untimed": F.isnull("timestamp"), "time": F.zeroifnull("timestamp")})
+    in_order = Sequences.cut_hot_keys(points, HotKeys.find(readings, "device_id"), ["untimed", "time", "reading_id"])
+    return in_order.scan(point_no=row_number()).select(
+        "reading_id",
+        "device_id",
+        "point_no",
+        "timestamp",
+        *finite_columns("temp_c"),
+        cargo.is_breach(finite("temp_c")).eqNullSafe(True).alias("breach"),
+        worker_flag(SHOCK).alias("is_shock"),
+        "ml_road_surface",
+    )
+
+
+@job
+def lake_drill_through(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    device_id: str | None = None,
+    buckets: int = DEVICE_BUCKETS,
+) -> DataFrame:
+    """Bring ``archive_lake`` up to date, and serve one truck's temperatures and shocks from just its files there.
+
+    By default, that is the truck with most rows.
+    """
+    lake = Lake(spark, f"{output_folder(spark, output_dir)}/archive_lake", buckets)
+    for load_no, load in unapplied_loads(data_dir, lake, loads=1):
+        lake.append(load_no, load)
+    truck = lake.read_device(busiest_device(lake.read()) if device_id is None else device_id)
+    return truck_history(truck.where(F.isnotnull("device_id")))

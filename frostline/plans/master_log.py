@@ -4,29 +4,56 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from frostline.catalog import job
 from frostline.functions.numbers import finite_columns
 from frostline.session import output_folder, run_together
+from frostline.sources.files import CSV, Folder
 from frostline.sources.inputs import read_table
 from frostline.sources.lines import accepted, parse_master_log, rejected
-from frostline.sources.schemas import MASTER_LOG
+from frostline.sources.schemas import MASTER_LOG, TELEMETRY
 from frostline.sources.tables import Table, publish, publish_all
 
 READING_KEY = ["timestamp", "device_id"]
 
 
+def parsed_worker_log(spark: SparkSession, path: str) -> DataFrame:
+    """The CSV log that the archive worker writes, in the columns of ``parse_master_log``.
+
+    Its records lead with the reading's id, which becomes ``line_id``. They were checked before they were archived, so
+    every whole record is valid, even without a timestamp; any other is ``unreadable``.
+    """
+    reader = spark.read.options(**CSV.read_options, recursiveFileLookup=True, columnNameOfCorruptRecord="line")
+    return reader.csv(path, StructType([*TELEMETRY]).add("line", "string")).select(
+        F.col("reading_id").alias("line_id"),
+        F.xxhash64("_metadata.file_path").alias("file_id"),
+        "line",
+        *MASTER_LOG.names,
+        F.lit(None).cast("int").alias("field_count"),
+        F.when(F.isnotnull("line") | F.isnull("reading_id"), "unreadable").alias("reason"),
+    )
+
+
+def parsed_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of a data folder's master logs: ``master_log_lines``, the worker's ``master_csv``, or both."""
+    worker_log = Folder(spark, f"{data_dir}/master_csv")
+    lines = parse_master_log(read_table(spark, data_dir, "master_log_lines", missing_ok=worker_log.has()))
+    return lines.unionByName(parsed_worker_log(spark, worker_log.path)) if worker_log.has() else lines
+
+
 @job
 def master_log_replay(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Restore a typed archive table from the master log; headers, shifted rows and damaged lines are quarantined."""
-    parsed = parse_master_log(read_table(spark, data_dir, "master_log_lines"))
+    parsed = parsed_logs(spark, data_dir)
     tables = {"restored_archive": accepted(parsed), "master_log_quarantine": rejected(parsed)}
     return publish_all(tables, output_dir)["restored_archive"]
 
 
 def missing_readings(logged: DataFrame, archive: DataFrame) -> DataFrame:
     """The first logged line of each device and timestamp that the archive lacks. Both sides join with unique keys."""
-    firsts = logged.groupBy(*READING_KEY).agg(F.min_by(F.struct("*"), "line_id").alias("line"))
+    keyed = logged.dropna(subset=READING_KEY)
+    firsts = keyed.groupBy(*READING_KEY).agg(F.min_by(F.struct("*"), "line_id").alias("line"))
     return firsts.join(archive.select(*READING_KEY).distinct(), READING_KEY, "left_anti").select("line.*")
 
 
@@ -38,15 +65,14 @@ def _with_source(rows: DataFrame, source: str, id_column: str) -> DataFrame:
 def master_log_backfill_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge into ``merged_archive`` the readings that only the master log still has.
 
-    The first run fills the table with a copy of the archive. Rows are only ever added, and never twice.
+    Each run first copies the archive rows that the table lacks. Rows are only ever added, and never twice.
     """
     folder = output_folder(spark, output_dir)
     archived = _with_source(read_table(spark, data_dir, "telemetry"), "telemetry", "reading_id")
-    parsed = parse_master_log(read_table(spark, data_dir, "master_log_lines"))
+    parsed = parsed_logs(spark, data_dir)
     merged = Table(spark, f"{folder}/merged_archive", archived.schema)
-    run_together(
-        spark, lambda: merged.append(0, archived), lambda: publish(rejected(parsed), "master_log_quarantine", folder)
-    )
+    lacking = archived.join(merged.read().select("source", "source_id"), ["source", "source_id"], "left_anti")
+    run_together(spark, lambda: merged.add(lacking), lambda: publish(rejected(parsed), "master_log_quarantine", folder))
     missing = missing_readings(accepted(parsed), merged.read())
     merged.add(_with_source(missing, "master_log", "line_id"))
     return merged.read().select("source", "source_id", "device_id", "timestamp", *finite_columns("temp_c"))
@@ -57,14 +83,14 @@ def reconcile(archive: DataFrame, logged: DataFrame) -> DataFrame:
 
     Both sides go through one aggregation, which needs no outer join and folds repeats before the shuffle.
     """
-    keyed = archive.dropna(subset=READING_KEY)
     sides = [
         rows.select(*READING_KEY, *finite_columns("temp_c"), F.lit(in_table).alias("in_table"))
-        for rows, in_table in ((keyed, True), (logged, False))
+        for rows, in_table in ((archive, True), (logged, False))
     ]
     keys = (
         sides[0]
         .union(sides[1])
+        .dropna(subset=READING_KEY)
         .groupBy(*READING_KEY)
         .agg(
             F.expr("count_if(in_table) AS table_rows"),
@@ -85,5 +111,5 @@ def reconcile(archive: DataFrame, logged: DataFrame) -> DataFrame:
 @job
 def master_log_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell per truck where the archive table and the master log have drifted apart."""
-    logged = accepted(parse_master_log(read_table(spark, data_dir, "master_log_lines")))
+    logged = accepted(parsed_logs(spark, data_dir))
     return reconcile(read_table(spark, data_dir, "telemetry"), logged)

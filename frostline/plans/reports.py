@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -14,11 +16,11 @@ from frostline.functions.numbers import count_where, finite_columns, sample_vari
 from frostline.operators.device_totals import assess, device_totals
 from frostline.operators.joins import lookup
 from frostline.operators.sequences import Sequences, row_number
-from frostline.session import materialize, output_folder
+from frostline.session import materialize, output_folder, run_together
 from frostline.sources.files import CSV
 from frostline.sources.inputs import read_table
 from frostline.sources.schemas import DEVICE_STATISTICS, SPOILAGE_RESULTS
-from frostline.sources.tables import Table, publish_all
+from frostline.sources.tables import Table, export, publish_all
 
 REPORT_TABLES = {"device_statistics": DEVICE_STATISTICS, "spoilage_results": SPOILAGE_RESULTS}
 
@@ -178,7 +180,9 @@ def bi_csv_export(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Export the archive and both report tables as CSV with headers, and return counts over the files read back."""
     archive = read_table(spark, data_dir, "telemetry")
     tables = {"telemetry": archive, **report_tables(materialize(assessed_devices(archive)))}
-    return export_check(publish_all(tables, f"{output_folder(spark, output_dir)}/csv_export", CSV))
+    folder = f"{output_folder(spark, output_dir)}/csv_export"
+    exports = run_together(spark, *(partial(export, rows, name, folder, CSV) for name, rows in tables.items()))
+    return export_check(dict(zip(tables, exports)))
 
 
 def truck_page(readings: DataFrame, device_id: str | None) -> DataFrame:
@@ -198,12 +202,15 @@ def truck_page(readings: DataFrame, device_id: str | None) -> DataFrame:
     return ranked.select("device_id", "time_rank", *history.columns[1:], variance.alias("truck_temp_variance"))
 
 
+def busiest_device(readings: DataFrame) -> str | None:
+    """The truck with most rows, the first by code point if there are several; None if no row names one."""
+    counts = readings.where(F.isnotnull("device_id")).groupBy("device_id").count()
+    busiest = counts.orderBy(F.desc("count"), "device_id").first()
+    return busiest.device_id if busiest else None
+
+
 @job
 def truck_drill_through(spark: SparkSession, data_dir: str, device_id: str | None = None) -> DataFrame:
     """Give one truck's detail page: temperatures, shocks and accelerations. By default, the truck with most rows."""
     readings = read_table(spark, data_dir, "legacy_readings")
-    if device_id is None:
-        counts = readings.where(F.isnotnull("device_id")).groupBy("device_id").count()
-        busiest = counts.orderBy(F.desc("count"), "device_id").first()
-        device_id = busiest.device_id if busiest else None
-    return truck_page(readings, device_id)
+    return truck_page(readings, busiest_device(readings) if device_id is None else device_id)

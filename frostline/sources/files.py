@@ -57,19 +57,16 @@ class Folder:
         """Whether an entry exists, or without a name, the folder itself."""
         return self._file_system.exists(self._entry(name))
 
-    def names(self) -> list[str]:
-        """The names of the entries; none if the folder doesn't exist."""
-        if not self.has():
+    def names(self, name: str = "") -> list[str]:
+        """The names in a subfolder, or without a name, in the folder itself; none if it doesn't exist."""
+        if not self.has(name):
             return []
-        # The listing leaves the JVM as one text; asking entry by entry is slow for a folder of many batches.
-        entries = self._file_system.listStatus(self._entry(""))
-        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
-        listing = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
-        return [path.rpartition("/")[2] for path in listing.split(",") if path]
-
-    def size(self, name: str) -> int:
-        """The bytes in an entry, with all that is in it."""
-        return self._file_system.getContentSummary(self._entry(name)).getLength()
+        return [status.getPath().getName() for status in self._file_system.listStatus(self._entry(name))]
+
+    def usage(self, name: str) -> tuple[int, int]:
+        """The bytes and the number of files in an entry, with all that is in it."""
+        summary = self._file_system.getContentSummary(self._entry(name))
+        return summary.getLength(), summary.getFileCount()
 
     def rename(self, name: str, new_name: str) -> None:
         """Give an entry another name."""

@@ -10,6 +10,9 @@ A table ``name`` is looked for in three forms, in this order:
 from __future__ import annotations
 
 import logging
+import re
+import urllib.parse
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from frostline.sources.files import Folder
 from frostline.sources.schemas import INPUTS
-from frostline.sources.tables import ANY_PART, Log, Table, no_rows
+from frostline.sources.tables import ANY_LOG_PART, ANY_PART, Log, Table, no_rows
 
 log = logging.getLogger(__name__)
 
@@ -28,8 +31,10 @@ MAX_BATCH_BYTES = 256 * 2**30
 # CSV logs have no row numbers, so these columns are filled in when a table is read from CSV.
 _ROW_NUMBERS = ("reading_id", "line_id", "sample_id")
 
-# Such a number holds the batch, the input partition and the row's place in it, the last two in this many bits.
-_PARTITION_BITS, _ROW_BITS = 14, 27
+# Such a number holds the batch, the input partition and the row's place in it, each in this many bits.
+BATCH_BITS, PARTITION_BITS, ROW_BITS = 22, 14, 27
+
+_STREAMED_FROM_CSV = ("staging_lines", "location_log", "sensor_ticks")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, *, missing_ok: bool = False) -> DataFrame:
@@ -40,42 +45,77 @@ def read_table(spark: SparkSession, data_dir: str, name: str, *, missing_ok: boo
     if folder.has(f"{name}.csv"):
         return number_rows(_read_csv(spark.read, f"{folder.path}/{name}.csv", schema), schema)
     if folder.has(name):
-        return Table(spark, f"{folder.path}/{name}", schema).read()
+        as_log = Log(spark, f"{folder.path}/{name}", schema)
+        return (as_log if as_log.groups() else Table(spark, as_log.folder.path, schema)).read()
     if missing_ok:
         return no_rows(spark, schema)
     raise FileNotFoundError(f"no table {name} in {folder.path}")
 
 
+def table_files(spark: SparkSession, data_dir: str, name: str) -> dict[str, str]:
+    """The files of an input table, each with a version that changes if the file is rewritten."""
+    files = _as_patterns(map(urllib.parse.unquote, read_table(spark, data_dir, name).inputFiles()))
+    if not files:
+        return {}
+    statuses = spark.read.format("binaryFile").load(files)
+    return dict(statuses.select("path", F.concat_ws("@", "length", F.unix_micros("modificationTime"))).collect())
+
+
+def read_files(spark: SparkSession, name: str, files: list[str], batch_id: int) -> DataFrame:
+    """The rows in some of the ``table_files``. Those from CSV are numbered as the given batch."""
+    schema, patterns = INPUTS[name], _as_patterns(files)
+    if f"/{name}.csv/" in f"{files[0]}/":
+        return number_rows(_read_csv(spark.read, patterns, schema), schema, batch_id)
+    return spark.read.schema(schema).parquet(*patterns).to(schema)
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_batch: int | None = None) -> DataFrame:
     """One input table as a stream of its files, which idles while there are none.
 
-    Rows from CSV come without row numbers; ``number_rows`` adds them to each batch.
+    Staging lines, the location log and ticks are watched for as CSV too, so they may turn up in either form. Rows from
+    CSV come with null row numbers; ``number_rows`` fills them in for each batch.
     """
     folder, schema = Folder(spark, data_dir), INPUTS[name]
+    if not folder.has():
+        log.warning("no folder %s yet", folder.path)
+    written_by_a_job = [] if folder.has(f"{name}.parquet") else [f"{name}/{ANY_PART}", f"{name}/{ANY_LOG_PART}"]
     # A stream can't be pointed at a single file, but it can be given a pattern that matches only that file.
-    if folder.has(f"{name}.parquet"):
-        return _file_stream(spark, max_files_per_batch).schema(schema).parquet(f"{folder.path}/{{{name}.parquet}}")
-    if folder.has(f"{name}.csv"):
-        return _read_csv(_file_stream(spark, max_files_per_batch), f"{folder.path}/{{{name}.csv}}", schema)
-    if not folder.has(name):
-        log.warning("no table %s in %s yet", name, folder.path)
-    either_form = f"{folder.path}/{{{name}.parquet,{name}/{ANY_PART}}}"
-    return _file_stream(spark, max_files_per_batch).schema(schema).parquet(either_form)
+    forms = ",".join([f"{name}.parquet", *written_by_a_job])
+    rows = _file_stream(spark, max_files_per_batch).schema(schema).parquet(f"{folder.path}/{{{forms}}}")
+    if name not in _STREAMED_FROM_CSV:
+        return rows
+    from_csv = _read_csv(_file_stream(spark, max_files_per_batch), f"{folder.path}/{{{name}.csv}}", schema)
+    return rows.unionByName(from_csv, allowMissingColumns=True)
 
 
 def stream_log(table: Log, max_files_per_batch: int | None = None) -> DataFrame:
     """The batches appended to a Parquet log. The stream idles until there is one."""
-    parts = f"{table.folder.path}/{ANY_PART}"
+    parts = f"{table.folder.path}/{ANY_LOG_PART}"
     return _file_stream(table.spark, max_files_per_batch).schema(table.schema).parquet(parts)
 
 
-def number_rows(rows: DataFrame, schema: StructType, batch_id: int = 0) -> DataFrame:
-    """Give rows from CSV the unique number that their schema starts with. Rows that have one keep it."""
-    if schema.names[0] in rows.columns:
+def number_rows(rows: DataFrame, schema: StructType, batch_id: int | None = None) -> DataFrame:
+    """Give rows from CSV the unique number that their schema starts with. Rows that have one keep it.
+
+    A batch that is too large for its share of the numbers fails, rather than repeat one.
+    """
+    name, number = schema.names[0], F.monotonically_increasing_id()
+    if name not in _ROW_NUMBERS:
         return rows
-    partition = F.spark_partition_id().cast("bigint") + (batch_id << _PARTITION_BITS)
-    place = F.monotonically_increasing_id().bitwiseAND((1 << _ROW_BITS) - 1)
-    return rows.select((F.shiftleft(partition, _ROW_BITS) + place).alias(schema.names[0]), "*")
+    if batch_id is not None:
+        # Spark's own numbers have the partition above 33 bits for the row.
+        rows = rows.withColumn("_number", number)
+        partition, place = F.shiftright("_number", 33), F.col("_number") % (1 << 33)
+        fits = (partition < 1 << PARTITION_BITS) & (place < 1 << ROW_BITS) & F.lit(batch_id < 1 << BATCH_BITS)
+        refusal = F.raise_error(f"batch {batch_id} has run out of row numbers; take fewer files per batch")
+        packed = F.shiftleft(partition + (batch_id << PARTITION_BITS), ROW_BITS) + place
+        number = F.when(fits, packed).otherwise(refusal)
+    numbered = rows.withColumn(name, F.coalesce(name, number) if name in rows.columns else number)
+    return numbered.select(name, *(other for other in rows.columns if other not in (name, "_number")))
+
+
+def _as_patterns(paths: Iterable[str]) -> list[str]:
+    return [re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path) for path in paths]
 
 
 def _file_stream(spark: SparkSession, max_files_per_batch: int | None) -> DataStreamReader:
@@ -84,7 +124,7 @@ def _file_stream(spark: SparkSession, max_files_per_batch: int | None) -> DataSt
     return spark.readStream.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
 
 
-def _read_csv(reader: DataFrameReader | DataStreamReader, path: str, schema: StructType) -> DataFrame:
+def _read_csv(reader: DataFrameReader | DataStreamReader, path: str | list[str], schema: StructType) -> DataFrame:
     """Logs that the jobs validate themselves stay lines. Other files are typed, and may or may not have a header."""
     if "line" in schema.names:
         return reader.text(path).selectExpr("xxhash64(_metadata.file_path) AS file_id", "value AS line")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Sequence
 
@@ -15,9 +16,10 @@ from frostline.sources.tables import Part, Table
 DEVICE_BUCKETS = 8
 _WRITERS_PER_BUCKET = 4
 
-# The size of the files that compaction aims at.
+# The size of the files that compaction aims at, and the mean size from which it leaves a part's files alone.
 _MEGABYTE = 2**20
 FILE_BYTES = 512 * _MEGABYTE
+LARGE_FILE_BYTES = 128 * _MEGABYTE
 
 _FOLDERS = ("buckets", "device_bucket")
 _FILE_ORDER = (*_FOLDERS, "device_id", "timestamp")
@@ -57,13 +59,24 @@ class Lake(Table):
         salted = self._with_bucket(rows).withColumn("_writer", F.pmod(F.xxhash64("reading_id"), _WRITERS_PER_BUCKET))
         return salted.hint("rebalance", "device_bucket", "_writer").drop("_writer").sortWithinPartitions(*_FILE_ORDER)
 
+    def _merge(self, parts: Sequence[Part]) -> None:
+        """Rewrite each run of parts that consist of small files, so that the cost doesn't grow with the lake."""
+
+        def is_small(part: Part) -> bool:
+            size, files = self.folder.usage(part.name)
+            return size <= files * LARGE_FILE_BYTES
+
+        for small, run in itertools.groupby(parts, is_small):
+            if small:
+                super()._merge(list(run))
+
     def _merged(self, parts: Sequence[Part]) -> DataFrame:
         """Cut the rows into ranges, so that a truck lies in few files and a busy one doesn't fill a whole task.
 
         A lake too small to fill a file per core is still rewritten by several tasks, as far as that leaves fewer files.
         """
-        size = sum(self.folder.size(part.name) for part in parts)
-        useful_tasks = min(self.spark.sparkContext.defaultParallelism, size // _MEGABYTE, self.file_count() // 3)
+        size, files = map(sum, zip(*(self.folder.usage(part.name) for part in parts)))
+        useful_tasks = min(self.spark.sparkContext.defaultParallelism, size // _MEGABYTE, files // 3)
         ranges = max(1, useful_tasks, math.ceil(size / FILE_BYTES))
         rows = self._with_bucket(self._rows(parts))
         return rows.repartitionByRange(ranges, *_FILE_ORDER, "reading_id").sortWithinPartitions(*_FILE_ORDER)

@@ -13,6 +13,7 @@ A table has one writer at a time, and needs a file system that renames atomicall
 
 from __future__ import annotations
 
+import itertools
 import re
 import threading
 import uuid
@@ -30,7 +31,11 @@ from frostline.sources.files import PARQUET, FileFormat, Folder
 # Every so many parts of one size are merged into one, so a row is rewritten once each time the table grows this much.
 MERGE_FACTOR = 16
 
+# A log groups its parts in subfolders of this many batches, so that no folder grows without bound.
+BATCHES_PER_GROUP = 1000
+
 ANY_PART = "part=*"
+ANY_LOG_PART = "batches=*/part=*"
 _PART_NAME = re.compile(r"part=(\d{12})-(\d{12})")
 
 # The rename is what marks a part as complete.
@@ -115,7 +120,7 @@ class Table:
     def read_matching(self, wanted: DataFrame, on: Sequence[str], before: int) -> DataFrame:
         """The rows before a batch that agree with some ``wanted`` row in the columns ``on``.
 
-        If the table is partitioned by one of these, which must be a date, only the wanted dates are opened.
+        If the table is partitioned by one of these, such as a date, only the wanted partitions are opened.
         """
         parts = self._parts_before(before)
         return self._matching(self._rows(parts), wanted, on) if parts else self._rows(parts)
@@ -160,18 +165,24 @@ class Table:
     def remove_own_superseded(self) -> None:
         """Remove the superseded parts that this object wrote. Those of other runs are only ever listed."""
         for part in self._written - set(self.parts()):
-            self.folder.remove(part.name)
+            self.folder.remove(self._place(part))
             self._written.remove(part)
 
+    def _place(self, part: Part) -> str:
+        return part.name
+
     def _all_parts(self) -> list[Part]:
-        matches = filter(None, map(_PART_NAME.fullmatch, self.folder.names()))
+        return self._parts_in("")
+
+    def _parts_in(self, subfolder: str) -> list[Part]:
+        matches = filter(None, map(_PART_NAME.fullmatch, self.folder.names(subfolder)))
         return [Part(int(match[1]), int(match[2])) for match in matches]
 
     def _parts_before(self, batch_id: int | None) -> list[Part]:
         return [part for part in self.parts() if batch_id is None or part.last < batch_id]
 
     def _paths(self, parts: Sequence[Part]) -> list[str]:
-        return [f"{self.folder.path}/{part.name}" for part in parts]
+        return [f"{self.folder.path}/{self._place(part)}" for part in parts]
 
     def _scan(self, parts: Sequence[Part], schema: StructType | None) -> DataFrame:
         if not parts:
@@ -182,11 +193,11 @@ class Table:
         return reader.load(self._paths(parts), schema=schema, basePath=self.folder.path)
 
     def _rows(self, parts: Sequence[Part]) -> DataFrame:
-        return self._scan(parts, self.schema).drop("part")
+        return self._scan(parts, self.schema).drop("batches", "part")
 
     def _matching(self, stored: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
         for name in set(self.partition_by) & set(on):
-            stored = stored.where(F.col(name).isin([date for (date,) in wanted.select(name).distinct().collect()]))
+            stored = stored.where(F.col(name).isin([value for (value,) in wanted.select(name).distinct().collect()]))
         return lookup(stored, wanted.select(*on).distinct(), on, "left_semi")
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
@@ -202,20 +213,52 @@ class Table:
             self._write(Part(parts[0].first, parts[-1].last), self._merged(parts))
 
     def _write(self, part: Part, rows: DataFrame) -> None:
-        pending = f"_pending-{uuid.uuid4().hex}"
+        place = self._place(part)
+        pending = place.replace(part.name, f"_pending-{uuid.uuid4().hex}")
         options = {**self.file_format.write_options, **_NO_SUCCESS_MARKER}
         writer = rows.write.format(self.file_format.name).options(**options)
         writer.save(f"{self.folder.path}/{pending}", partitionBy=list(self.partition_by) or None)
-        self.folder.rename(pending, part.name)
+        self.folder.rename(pending, place)
         self._written.add(part)
 
 
 class Log(Table):
-    """A table that keeps one part per batch, because other streams follow its files or copy its batches."""
+    """A table that keeps one part per batch, because other streams follow its files or copy its batches.
+
+    A batch is found by its path, so appending or copying one takes no listing, however long the log is.
+    """
+
+    _next: int | None = None
+
+    def groups(self) -> list[str]:
+        """The subfolders that hold the parts, oldest first."""
+        return sorted(name for name in self.folder.names() if name.startswith("batches="))
+
+    def holds(self, batch_id: int) -> bool:
+        """Whether a batch has been written."""
+        return self.folder.has(self._place(Part(batch_id, batch_id)))
+
+    def next_batch_id(self) -> int:
+        """The number after that of the latest batch. Only the first call lists anything, and only the last group."""
+        if self._next is None:
+            latest = next(filter(None, map(self._parts_in, reversed(self.groups()))), [])
+            self._next = max((part.last + 1 for part in latest), default=0)
+        self._next = next(itertools.filterfalse(self.holds, itertools.count(self._next)))
+        return self._next
 
     def tidy(self, batch_id: int) -> None:
         """Leave the parts as they are."""
 
+    def _place(self, part: Part) -> str:
+        return f"batches={part.first - part.first % BATCHES_PER_GROUP:012d}/{part.name}"
+
+    def _all_parts(self) -> list[Part]:
+        return [part for group in self.groups() for part in self._parts_in(group)]
+
+    def _write(self, part: Part, rows: DataFrame) -> None:
+        super()._write(part, rows)
+        self._next = max(self.next_batch_id(), part.last + 1)
+
 
 class UpsertTable(Table):
     """A table with one row per key. A batch stores only the rows it changes, and readers take each key's latest."""
@@ -304,17 +347,30 @@ class RollupTable(Table):
         return shares if len(parts) < 2 else self._combined(shares)
 
 
-def publish(rows: DataFrame, name: str, output_dir: str | None, file_format: FileFormat = PARQUET) -> DataFrame:
+def publish(rows: DataFrame, name: str, output_dir: str | None) -> DataFrame:
     """Replace one table of an output folder, and return it as stored."""
     spark = rows.sparkSession
-    return Table(spark, f"{output_folder(spark, output_dir)}/{name}", file_format=file_format).replace(rows)
+    return Table(spark, f"{output_folder(spark, output_dir)}/{name}").replace(rows)
 
 
-def publish_all(
-    tables: dict[str, DataFrame], output_dir: str | None, file_format: FileFormat = PARQUET
-) -> dict[str, DataFrame]:
+def publish_all(tables: dict[str, DataFrame], output_dir: str | None) -> dict[str, DataFrame]:
     """Replace several tables of one output folder side by side, and return them as stored."""
     spark = next(iter(tables.values())).sparkSession
     folder = output_folder(spark, output_dir)
-    writes = [lambda name=name: publish(tables[name], name, folder, file_format) for name in tables]
+    writes = [lambda name=name: publish(tables[name], name, folder) for name in tables]
     return dict(zip(tables, run_together(spark, *writes)))
+
+
+def export(rows: DataFrame, name: str, output_dir: str | None, file_format: FileFormat) -> DataFrame:
+    """Make ``rows`` the content of a plain folder, for tools that know nothing of parts, and return them as stored.
+
+    The export before stays until the new one is complete, and is then set aside as ``_replaced-NAME-...``.
+    """
+    spark = rows.sparkSession
+    folder, run = Folder(spark, output_folder(spark, output_dir)), uuid.uuid4().hex
+    rows.write.format(file_format.name).options(**file_format.write_options).save(f"{folder.path}/_pending-{run}")
+    if folder.has(name):
+        folder.rename(name, f"_replaced-{name}-{run}")
+    folder.rename(f"_pending-{run}", name)
+    reader = spark.read.format(file_format.name).options(**file_format.read_options)
+    return reader.load(f"{folder.path}/{name}", schema=rows.schema)

@@ -5,18 +5,20 @@ from __future__ import annotations
 import json
 import logging
 import math
+import os
 
 import pytest
 
 from frostline.catalog import all_jobs
 from frostline.plans import archive, dashboard, edge, forecasts, intake, loads, master_log, reports
+from frostline.sources import lake as lake_settings
 from frostline.sources import schemas
 from frostline.sources.files import CSV
 from frostline.sources.inputs import read_table
 from frostline.sources.lake import Lake
-from frostline.sources.tables import Table
 from tests import odd_tables
 from tests.support import (
+    NOON,
     assert_as_defined,
     assert_rows,
     input_rows,
@@ -44,6 +46,8 @@ def strict_json(text: str) -> dict:
         "legacy_label_backfill",
         "daily_summary_upsert",
         "lake_compaction",
+        "lake_drill_through",
+        "ticks_to_cargo_status",
     ],
 )
 def test_a_rerun_doubles_nothing(spark, odd_dir, tmp_path, name):
@@ -101,12 +105,13 @@ def test_a_csv_export_replaces_the_last_and_reads_back_whole(spark, odd_dir, sma
     reports.bi_csv_export(spark, small_fleet_dir, str(tmp_path))
     reports.bi_csv_export(spark, odd_dir, str(tmp_path))
     layouts = {"telemetry": schemas.TELEMETRY, **reports.REPORT_TABLES}
-    exports = {name: Table(spark, str(tmp_path / "csv_export" / name), layouts[name], CSV).read() for name in layouts}
+    reader = spark.read.options(**CSV.read_options)
+    exports = {name: reader.csv(str(tmp_path / "csv_export" / name), layouts[name]) for name in layouts}
     assert_rows(exports["telemetry"], as_tuples(input_rows(odd_dir, "telemetry")), tolerance=0)
     for table in reports.REPORT_TABLES:
         assert_as_defined(exports[table], f"{table}_rebuild", odd_dir)
     for name, layout in layouts.items():
-        headers = {file.read_text().partition("\n")[0] for file in tmp_path.glob(f"csv_export/{name}/*/*.csv")}
+        headers = {file.read_text().partition("\n")[0] for file in tmp_path.glob(f"csv_export/{name}/**/*.csv")}
         assert headers == {",".join(layout.names)}
 
 
@@ -124,10 +129,10 @@ def test_documents_give_back_their_rows(spark, data_dir, tmp_path, caplog):
     assert {reading_id: strict_json(text) for reading_id, text in documents} == expected
     assert caplog.messages == [f"wrote {len(expected)} documents"]
 
-    folders = Table(spark, str(tmp_path / "document_store")).live_paths()
-    assert bool(folders) == bool(expected)
-    if folders:
-        assert_rows(spark.read.text(folders), [(text,) for _, text in documents])
+    folder = tmp_path / "document_store"
+    assert folder.exists() == bool(expected)
+    if expected:
+        assert_rows(spark.read.text(str(folder)), [(text,) for _, text in documents])
 
 
 def test_published_messages_hold_the_values_of_their_ticks(spark, odd_dir, tmp_path):
@@ -180,6 +185,55 @@ def test_loads_go_on_after_a_stop_although_the_archive_has_grown(spark, odd_dir,
     assert_rows(summary.read(), before, tolerance=0)
 
 
+@pytest.mark.parametrize("name", ["daily_summary_upsert", "lake_compaction"])
+def test_later_rows_count_whatever_their_stamp_and_loaded_files_stay_closed(spark, tmp_path, name):
+    first = readings({"processed_at": "2025-05-12T12:00:10"}, {"processed_at": "2025-05-12T12:00:40"})
+    late = readings({"temp_c": 20.0, "processed_at": "2025-05-12T12:00:40"}, {"processed_at": "2025-05-11"}, first_id=3)
+    data_dir = write_tables(tmp_path / "in a folder", telemetry=first)
+    all_jobs()[name](spark, data_dir, str(tmp_path / "out"))
+
+    (loaded,) = tmp_path.glob("in a folder/*/*.parquet")
+    status = loaded.stat()
+    # The file is made unreadable for the test, without looking changed.
+    loaded.write_bytes(bytes(status.st_size))
+    os.utime(loaded, ns=(status.st_atime_ns, status.st_mtime_ns))
+    write_tables(tmp_path / "in a folder", telemetry=late)
+    result = all_jobs()[name](spark, data_dir, str(tmp_path / "out"))
+    assert_as_defined(result, name, write_tables(tmp_path / "all", telemetry=first + late))
+
+
+@pytest.mark.parametrize("name", ["daily_summary_upsert", "lake_compaction"])
+def test_a_rewritten_archive_is_loaded_anew(spark, tmp_path, name):
+    data_dir = write_tables(tmp_path / "in", telemetry=readings({}))
+    all_jobs()[name](spark, data_dir, str(tmp_path / "out"), loads=1)
+    write_tables(tmp_path / "longer", telemetry=readings({}, {"temp_c": 20.0}))
+    file = "telemetry.parquet/0000.parquet"
+    (tmp_path / "in" / file).write_bytes((tmp_path / "longer" / file).read_bytes())
+    assert_as_defined(all_jobs()[name](spark, data_dir, str(tmp_path / "out"), loads=1), name, data_dir)
+
+
+def test_a_merge_sees_what_the_archive_has_gained_since_the_last(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "in", telemetry=readings({}), master_log_lines=[])
+    master_log.master_log_backfill_merge(spark, data_dir, str(tmp_path / "out"))
+    line = {"line_id": 1, "file_id": 1, "line": f"a,99,50,false,Smooth,false,47,8,{NOON + 20},x,y"}
+    write_tables(tmp_path / "in", telemetry=readings({}, first_id=2), master_log_lines=[line])
+    assert_rows(
+        master_log.master_log_backfill_merge(spark, data_dir, str(tmp_path / "out")),
+        [("telemetry", 1, "a", NOON + 10, 4.0), ("telemetry", 2, "a", NOON + 20, 4.0)],
+    )
+
+
+def test_a_second_compaction_leaves_large_files_alone(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(lake_settings, "LARGE_FILE_BYTES", 15_000)
+    rows, lake = read_table(spark, odd_dir, "telemetry"), Lake(spark, str(tmp_path), buckets=1)
+    lake.append(0, rows.where("reading_id > 20"))
+    lake.append(1, rows.where("reading_id < 0"))
+    lake.append(2, rows.where("reading_id BETWEEN 0 AND 20"))
+    loads.compact_lake(lake)
+    assert lake.parts() == [(0, 0), (1, 2)]
+    assert lake.read().count() == rows.count()
+
+
 def test_compaction_keeps_the_rows_in_fewer_files_even_if_stopped(spark, odd_dir, tmp_path):
     rows, expected = read_table(spark, odd_dir, "telemetry"), as_tuples(input_rows(odd_dir, "telemetry"))
     lake = Lake(spark, str(tmp_path))

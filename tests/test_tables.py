@@ -11,8 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from frostline.sources import tables
-from frostline.sources.files import CSV, JSON_LINES, PARQUET
-from frostline.sources.tables import RollupTable, Table, UpsertTable
+from frostline.sources.files import CSV, JSON_LINES, PARQUET, Folder
+from frostline.sources.tables import Log, RollupTable, Table, UpsertTable
 from tests.support import assert_rows, stop_after_writes
 
 PAIRS = "key string, value bigint"
@@ -67,6 +67,19 @@ def test_only_parts_of_the_same_run_are_ever_removed(spark, pairs, tmp_path):
     assert_rows(table.read(), [("a", 1), ("b", 2)])
 
 
+def test_a_log_lists_nothing_per_batch_and_keeps_its_folders_small(spark, pairs, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "BATCHES_PER_GROUP", 2)
+    log = Log(spark, str(tmp_path), PAIRS)
+    log.add(pairs(a=0))
+    with monkeypatch.context() as patch:
+        patch.setattr(Folder, "names", lambda *_: pytest.fail("a folder was listed"))
+        for batch_id in range(1, 5):
+            assert log.append(log.next_batch_id(), pairs(a=batch_id)) and not log.append(batch_id, pairs(b=0))
+    assert len(log.groups()) == 3
+    assert Log(spark, str(tmp_path)).next_batch_id() == 5
+    assert_rows(Log(spark, str(tmp_path)).read(), [("a", number) for number in range(5)])
+
+
 def test_upserts_and_deletions_survive_tidying(spark, pairs, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "MERGE_FACTOR", 2)
     draw, expected = random.Random(4), {}
