@@ -57,6 +57,8 @@ class Stream:
     mode: str = "append"
     stateful: bool = False
     """Whether the rows come out of Spark's state store."""
+    first_batch: int = 0
+    """The number that the tables give the stream's first batch, if they hold earlier ones."""
 
     def start(self, pace: Pace) -> StreamingQuery:
         """Start from the saved progress, if there is any."""
@@ -69,7 +71,8 @@ class Stream:
         """Start, and wait until the stream ends."""
         wait_for(self.start(pace))
 
-    def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
+    def _on_batch(self, batch: DataFrame, number: int) -> None:
+        batch_id = self.first_batch + number
         for table in self.tables:
             table.tidy(batch_id)
         if self.stateful and self.tables[0].holds(batch_id):

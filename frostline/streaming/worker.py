@@ -7,6 +7,7 @@ the archive itself stops the worker, after the other outputs have had the batch;
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Mapping
 from functools import partial, reduce
@@ -19,11 +20,11 @@ from frostline.catalog import job
 from frostline.functions.times import iso_instant, iso_text
 from frostline.session import cached, output_folder, run_together
 from frostline.sources import lines, schemas
-from frostline.sources.connectors import Output
+from frostline.sources.connectors import Connector, Output
 from frostline.sources.files import CSV, JSON_LINES
-from frostline.sources.inputs import number_rows, stream_log, stream_table
-from frostline.sources.lake import Lake
-from frostline.sources.messages import TOPIC_FILTER, staged_as_readings
+from frostline.sources.inputs import number_rows, read_table, stream_log, stream_table
+from frostline.sources.lake import DEVICE_BUCKETS, Lake
+from frostline.sources.messages import TOPIC_FILTER, matches_topic, staged_as_readings
 from frostline.sources.tables import Log, Table, literal_rows
 from frostline.streaming.bridge import Bridge
 from frostline.streaming.reports import LiveReport
@@ -33,23 +34,31 @@ log = logging.getLogger(__name__)
 
 QUARANTINE = "line_id bigint, file_id bigint, reason string, field_count int, line string"
 FAILURES = "output string, batch_id bigint, error string, failed_at timestamp"
+RESTORES = "restored_rows bigint, unreadable_lines bigint"
 
 
 class ArchiveWorker:
     """The worker's tables in one output folder, and the steps that take a batch to them."""
 
-    def __init__(self, spark: SparkSession, output_dir: str, more_outputs: Mapping[str, Output] | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        output_dir: str,
+        more_outputs: Mapping[str, Output] | None = None,
+        buckets: int = DEVICE_BUCKETS,
+    ):
         """``more_outputs`` join the usual ones or, under their names, take their place. A new one gets all history."""
         self.spark = spark
         self.archive = Log(spark, f"{output_dir}/telemetry", schemas.TELEMETRY)
         self.copies: dict[str, Output] = {
             "master_csv": Log(spark, f"{output_dir}/master_csv", schemas.TELEMETRY, CSV),
             "documents": Log(spark, f"{output_dir}/documents", schemas.TELEMETRY, JSON_LINES),
-            "lake": Lake(spark, f"{output_dir}/lake"),
+            "lake": Lake(spark, f"{output_dir}/lake", buckets),
             **(more_outputs or {}),
         }
         self.quarantine = Table(spark, f"{output_dir}/staging_quarantine", QUARANTINE)
         self.failures = Table(spark, f"{output_dir}/output_failures", FAILURES)
+        self.restores = Table(spark, f"{output_dir}/restores", RESTORES)
         self.report = LiveReport(spark, f"{output_dir}/report")
 
     @property
@@ -65,6 +74,13 @@ class ArchiveWorker:
         """Start on a stream of the bridge's staging log, whose rows are typed already."""
         return self._start(staged_as_readings(staged), self.archive_batch, pace)
 
+    def start_on_folder(self, data_dir: str, pace: Pace) -> StreamingQuery:
+        """Start on all that is staged in a data folder, now or later: ``staging_lines`` and a bridge's staging log."""
+        parsed = lines.parse_staging(stream_table(self.spark, data_dir, "staging_lines", pace.max_files_per_batch))
+        staged = staged_as_readings(stream_log(Bridge(self.spark, data_dir).staging_log, pace.max_files_per_batch))
+        rows = parsed.unionByName(staged.withColumnRenamed("reading_id", "line_id"), allowMissingColumns=True)
+        return self._start(rows, self._archive_lines, pace)
+
     def archive_batch(self, batch_id: int, readings: DataFrame) -> None:
         """Take one batch of stamped readings to all outputs and into the report tables."""
         try:
@@ -98,7 +114,8 @@ class ArchiveWorker:
         self.catch_up()
         # A stream's current time is saved with its batch, so a replayed batch gets the same stamp in every output.
         stamped = rows.withColumn("processed_at", F.rtrim(iso_text(F.current_timestamp()), F.lit("Z")))
-        return Stream(stamped, handle, [self.archive, self.quarantine, *self.report.tables]).start(pace)
+        tables = [self.archive, self.quarantine, *self.report.tables]
+        return Stream(stamped, handle, tables, first_batch=self.restores.next_batch_id()).start(pace)
 
     def _archive_lines(self, batch_id: int, batch: DataFrame) -> None:
         with cached(number_rows(batch, schemas.INPUTS["staging_lines"], batch_id)) as parsed:
@@ -114,7 +131,9 @@ class ArchiveWorker:
         output, archived = self.copies[name], self.archive.next_batch_id()
         batch_id = max(unarchived, default=archived - 1)
         try:
-            for batch_id in range(output.next_batch_id(), archived):
+            for batch_id in filter(self.archive.holds, range(output.next_batch_id(), archived)):
+                if isinstance(output, Table):
+                    output.tidy(batch_id)
                 output.append(batch_id, self.archive.read_batch(batch_id))
             for batch_id, readings in unarchived.items():
                 output.append(batch_id, readings)
@@ -129,18 +148,64 @@ class ArchiveWorker:
 
 @job
 def archive_worker_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    buckets: int = DEVICE_BUCKETS,
+    document_source: str | None = None,
+    document_options: str = "{}",
+    pace: Pace = Pace(),
 ) -> DataFrame:
-    """Run the archive worker: validate and stamp staging lines, append them to four outputs and refresh the report.
+    """Run the archive worker: validate and stamp staged readings, append them to four outputs and refresh the report.
 
-    The outputs are the archive ``telemetry``, the CSV log ``master_csv``, the JSON ``documents`` and the ``lake``.
-    Returns the archived lines, each under its ``line_id``.
+    It reads staging lines, and the staging log if the data folder is a bridge's output folder. The outputs are the
+    archive ``telemetry``, the CSV log ``master_csv``, the JSON ``documents`` and the ``lake``, which is compacted as it
+    grows. With ``document_source``, the documents go to that Spark data source instead. Returns the archived rows, each
+    under its ``line_id``.
     """
-    worker = ArchiveWorker(spark, output_folder(spark, output_dir))
-    wait_for(worker.start_on_lines(stream_table(spark, data_dir, "staging_lines", pace.max_files_per_batch), pace))
+    folder, outside = output_folder(spark, output_dir), {}
+    if document_source:
+        options = json.loads(document_options)
+        outside["documents"] = Connector(spark, f"{folder}/documents_delivered", document_source, options)
+    worker = ArchiveWorker(spark, folder, outside, buckets)
+    wait_for(worker.start_on_folder(data_dir, pace))
     return worker.archive.read().withColumnRenamed("reading_id", "line_id").drop("processed_at")
 
 
+def message_outcomes(messages: DataFrame, quarantine: DataFrame, archive: DataFrame, topic_filter: str) -> DataFrame:
+    """Where each message ended up, with its archived values. One that is still on its way is ``pending``."""
+    values = ("device_id", "temp_c", "timestamp", "ml_shock_prediction", "ml_road_surface", "ml_spoilage_risk")
+    archived = archive.select(F.col("reading_id").alias("message_id"), F.lit("archived").alias("outcome"), *values)
+    rejected = quarantine.select("message_id", F.lit("quarantined").alias("outcome"))
+    found = messages.join(archived.unionByName(rejected, allowMissingColumns=True), "message_id", "left")
+    unfound = F.when(matches_topic(topic_filter), "pending").otherwise("off_topic")
+    return found.select("message_id", F.coalesce("outcome", unfound).alias("outcome"), *values)
+
+
+@job
+def bridge_worker_handover(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    topic_filter: str = TOPIC_FILTER,
+    pace: Pace = Pace(),
+) -> DataFrame:
+    """Run bridge and worker, linked only by the staging log, and account for where every broker message ended up.
+
+    They work in the subfolders ``bridge`` and ``worker``, on which their own two commands can take over at any time.
+    """
+    folder = output_folder(spark, output_dir)
+    bridge, worker = Bridge(spark, f"{folder}/bridge"), ArchiveWorker(spark, f"{folder}/worker")
+    messages = stream_table(spark, data_dir, "broker_messages", pace.max_files_per_batch)
+    run_chain(
+        pace,
+        lambda: bridge.start(messages, pace, topic_filter),
+        lambda: worker.start_on_folder(f"{folder}/bridge", pace),
+    )
+    captured = read_table(spark, data_dir, "broker_messages", missing_ok=True)
+    return message_outcomes(captured, bridge.quarantine.read(), worker.archive.read(), topic_filter)
+
+
 @job
 def messages_to_status_stream(
     spark: SparkSession,

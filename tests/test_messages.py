@@ -12,6 +12,7 @@ from statistics import fmean
 
 import pytest
 
+from frostline.functions.strict_json import REPEATED_KEYS_SETTING
 from frostline.plans import intake
 from frostline.sources.messages import matches_topic
 from frostline.streaming.alerts import stream_first_breach
@@ -19,7 +20,7 @@ from frostline.streaming.bridge import Bridge, bridge_ingest_stream
 from frostline.streaming.deduplication import stream_message_deduplication
 from frostline.streaming.positions import stream_latest_position
 from frostline.streaming.runner import Pace
-from frostline.streaming.worker import ArchiveWorker, messages_to_status_stream
+from frostline.streaming.worker import ArchiveWorker, bridge_worker_handover, messages_to_status_stream
 from tests import odd_tables
 from tests.support import assert_rows, frame, input_rows, rows_of, stop_after_writes, stored, wait_until, write_tables
 
@@ -185,6 +186,41 @@ def test_randomly_damaged_payloads_are_judged_as_python_does(spark, tmp_path):
     assert_rows(bridge_ingest_stream(spark, data_dir), expected_staging_log(messages), tolerance=0)
 
 
+def test_json_of_any_depth_and_length_is_read_in_any_session(spark, tmp_path):
+    # The payloads are made up for the test, to exceed the limits that JSON parsers usually have.
+    deep, long_key = "[" * 20_000 + '"]"' + "]" * 20_000, "k" * 60_000
+    members = [f'"x": {deep}', f'"road_surface": {deep}', f'"x": 1{"0" * 1200}', f'"{long_key}" : {{"{long_key}": 1}}']
+    members += [f'"temp_c": 4.5{"0" * 1200}', '"road_surface": "Severe", "road_surface": {"x": 1, "x": 2}']
+    broken = [f'"x": {deep[:-1]}', f'"x": {deep[:20_000]}1 2{deep[-20_000:]}', f'"{long_key}\\x": 1']
+    payloads = [*(f'{{{member}, "device_id": "a"}}' for member in members + broken), deep]
+    template = {**odd_tables.build()["broker_messages"][0], "topic": "fleet/telemetry"}
+    messages = [{**template, "message_id": n, "payload": payload.encode()} for n, payload in enumerate(payloads)]
+
+    plain = spark.newSession()
+    plain.conf.set(REPEATED_KEYS_SETTING, "false")
+    staged = bridge_ingest_stream(plain, write_tables(tmp_path, broker_messages=messages), str(tmp_path / "out"))
+    assert_rows(
+        staged.select("message_id", "device_id", "temp_c", "road_surface"),
+        [(number, "a", 4.5 if number == 4 else 0.0, "Smooth") for number in range(6)],
+    )
+    reasons = Bridge(spark, str(tmp_path / "out")).quarantine.read().select("message_id", "reason")
+    assert_rows(reasons, [(6, "invalid_json"), (7, "invalid_json"), (8, "invalid_json"), (9, "not_object")])
+
+
+def test_the_handover_accounts_for_every_message(spark, data_dir):
+    messages = input_rows(data_dir, "broker_messages")
+    staged = expected_staging_log(messages)
+    archived = [
+        (message_id, "archived", device_id, temp_c, timestamp, str(shock).lower(), surface, str(spoil).lower())
+        for message_id, device_id, temp_c, _, shock, surface, spoil, _, _, timestamp, _ in staged
+    ]
+    others = [
+        (message["message_id"], "quarantined" if is_subscribed(message) else "off_topic", *[None] * 6)
+        for message in filter(fault, messages)
+    ]
+    assert_rows(bridge_worker_handover(spark, data_dir), archived + others, tolerance=0)
+
+
 @pytest.mark.parametrize(
     ("topic_filter", "matched"),
     [

@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import datetime
+import json
 import logging
 import time
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from frostline.plans import dashboard, reports
+from frostline.plans import dashboard, master_log, recovery, reports
+from frostline.sources import tables
 from frostline.sources.connectors import Connector
 from frostline.sources.inputs import stream_table
+from frostline.streaming.bridge import bridge_ingest_stream
 from frostline.streaming.runner import Pace, wait_for
 from frostline.streaming.worker import ArchiveWorker, archive_worker_stream
 from tests import odd_tables
@@ -72,7 +75,7 @@ def test_each_batch_is_stamped_counted_and_written_everywhere(
     assert caplog.messages == [f"batch {number}: archived {count} rows" for number, (_, count) in enumerate(stamps)]
     assert len(stamps) == 3
     assert 0 <= (datetime.datetime.fromisoformat(stamps[0][0]) - started).total_seconds() < 600
-    assert all(file.read_text().startswith("reading_id,device_id,") for file in tmp_path.glob("out/master_csv/*/*.csv"))
+    assert {file.read_text()[:21] for file in tmp_path.glob("out/master_csv/**/*.csv")} == {"reading_id,device_id,"}
 
 
 def test_an_output_that_is_down_holds_nothing_up_and_catches_up(spark, three_files, output_dir, odd_dir):
@@ -116,15 +119,15 @@ def test_the_worker_can_be_stopped_again_and_again(spark, three_files, output_di
 
 def test_a_following_worker_takes_plain_staging_files_to_the_dashboard(spark, tmp_path, output_dir):
     staging = tmp_path / "in" / "staging_lines.csv"
-    staging.mkdir(parents=True)
     line = "a,9.5,50,true,Smooth,false,47.1,8.2,1747051200,2025-05-12T12:00:00Z\n"
     worker = ArchiveWorker(spark, output_dir)
     pace = Pace(follow=True, interval_seconds=0.2)
-    query = worker.start_on_lines(stream_table(spark, str(tmp_path / "in"), "staging_lines"), pace)
+    query = worker.start_on_folder(str(tmp_path / "in"), pace)
     try:
         time.sleep(0.5)
         assert query.isActive
         assert worker.archive.parts() == []
+        staging.mkdir(parents=True)
         for name in ("first.csv", "second.csv"):
             (staging / f"_{name}").write_text(line + line + "cut,4\n")
             (staging / f"_{name}").rename(staging / name)
@@ -137,3 +140,46 @@ def test_a_following_worker_takes_plain_staging_files_to_the_dashboard(spark, tm
     assert worker.quarantine.read().select("file_id").distinct().count() == 2
     overview = dashboard.dashboard_refresh(spark, output_dir).first()
     assert (overview.active_trucks, overview.located_trucks, overview.total_shocks) == (1, 0, 4)
+
+
+def test_the_worker_takes_over_what_a_separate_bridge_stages(spark, tmp_path, output_dir):
+    messages, bridge_dir, store = odd_tables.build()["broker_messages"], str(tmp_path / "bridge"), tmp_path / "store"
+    outside = {"document_source": "json", "document_options": json.dumps({"path": str(store)})}
+    assert archive_worker_stream(spark, bridge_dir, output_dir, **outside).count() == 0
+    for half in (messages[:200], messages[200:]):
+        staged = bridge_ingest_stream(spark, write_tables(tmp_path / "in", broker_messages=half), bridge_dir)
+        archived = archive_worker_stream(spark, bridge_dir, output_dir, **outside)
+    assert_rows(archived.select("line_id", "device_id"), rows_of(staged.select("message_id", "device_id")))
+    assert spark.read.json(str(store)).count() == staged.count() > len(messages) / 2
+
+
+def test_the_lake_is_compacted_as_the_worker_goes(spark, three_files, output_dir, monkeypatch):
+    monkeypatch.setattr(tables, "MERGE_FACTOR", 2)
+    archived = archive_worker_stream(spark, three_files, output_dir, buckets=2, pace=Pace(max_files_per_batch=1))
+    lake = ArchiveWorker(spark, output_dir).copies["lake"]
+    assert lake.parts() == [(0, 1), (2, 2)]
+    assert lake.read().count() == archived.count()
+    assert all("buckets=2" in file for file in lake.read().inputFiles())
+
+
+def test_everything_is_restored_from_the_log_and_the_worker_carries_on(spark, output_dir, odd_dir, tmp_path):
+    lines, restored_dir = odd_tables.build()["staging_lines"], str(tmp_path / "restored")
+    for some in (lines[:200], lines[200:400]):
+        write_tables(tmp_path / "in", staging_lines=some)
+    archived = rows_of(run(ArchiveWorker(spark, output_dir), str(tmp_path / "in")).archive.read())
+    # A log file that is cut off in mid-record, made up for the test.
+    (tmp_path / "out" / "master_csv" / "cut.csv").write_text("reading_id,device_id\n77,a,4.5\n")
+    assert_rows(master_log.master_log_replay(spark, output_dir), archived, tolerance=0)
+
+    with stop_after_writes(3):
+        recovery.archive_restore(spark, output_dir, restored_dir)
+    for _ in range(2):
+        recovery.archive_restore(spark, output_dir, restored_dir)
+    restored = ArchiveWorker(spark, restored_dir)
+    assert_rows(restored.archive.read(), archived, tolerance=0)
+    assert_rows(restored.restores.read(), [(len(archived), 1)])
+
+    carried_on = archive_worker_stream(spark, write_tables(tmp_path / "more", staging_lines=lines[400:]), restored_dir)
+    assert_as_defined(carried_on, "archive_worker_stream", odd_dir)
+    assert {output.read().count() for output in restored.outputs.values()} == {carried_on.count()}
+    assert_rows(restored.report.results.read(), rows_of(reports.spoilage_results_rebuild(spark, restored_dir)))
