@@ -10,16 +10,20 @@ from frostline.functions import cargo
 from frostline.functions.flags import SHOCK, SPOILAGE, dashboard_flag, is_alert, marker_color
 from frostline.functions.numbers import count_where, finite_columns, total
 from frostline.functions.times import lag_band, sync_lag
+from frostline.models.deployed import ROAD_LABELS
 from frostline.operators.joins import latest_rows, lookup, share_of_total
 from frostline.operators.sequences import row_number
 from frostline.plans.forecasts import fleet_forecast
-from frostline.session import output_folder, run_together
+from frostline.session import materialize, output_folder, run_together
 from frostline.sources.inputs import read_table
 from frostline.sources.readings import temperature_lines, typed_positions, with_sync_lag
-from frostline.sources.tables import publish
+from frostline.sources.tables import publish, publish_all
 
 ALERT_LOG_LENGTH = 10
 
+_SUMMARY_KEY = ("device_id", "ml_road_surface")
+_SUMMARY_SUMS = ("reading_count", "total_shocks", "total_spoilage", "lag_sum", "lag_count")
+
 
 def _alert_totals() -> list[Column]:
     return [
@@ -28,28 +32,59 @@ def _alert_totals() -> list[Column]:
     ]
 
 
-def fleet_overview(archive: DataFrame, location_log: DataFrame) -> DataFrame:
-    """The one row of stat boxes and lag gauge. Rows without a device count as one truck."""
-    per_truck = (
+def _newest_alerts(archive: DataFrame, length: int = ALERT_LOG_LENGTH) -> DataFrame:
+    return archive.where(is_alert()).orderBy(F.desc_nulls_last("timestamp"), "reading_id").limit(length)
+
+
+def summarize(archive: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """All that stat boxes, lag gauge, road mix, alert log and actions need of some readings and an ``earlier`` summary.
+
+    That is sums per truck and road label, and in further rows the newest alerts as ``alert``.
+    """
+    sums = (
         with_sync_lag(archive)
-        .groupBy("device_id")
-        .agg(*_alert_totals(), F.sum("sync_lag").alias("lag_sum"), F.count("sync_lag").alias("lag_count"))
+        .groupBy(*_SUMMARY_KEY)
+        .agg(F.count("*"), *_alert_totals(), F.sum("sync_lag"), F.count("sync_lag"))
+        .toDF(*_SUMMARY_KEY, *_SUMMARY_SUMS)
     )
-    fleet = per_truck.agg(
-        F.count("*").alias("active_trucks"),
+    if earlier is not None:
+        earlier_sums, earlier_alerts = _halves(earlier)
+        sums = sums.union(earlier_sums).groupBy(*_SUMMARY_KEY).sum(*_SUMMARY_SUMS).toDF(*sums.columns)
+        archive = archive.unionByName(earlier_alerts)
+    return sums.unionByName(_newest_alerts(archive).select(F.struct("*").alias("alert")), allowMissingColumns=True)
+
+
+def _halves(summary: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return summary.where(F.isnull("alert")).drop("alert"), summary.where(F.isnotnull("alert")).select("alert.*")
+
+
+def fleet_overview(summary: DataFrame) -> DataFrame:
+    """The one row of stat boxes, lag gauge, road counts and actions. Rows without a device count as one truck."""
+    sums, alerts = _halves(summary)
+    surface, readings = F.col("ml_road_surface"), F.col("reading_count")
+    fleet = sums.agg(
+        total(readings).alias("reading_count"),
+        F.count_distinct(F.struct("device_id")).alias("active_trucks"),
         total("total_shocks").alias("total_shocks"),
         total("total_spoilage").alias("total_spoilage"),
+        *(total(F.when(surface == label, readings)).alias(f"{label.lower()}_count") for label in ROAD_LABELS),
         F.try_divide(F.sum("lag_sum"), F.sum("lag_count")).alias("avg_sync_lag"),
     )
-    located = location_log.select("device_id").distinct().select(F.count("*")).scalar()
-    return fleet.select(
-        "active_trucks",
-        located.alias("located_trucks"),
-        "total_shocks",
-        "total_spoilage",
-        "avg_sync_lag",
-        lag_band("avg_sync_lag").alias("lag_band"),
-    )
+    listed = F.sort_array(F.collect_list(F.struct("alert_no", "reading_id")))["reading_id"]
+    latest_alerts = alert_log(alerts).select(listed).scalar()
+    return _with_actions(fleet).withColumns({"latest_alerts": latest_alerts, "lag_band": lag_band("avg_sync_lag")})
+
+
+def summary_widgets(summary: DataFrame) -> dict[str, DataFrame]:
+    """Road mix, alert log and actions by the names of their tables."""
+    sums, alerts = _halves(summary)
+    counts = sums.groupBy("ml_road_surface").agg(F.sum("reading_count").alias("reading_count"))
+    alert_totals = sums.agg(*(total(name).alias(name) for name in ("total_shocks", "total_spoilage")))
+    return {
+        "road_surface_mix": _with_shares(counts),
+        "critical_alert_log": alert_log(alerts),
+        "prescriptive_actions": _with_actions(alert_totals),
+    }
 
 
 def gps_ticker(location_log: DataFrame) -> DataFrame:
@@ -117,7 +152,10 @@ def temperature_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def surface_mix(archive: DataFrame) -> DataFrame:
     """Readings per road label as reported, with their share of all readings."""
-    counts = archive.groupBy("ml_road_surface").agg(F.count("*").alias("reading_count"))
+    return _with_shares(archive.groupBy("ml_road_surface").agg(F.count("*").alias("reading_count")))
+
+
+def _with_shares(counts: DataFrame) -> DataFrame:
     return counts.withColumn("share", share_of_total(counts, "reading_count"))
 
 
@@ -129,7 +167,7 @@ def road_surface_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_log(archive: DataFrame, length: int = ALERT_LOG_LENGTH) -> DataFrame:
     """The most recent alerts, numbered. Each partition keeps its own top rows, and only those get their lag parsed."""
-    newest = archive.where(is_alert()).orderBy(F.desc_nulls_last("timestamp"), "reading_id").limit(length)
+    newest = _newest_alerts(archive, length)
     entry = F.struct(
         F.isnull("timestamp").alias("untimed"),
         F.bitwise_not("timestamp").alias("age"),
@@ -152,9 +190,13 @@ def critical_alert_log(spark: SparkSession, data_dir: str, length: int = ALERT_L
 
 def actions(archive: DataFrame) -> DataFrame:
     """The one row of recommended actions. Unlike the report, the dashboard counts a loss per spoiled reading."""
+    return _with_actions(archive.agg(*_alert_totals()))
+
+
+def _with_actions(totals: DataFrame) -> DataFrame:
     loss = F.col("total_spoilage") * cargo.CARGO_VALUE
     loss_text = F.format_string("ASSET SPOILAGE: -$%s USD Revenue Loss.", F.format_number(loss, 0))
-    return archive.agg(*_alert_totals()).withColumns(
+    return totals.withColumns(
         {
             "financial_loss": loss,
             "route_action": F.when(cargo.needs_reroute("total_shocks"), "REROUTE").otherwise("NOMINAL"),
@@ -179,14 +221,19 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, output_dir: str | None
     archive = read_table(spark, data_dir, "telemetry", missing_ok=True)
     location_log = read_table(spark, data_dir, "location_log", missing_ok=True)
     folder = output_folder(spark, output_dir)
+
+    def publish_summarized() -> DataFrame:
+        summary = materialize(summarize(archive))
+        located = location_log.select("device_id").distinct().select(F.count("*")).scalar().alias("located_trucks")
+        boxes = ("active_trucks", located, "total_shocks", "total_spoilage", "avg_sync_lag", "lag_band")
+        tables = {"fleet_overview": fleet_overview(summary).select(*boxes), **summary_widgets(summary)}
+        return publish_all(tables, folder)["fleet_overview"]
+
     overview, *_ = run_together(
         spark,
-        lambda: publish(fleet_overview(archive, location_log), "fleet_overview", folder),
+        publish_summarized,
         lambda: publish(gps_ticker(location_log), "live_gps_ticker", folder),
         lambda: publish(timeline(archive), "temperature_timeline", folder),
-        lambda: publish(surface_mix(archive), "road_surface_mix", folder),
-        lambda: publish(alert_log(archive), "critical_alert_log", folder),
         lambda: publish(fleet_forecast(archive), "fleet_thermal_forecast", folder),
-        lambda: publish(actions(archive), "prescriptive_actions", folder),
     )
     return overview

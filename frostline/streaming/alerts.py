@@ -12,9 +12,9 @@ from frostline.functions.numbers import finite, finite_columns
 from frostline.operators.sequences import running_sum
 from frostline.plans.dashboard import ALERT_LOG_LENGTH
 from frostline.plans.lag import in_batch_order
-from frostline.session import output_folder
+from frostline.session import output_folder, run_together
 from frostline.sources.inputs import stream_table
-from frostline.sources.tables import Table, UpsertTable
+from frostline.sources.tables import RollupTable, Table, UpsertTable
 from frostline.streaming.runner import Pace, Stream
 
 # The percentage of spoiled trucks above which the fleet is in trouble.
@@ -29,6 +29,7 @@ RATES = (
     "alert boolean, newly_seen bigint, newly_spoiled bigint"
 )
 FIRST_TIMES = "device_id string, seen_at string, spoiled_at string"
+SPAN = "low string, high string"
 
 
 def newest_alerts(alerts: DataFrame, listed: DataFrame, length: int) -> DataFrame:
@@ -121,42 +122,65 @@ class SpoilageRate:
     """The share of spoiled trucks after each archive batch, and the moments at which it rose above a threshold.
 
     A truck changes the counts at two times only: when it is first seen and when it first spoils. So those two times
-    are all that is kept per truck, and the history is a running sum of the changes. If a micro-batch ends inside an
-    archive batch, the rest restates that row, and withdraws its alert if the whole batch doesn't bear it out.
+    are all that is kept per truck, and the history is a running sum of the changes. A micro-batch restates it only from
+    its own least stamp on.
+
+    A micro-batch may end inside an archive batch, whose rest can still overturn an alert. So an alert is raised once a
+    later stamp has arrived, or the run ends. The alert table only ever grows.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str, threshold: float):
-        self.threshold = threshold
+        self.spark, self.threshold = spark, threshold
         self.devices = UpsertTable(spark, f"{output_dir}/spoilage_rate_devices", FIRST_TIMES, keys=["device_id"])
         self.history = UpsertTable(spark, f"{output_dir}/spoilage_rates", RATES, keys=["processed_at"])
-        self.alerts = UpsertTable(
-            spark, f"{output_dir}/spoilage_rate_alerts", "processed_at string, threshold double", keys=["processed_at"]
-        )
+        self.stamps = RollupTable(spark, f"{output_dir}/spoilage_rate_stamps", SPAN, [], {"low": F.min, "high": F.max})
+        self.alerts = Table(spark, f"{output_dir}/spoilage_rate_alerts", "processed_at string, threshold double")
 
     def update(self, batch_id: int, readings: DataFrame) -> None:
         """Take in readings with ``device_id``, ``seen_at`` and, if they spoil the cargo, ``spoiled_at``."""
         known = self.devices.read_matching(readings, ["device_id"], before=batch_id)
-        firsts = (F.min(name).alias(name) for name in ("seen_at", "spoiled_at"))
+        firsts = [F.min(name).alias(name) for name in ("seen_at", "spoiled_at")]
         sightings = readings.dropna(subset="device_id").union(known)
-        self.devices.upsert(batch_id, sightings.groupBy("device_id").agg(*firsts))
+        run_together(
+            self.spark,
+            lambda: self.devices.upsert(batch_id, sightings.groupBy("device_id").agg(*firsts)),
+            lambda: self.stamps.roll_in(batch_id, readings.selectExpr("seen_at AS low", "seen_at AS high")),
+        )
+        # The latest row so far is always restated too, as the counts go on from it.
+        bounds = self.stamps.read_batch(batch_id).select("low").union(self.stamps.read(before=batch_id).select("high"))
+        is_recent = F.col("processed_at") >= bounds.select(F.min("low")).first()[0]
 
-        earlier = self.history.read(before=batch_id)
+        earlier = self.history.read(before=batch_id).where(is_recent)
         changes = (
             earlier.select("processed_at", "newly_seen", "newly_spoiled")
             .union(readings.selectExpr("seen_at", "0", "0"))
             .union(_count_changes(self.devices.read_batch(batch_id), 1))
             .union(_count_changes(known, -1))
+            .where(is_recent)
             .groupBy("processed_at")
             .agg(F.sum("newly_seen").alias("newly_seen"), F.sum("newly_spoiled").alias("newly_spoiled"))
         )
-        self.history.revise(batch_id, earlier, self._rates(changes))
-
-        alerts = self.history.read().where("alert").withColumn("threshold", F.lit(float(self.threshold)))
-        self.alerts.revise(batch_id, self.alerts.read(before=batch_id), alerts)
-
-    def _rates(self, changes: DataFrame) -> DataFrame:
-        counts = in_batch_order(changes).scan(
-            device_count=running_sum("newly_seen"), spoiled_count=running_sum("newly_spoiled")
+        before = earlier.selectExpr("min(device_count - newly_seen)", "min(spoiled_count - newly_spoiled)").first()
+        self.history.revise(batch_id, earlier, self._rates(changes, *(count or 0 for count in before)))
+        self._raise(is_recent & (F.col("processed_at") < self._latest_stamp()))
+
+    def finish(self) -> None:
+        """Raise the alert of the latest archive batch, if it has one, since no more of that batch is coming."""
+        self._raise(F.col("processed_at") == self._latest_stamp())
+
+    def _latest_stamp(self) -> Column:
+        return self.stamps.read().select(F.max("high")).scalar()
+
+    def _raise(self, is_closed: Column) -> None:
+        rises = self.history.read().where(is_closed & F.col("alert"))
+        new = rises.join(self.alerts.read(), "processed_at", "left_anti")
+        if not new.isEmpty():
+            self.alerts.add(new.select("processed_at", F.lit(float(self.threshold)).alias("threshold")))
+
+    def _rates(self, changes: DataFrame, seen_before: int, spoiled_before: int) -> DataFrame:
+        counts = in_batch_order(changes).scan(seen=running_sum("newly_seen"), spoiled=running_sum("newly_spoiled"))
+        counts = counts.withColumns(
+            {"device_count": F.col("seen") + seen_before, "spoiled_count": F.col("spoiled") + spoiled_before}
         )
         devices, spoiled = F.col("device_count"), F.col("spoiled_count")
         above = 100 * spoiled > self.threshold * devices
@@ -187,6 +211,7 @@ def stream_spoilage_rate_alert(
         F.col("processed_at").alias("seen_at"),
         F.when(_spoils(), F.col("processed_at")).alias("spoiled_at"),
     )
-    tables = [rate.devices, rate.history, rate.alerts]
-    Stream(readings, rate.update, tables).run(pace)
+    Stream(readings, rate.update, [rate.devices, rate.history, rate.stamps]).run(pace)
+    if not pace.follow:
+        rate.finish()
     return rate.history.read().drop("newly_seen", "newly_spoiled")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from frostline.catalog import job
 from frostline.functions import cargo
 from frostline.functions.flags import SHOCK, worker_flag
 from frostline.functions.numbers import floor_to
+from frostline.functions.times import DAY, utc_date
 from frostline.models import deployed
 from frostline.operators.joins import lookup
 from frostline.operators.runs import chain_intervals, spells
@@ -22,12 +25,20 @@ from frostline.streaming.runner import Pace, Stream
 # A silence of more than this many seconds ends a trip.
 TRIP_GAP = 600
 
+# A trip is filed under the day of its start, or under this one if it lasts longer than a day.
+LONG_TRIPS = datetime.date(1969, 12, 31)
+
+# Latch events and episodes are filed by ranges of run ids. The ranges take turns in a fixed number of folders.
+RUNS_PER_RANGE = 4096
+RUN_FOLDERS = 1024
+
 TRIPS = (
     "device_id string, start_ts bigint, end_ts bigint, reading_count bigint, max_temp double, total_shocks bigint, "
-    "status string, financial_loss double"
+    "status string, financial_loss double, day date"
 )
 EPISODES = (
-    "run_id bigint, start_ms bigint, device_id string, last_shock_ms bigint, cleared_ms bigint, shock_ticks bigint"
+    "run_id bigint, start_ms bigint, device_id string, last_shock_ms bigint, cleared_ms bigint, shock_ticks bigint, "
+    "run_range int"
 )
 
 
@@ -57,7 +68,7 @@ def stream_trip_status(
 ) -> DataFrame:
     """Cut each truck's stream into ``trips`` and judge the cargo per trip, so one breach doesn't count for ever."""
     folder = output_folder(spark, output_dir)
-    trips = UpsertTable(spark, f"{folder}/trips", TRIPS, keys=["device_id", "start_ts"])
+    trips = UpsertTable(spark, f"{folder}/trips", TRIPS, keys=["device_id", "start_ts", "day"], partition_by=["day"])
     readings = timed_readings(stream_table(spark, data_dir, "telemetry", pace.max_files_per_batch)).select(
         "device_id",
         F.col("timestamp").alias("start_ts"),
@@ -69,12 +80,25 @@ def stream_trip_status(
 
     def update(batch_id: int, batch: DataFrame) -> None:
         trucks = batch.groupBy("device_id").agg(F.min("start_ts").alias("earliest"))
-        stored = lookup(trips.read_matching(trucks, ["device_id"], before=batch_id), trucks, ["device_id"])
-        within_reach = stored.where(F.col("earliest") - F.col("end_ts") <= TRIP_GAP)
-        trips.revise(batch_id, within_reach, join_trips(batch, within_reach))
+        nearby = trips.read_matching(_days_in_reach(batch), ["day", "device_id"], before=batch_id)
+        within_reach = lookup(nearby, trucks, ["device_id"]).where(F.col("earliest") - F.col("end_ts") <= TRIP_GAP)
+        day = F.when(F.col("end_ts") - F.col("start_ts") <= DAY, utc_date("start_ts")).otherwise(F.lit(LONG_TRIPS))
+        trips.revise(batch_id, within_reach, join_trips(batch, within_reach).withColumn("day", day))
 
     Stream(readings, update, [trips]).run(pace)
-    return trips.read()
+    return trips.read().drop("day")
+
+
+def _days_in_reach(readings: DataFrame) -> DataFrame:
+    """For each truck, the days under which a trip can be filed that one of its readings would join."""
+    time = F.col("start_ts")
+    first, last = utc_date(time - TRIP_GAP - DAY).alias("first"), utc_date(time + TRIP_GAP).alias("last")
+    days = F.array("first", F.date_add("first", 1), "last", F.lit(LONG_TRIPS))
+    return readings.select("device_id", first, last).distinct().select("device_id", F.explode(days).alias("day"))
+
+
+def _in_run_range(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("run_range", F.pmod(F.floor(F.col("run_id") / RUNS_PER_RANGE), RUN_FOLDERS).cast("int"))
 
 
 def latch_events(ticks: DataFrame) -> DataFrame:
@@ -108,24 +132,24 @@ class ShockLatch:
     """
 
     def __init__(self, spark: SparkSession, output_dir: str):
-        events = "run_id bigint, uptime_ms bigint, device_id string, is_shock boolean"
-        self.events = Table(spark, f"{output_dir}/latch_events", events)
-        self.episodes = UpsertTable(spark, f"{output_dir}/latch_episodes", EPISODES, keys=["run_id", "start_ms"])
+        events = "run_id bigint, uptime_ms bigint, device_id string, is_shock boolean, run_range int"
+        self.events = Table(spark, f"{output_dir}/latch_events", events, partition_by=["run_range"])
+        keys = ["run_id", "start_ms", "run_range"]
+        self.episodes = UpsertTable(spark, f"{output_dir}/latch_episodes", EPISODES, keys=keys, partition_by=keys[2:])
 
     def update(self, batch_id: int, batch: DataFrame) -> None:
-        """Take in a batch of latch events."""
-        self.events.append(batch_id, batch.distinct())
-        new = self.events.read_batch(batch_id)
-        runs = new.groupBy("run_id").agg(F.min("uptime_ms").alias("from_ms"))
+        """Take in a batch of latch events. Only the folders of its own runs are opened."""
+        self.events.append(batch_id, _in_run_range(batch.distinct()))
+        new, run = self.events.read_batch(batch_id), ["run_range", "run_id"]
+        runs = new.groupBy(*run).agg(F.min("uptime_ms").alias("from_ms"))
 
-        stored = lookup(self.episodes.read_matching(runs, ["run_id"], before=batch_id), runs, ["run_id"])
+        stored = lookup(self.episodes.read_matching(runs, run, before=batch_id), runs, run)
         affected = stored.where("cleared_ms IS NULL OR cleared_ms >= from_ms")
-        reopened = runs.union(affected.select("run_id", "start_ms"))
+        reopened = runs.union(affected.select(*run, "start_ms"))
         starts = reopened.groupBy("run_id").agg(F.min("from_ms").alias("from_ms"))
-        # Runs are mostly numbered as they begin, so this bound lets the scan skip the files of long-finished ones.
-        recent = self.events.read(before=batch_id).where(F.col("run_id") >= new.select(F.min("run_id")).scalar())
-        earlier = lookup(recent, starts, ["run_id"]).where("uptime_ms >= from_ms")
-        self.episodes.revise(batch_id, affected, latch_episodes(new.union(earlier.drop("from_ms"))))
+        earlier = lookup(self.events.read_matching(runs, run, before=batch_id), starts, ["run_id"])
+        events = new.unionByName(earlier.where("uptime_ms >= from_ms").drop("from_ms"))
+        self.episodes.revise(batch_id, affected, _in_run_range(latch_episodes(events)))
 
 
 @job
@@ -137,4 +161,4 @@ def stream_shock_latch_episodes(
     latch = ShockLatch(spark, folder)
     events = latch_events(stream_table(spark, data_dir, "sensor_ticks", pace.max_files_per_batch))
     Stream(events, latch.update, [latch.events, latch.episodes]).run(pace)
-    return latch.episodes.read()
+    return latch.episodes.read().drop("run_range")

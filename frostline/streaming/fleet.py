@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,14 +12,21 @@ from frostline.catalog import job
 from frostline.functions import cargo, trend
 from frostline.functions.numbers import floor_to, is_finite
 from frostline.functions.times import DAY, HOUR, has_clock
+from frostline.plans.dashboard import fleet_overview, summarize, summary_widgets
 from frostline.plans.forecasts import HORIZON
-from frostline.session import output_folder
+from frostline.session import output_folder, run_together
 from frostline.sources.inputs import stream_table
 from frostline.sources.readings import timed_readings
 from frostline.sources.schemas import TELEMETRY
 from frostline.sources.tables import Table, no_rows
 from frostline.streaming.runner import Pace, Stream
 
+FLEET_OVERVIEW = (
+    "reading_count bigint, active_trucks bigint, total_shocks bigint, total_spoilage bigint, "
+    "latest_alerts array<bigint>, smooth_count bigint, bumpy_count bigint, severe_count bigint, financial_loss double, "
+    "route_action string, avg_sync_lag double, lag_band string"
+)
+
 # Sketches have 2^14 registers, for a standard error of 0.8% in 8 kB.
 _SKETCH_BITS = 14
 
@@ -32,6 +40,46 @@ def _keep_replacing(
     Stream(aggregate, replace, [table], mode="complete", stateful=True).run(pace)
 
 
+class LiveOverview:
+    """The dashboard's overview, road mix, alert log and actions, all drawn from one summary that each batch replaces.
+
+    The widgets are written after the summary, under its batch number, and a restart completes any that a stop left out.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.summary = Table(spark, f"{folder}/summary")
+        self.overview = Table(spark, f"{folder}/fleet_overview", FLEET_OVERVIEW)
+        names = ("road_surface_mix", "critical_alert_log", "prescriptive_actions")
+        self.widgets = {"fleet_overview": self.overview, **{name: Table(spark, f"{folder}/{name}") for name in names}}
+
+    def update(self, batch_id: int, readings: DataFrame) -> None:
+        """Take in a batch of archive rows."""
+        summary = self.summary.replace(summarize(readings, self.summary.read() if batch_id else None), batch_id)
+        shown = {"fleet_overview": self._overview_of(summary), **summary_widgets(summary)}
+        run_together(self.spark, *(partial(self.widgets[name].replace, rows, batch_id) for name, rows in shown.items()))
+
+    def read(self) -> DataFrame:
+        """The overview's one row, which shows zeros before the first batch."""
+        if self.overview.parts():
+            return self.overview.read()
+        return self._overview_of(summarize(no_rows(self.spark, TELEMETRY)))
+
+    def _overview_of(self, summary: DataFrame) -> DataFrame:
+        return fleet_overview(summary).select(*self.overview.schema.names)
+
+
+@job
+def stream_fleet_overview(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
+    """Keep stat boxes, lag gauge, road mix, alert log and actions live in ``live_dashboard``, without any rescan."""
+    live = LiveOverview(spark, f"{output_folder(spark, output_dir)}/live_dashboard")
+    readings = stream_table(spark, data_dir, "telemetry", pace.max_files_per_batch)
+    Stream(readings, live.update, [live.summary, *live.widgets.values()]).run(pace)
+    return live.read()
+
+
 def thermal_trend(archive: DataFrame) -> DataFrame:
     """The one row of the fleet's trend, from moments that a stream can keep and merge."""
     now = F.col("last_ts")

@@ -153,7 +153,13 @@ def stored(spark: SparkSession, path: Path | str) -> DataFrame:
 
 
 def _signature(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, str(field.type).split("[")[0].removeprefix("large_")) for field in table.schema]
+    return [(field.name, _type_name(field.type)) for field in table.schema]
+
+
+def _type_name(kind: pa.DataType) -> str:
+    if pa.types.is_list(kind):
+        return f"list of {_type_name(kind.value_type)}"
+    return str(kind).split("[")[0].removeprefix("large_")
 
 
 def _plain(value: object) -> object:

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import time
+from collections.abc import Iterable
+from pathlib import Path
+
 import pytest
 
 from frostline.catalog import all_jobs, sql_definitions
 from frostline.sources import tables
-from frostline.streaming import alerts, episodes, positions
+from frostline.streaming import alerts, episodes, fleet, positions
 from frostline.streaming.runner import Pace
 from tests import odd_tables
 from tests.support import NOON, assert_as_defined, assert_rows, readings, stop_after_writes, stored, write_tables
@@ -90,18 +94,55 @@ def test_a_truck_gets_one_notice_although_its_first_breach_is_revised(spark, fee
     assert_rows(notices, [("a", 1, 0), ("b", 4, 1)])
 
 
-def test_each_rise_of_the_spoilage_rate_is_recorded_once(spark, feed, tmp_path):
+def test_a_rise_of_the_spoilage_rate_is_raised_once_its_batch_is_whole_and_never_withdrawn(spark, tmp_path):
     def batch(minute: int, spoiled: str, safe: str) -> list[dict]:
         stamp = {"processed_at": f"2025-05-12T12:0{minute}:00"}
         return readings(
             *({**stamp, "device_id": name, "temp_c": 9.0 if name in spoiled else 4.0} for name in spoiled + safe)
         )
 
-    def alerted_minutes(rows: list[dict]) -> list[int]:
-        feed(alerts.stream_spoilage_rate_alert, telemetry=rows)
-        recorded = alerts.SpoilageRate(spark, str(tmp_path / "out"), 25).alerts.read().collect()
+    def alerted_minutes(*files: list[dict]) -> list[int]:
+        for rows in files:
+            write_tables(tmp_path / "in", telemetry=rows)
+            time.sleep(0.01)
+        one_by_one = Pace(max_files_per_batch=1)
+        alerts.stream_spoilage_rate_alert(spark, str(tmp_path / "in"), str(tmp_path / "out"), pace=one_by_one)
+        recorded = spark.read.parquet(str(tmp_path / "out" / "spoilage_rate_alerts")).collect()
         return sorted(int(row.processed_at[15]) for row in recorded)
 
-    assert alerted_minutes(batch(1, "a", "b") + batch(2, "", "cd")) == [1]
-    assert alerted_minutes(batch(3, "b", "")) == [1, 3]
-    assert alerted_minutes(batch(3, "", "efgh") + batch(4, "c", "") + batch(5, "d", "")) == [1, 4]
+    assert alerted_minutes(batch(1, "a", "b")) == [1]
+    cut_inside_minute_3 = batch(2, "", "cd") + batch(3, "b", ""), batch(3, "", "efgh") + batch(4, "c", "")
+    assert alerted_minutes(*cut_inside_minute_3) == [1, 4]
+    assert alerted_minutes(batch(4, "", "ijklmn") + batch(5, "d", "")) == [1, 4, 5]
+
+
+def make_unreadable(files: Iterable[Path]) -> None:
+    assert [file.write_text("made unreadable for the test") for file in files]
+
+
+def test_a_batch_of_readings_opens_only_the_days_that_it_can_touch(spark, feed, tmp_path):
+    for_days = [{"device_id": "b", "timestamp": NOON + 600 * step} for step in range(600)]
+    feed(episodes.stream_trip_status, telemetry=readings({"timestamp": NOON - 5 * 86400}, *for_days))
+    make_unreadable(tmp_path.glob("out/trips/*/day=2025-05-07/*.parquet"))
+    late = readings({"timestamp": NOON - 40 * 86400}, {"device_id": "b", "timestamp": NOON + 600 * 600}, first_id=700)
+    feed(episodes.stream_trip_status, telemetry=late)
+    changed = spark.read.parquet(str(tmp_path / "out" / "trips" / tables.Part(1, 1).name))
+    assert_rows(changed.select("device_id", "reading_count"), [("a", 1), ("b", 601)])
+
+
+def test_a_late_tick_of_an_old_run_opens_no_other_runs(feed, tmp_path):
+    def shock(run_id: int, uptime_ms: int) -> dict:
+        return {"run_id": run_id, "device_id": "a", "boot_epoch": NOON, "uptime_ms": uptime_ms, "accel_z": 30.0}
+
+    feed(episodes.stream_shock_latch_episodes, sensor_ticks=[shock(1, 100), shock(episodes.RUNS_PER_RANGE, 100)])
+    make_unreadable(tmp_path.glob("out/latch_*/*/run_range=1/*.parquet"))
+    feed(episodes.stream_shock_latch_episodes, sensor_ticks=[shock(1, 200)])
+
+
+def test_the_live_widgets_equal_the_batch_ones_after_a_stop(spark, feed, odd_dir, tmp_path):
+    rows = odd_tables.build()["telemetry"]
+    with stop_after_writes(3):
+        feed(fleet.stream_fleet_overview, telemetry=rows[::2])
+    feed(fleet.stream_fleet_overview, telemetry=rows[1::2])
+    for widget in ("road_surface_mix", "critical_alert_log", "prescriptive_actions"):
+        assert_as_defined(stored(spark, tmp_path / "out" / "live_dashboard" / widget), widget, odd_dir)
