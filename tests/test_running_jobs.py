@@ -10,6 +10,7 @@ import pytest
 from frostline import cli, session
 from frostline.catalog import all_jobs, sql_definitions
 from frostline.plans import dashboard, master_log
+from frostline.sources import inputs, schemas
 from frostline.sources.inputs import read_table
 from frostline.streaming import positions
 from frostline.streaming.runner import STREAM_SETTINGS
@@ -86,6 +87,15 @@ def test_rows_from_csv_files_get_numbers_of_their_own(spark, tmp_path):
     assert restored.select("line_id").distinct().count() == 2
 
 
+@pytest.mark.parametrize("bits", ["PARTITION_BITS", "ROW_BITS", "BATCH_BITS"])
+def test_a_batch_with_more_rows_than_numbers_fails_instead_of_repeating_one(spark, monkeypatch, bits):
+    rows, schema = spark.range(0, 9, numPartitions=3), schemas.INPUTS["staging_lines"]
+    assert len({row.line_id for row in inputs.number_rows(rows, schema, 2).collect()}) == 9
+    monkeypatch.setattr(inputs, bits, 1)
+    with pytest.raises(Exception, match="run out of row numbers"):
+        inputs.number_rows(rows, schema, 2).collect()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = mock.Mock()
     cluster.sparkContext.master = "yarn"
