@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from frostline.llm.batches import binary_array, flat_bytes, flat_items, slab_bounds
-from frostline.llm.frames import text_or_empty
+from frostline.llm.frames import spare_name, text_or_empty
 from frostline.llm.tokens import BYTE_ALPHABET, TextEncoder, TokenizerFile
 
 _PAIRS_REMEMBERED = 1 << 17
@@ -33,10 +33,38 @@ def encode_texts(documents: DataFrame, tokenizer_path: str | None = None) -> Dat
     row is encoded on its own, so repeated rows stay and an empty table gives an empty one. The other columns, null or
     not, pass through; one named ``ids`` is replaced.
     """
+    encode = F.arrow_udf(_encoder(TokenizerFile.load(tokenizer_path)), "array<int>")
+    return documents.withColumn("ids", encode(text_or_empty()))
+
+
+def decode_ids(encoded: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
+    """Add ``decoded``, the text that each row's ``ids`` spell, special tokens included.
+
+    Null ids and ids outside the vocabulary are passed over, bytes that aren't UTF-8 become U+FFFD, and a null list
+    gives the empty text. The other columns pass through; one named ``decoded`` is replaced.
+    """
+    decode = F.arrow_udf(_decoder(TokenizerFile.load(tokenizer_path)), "string")
+    return encoded.withColumn("decoded", decode("ids"))
+
+
+def round_trip(documents: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
+    """``decode_ids`` of ``encode_texts``, done by one Python worker per task instead of two, which saves memory."""
     file = TokenizerFile.load(tokenizer_path)
+    encode, decode = _encoder(file), _decoder(file)
+
+    @F.arrow_udf("ids array<int>, decoded string")
+    def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for ids in encode(batches):
+            yield pa.StructArray.from_arrays([ids, decode(ids)], ["ids", "decoded"])
+
+    both = spare_name(documents, "both")
+    coded = documents.withColumn(both, there_and_back(text_or_empty()))
+    return coded.withColumns({name: F.col(both)[name] for name in ("ids", "decoded")}).drop(both)
+
+
+def _encoder(file: TokenizerFile) -> Callable[[Iterator[pa.Array]], Iterator[pa.Array]]:
     merges = Merges(file)
 
-    @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = TextEncoder(file, merges.encode_words)
         for texts in batches:
@@ -44,28 +72,22 @@ def encode_texts(documents: DataFrame, tokenizer_path: str | None = None) -> Dat
                 ids, offsets = encoder.encode(texts[start:stop])
                 yield pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), ids.view(np.int32))
 
-    return documents.withColumn("ids", encode(text_or_empty()))
+    return encode
 
 
-def decode_ids(encoded: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
-    """Add ``decoded``, the text that each row's ``ids`` spell, special tokens included.
+def _decoder(file: TokenizerFile) -> Callable[[pa.Array], pa.Array]:
+    spellings = pa.array([*_spellings(file), b""], pa.large_binary())
+    unknown = len(spellings) - 1
 
-    Null ids and ids outside the vocabulary are passed over, bytes that aren't UTF-8 become U+FFFD, and a null list
-    gives the empty text. The other columns pass through; one named ``decoded`` is replaced.
-    """
-    spellings = _spellings(TokenizerFile.load(tokenizer_path))
-
-    @F.arrow_udf("string")
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        table = pa.array([*spellings, b""], pa.large_binary())
-        for lists in batches:
-            for start, stop in slab_bounds(lists):
-                ids, offsets = flat_items(lists[start:stop], null=-1)
-                data, ends = flat_bytes(table.take(np.where((ids >= 0) & (ids < len(spellings)), ids, len(spellings))))
-                texts = binary_array(data, ends[offsets]).to_pylist()
-                yield pa.array([text.decode(errors="replace") for text in texts], pa.string())
+    def decode(lists: pa.Array) -> pa.Array:
+        texts = []
+        for start, stop in slab_bounds(lists):
+            ids, offsets = flat_items(lists[start:stop], null=unknown)
+            data, ends = flat_bytes(spellings.take(np.where((ids >= 0) & (ids < unknown), ids, unknown)))
+            texts += [text.decode(errors="replace") for text in binary_array(data, ends[offsets]).to_pylist()]
+        return pa.array(texts, pa.string())
 
-    return encoded.withColumn("decoded", decode("ids"))
+    return decode
 
 
 class Merges:

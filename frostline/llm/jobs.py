@@ -68,7 +68,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and give its number of tokens and the digests of its ids and decoded text."""
     documents = spread(read_corpus(spark, data_dir))
-    return bpe.decode_ids(bpe.encode_texts(documents)).select(
+    return bpe.round_trip(documents).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from frostline.llm.bpe import Merges, decode_ids, encode_texts
+from frostline.llm.bpe import Merges, decode_ids, encode_texts, round_trip
 from frostline.llm.tokens import TextEncoder, TokenizerFile, library_encoder
 from tests.llm.corpora import ODD_TEXTS, documents, library_ids, library_tokenizer, prose, table, with_clashes
 
@@ -88,6 +88,11 @@ def test_odd_long_and_repeated_rows_survive_a_round_trip(spark):
     assert [tuple(row) for row in result] == [(n, text, library_ids(text), text or "", "other") for n, text in rows]
 
 
+def test_one_worker_gives_what_two_do(spark):
+    given = with_clashes(documents(spark, [*ODD_TEXTS, prose(1, 500, "bb")]), "ids", "both")
+    assert round_trip(given).collect() == decode_ids(encode_texts(given)).collect()
+
+
 def test_broken_ids_decode_as_in_the_library(spark):
     # Made up: half a character, ids out of range, and nulls.
     half = library_ids("日本")[:-1]
