@@ -112,18 +112,19 @@ class Merges:
         self._endings = {token[n:]: token[n:] in self._origins for token in self._origins for n in range(len(token))}
         self._pairs: dict[tuple[str, str], bool] = {}
 
-    def encode_words(self, words: set[str]) -> Iterator[tuple[str, list[int]]]:
+    def encode_words(self, words: list[str]) -> list[list[int]]:
         """Encode words in the byte alphabet. The last token of each distinct prefix is found once."""
-        last_tokens = [""]
-        pending = [(0, branch) for branch in _trie_of(words).values()]
+        encoded, last_tokens = dict.fromkeys(words), [""]
+        pending = [(0, branch) for branch in _trie_of(encoded).values()]
         while pending:
             shared, (prefix, below) = pending.pop()
             del last_tokens[shared + 1 :]
             for end in range(shared + 1, len(prefix) + 1):
                 last_tokens.append(self._last_token(prefix, end, last_tokens))
-            if prefix in words:
-                yield prefix, self._read_back(last_tokens)
+            if prefix in encoded:
+                encoded[prefix] = self._read_back(last_tokens)
             pending += [(len(prefix), branch) for branch in below.values()]
+        return [encoded[word] for word in words]
 
     def _last_token(self, word: str, end: int, last_tokens: list[str]) -> str:
         """Of the tokens that end at ``end``, exactly one stays apart from the last token before it."""

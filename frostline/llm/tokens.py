@@ -7,8 +7,7 @@ import itertools
 import json
 import os
 import re
-import struct
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -30,8 +29,11 @@ _VISIBLE_BYTES = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
 _HIDDEN_BYTES = sorted(set(range(256)) - _VISIBLE_BYTES)
 BYTE_ALPHABET = "".join(chr(byte if byte in _VISIBLE_BYTES else 256 + _HIDDEN_BYTES.index(byte)) for byte in range(256))
 
-# Takes distinct words in the byte alphabet, and gives each with its ids.
-WordEncoder = Callable[[set[str]], Iterable[tuple[str, list[int]]]]
+# No UTF-8 text has this byte, so it can separate fragments and words that are handled in bulk.
+_GAP_BYTE, _GAP = b"\xff", BYTE_ALPHABET[0xFF]
+
+# Takes words in the byte alphabet, and gives the ids of each.
+WordEncoder = Callable[[list[str]], list[list[int]]]
 
 
 @dataclass(frozen=True)
@@ -67,7 +69,7 @@ class TokenizerFile:
 def library_encoder(file: TokenizerFile) -> WordEncoder:
     """Encode words with the BPE model of the ``tokenizers`` library."""
     tokenize = Tokenizer.from_str(file.content).model.tokenize
-    return lambda words: ((word, [token.id for token in tokenize(word)]) for word in words)
+    return lambda words: [[token.id for token in tokenize(word)] for word in words]
 
 
 class TextEncoder:
@@ -80,7 +82,7 @@ class TextEncoder:
 
     def __init__(self, file: TokenizerFile, encode_words: WordEncoder, cache_bytes: int = CACHE_BYTES):
         self._added = re.compile(file.added_pattern.encode())
-        self._added_ids = {token.encode(): _packed([n]) for token, n in file.added_tokens.items()}
+        self._added_ids = {token.encode(): np.array(n, ID_TYPE).tobytes() for token, n in file.added_tokens.items()}
         self._cuts_between = _sure_cuts()
         self._splitter = ByteLevel(add_prefix_space=False)
         self._encode_words = encode_words
@@ -110,24 +112,24 @@ class TextEncoder:
     def _look_up(self, fragments: list[bytes]) -> pa.Array:
         if self._known_bytes > self._cache_bytes:
             self._known, self._known_bytes = dict(self._added_ids), 0
-        new = list(itertools.filterfalse(self._known.__contains__, fragments))
-        words_of = list(map(self._split, new))
-        encoded = {word: _packed(ids) for word, ids in self._encode_words(set().union(*words_of))}
-        new_ids = [b"".join(map(encoded.__getitem__, words)) for words in words_of]
-        self._known.update(zip(new, new_ids))
-        self._known_bytes += sum(map(len, new + new_ids)) + len(new) * _ENTRY_OVERHEAD_BYTES
+        if new := list(itertools.filterfalse(self._known.__contains__, fragments)):
+            encoded = self._encode_new(new)
+            self._known.update(zip(new, encoded.to_numpy(zero_copy_only=False)))
+            self._known_bytes += sum(map(len, new)) + encoded.nbytes + len(new) * _ENTRY_OVERHEAD_BYTES
         return pa.array(list(map(self._known.__getitem__, fragments)), pa.large_binary())
 
-    def _split(self, fragment: bytes) -> Sequence[str]:
-        """The words of a fragment in the byte alphabet. Letters after at most one space are a single word."""
-        text = fragment.decode()
-        if text.removeprefix(" ").isalpha():
-            return codecs.charmap_decode(fragment, "strict", BYTE_ALPHABET)[:1]
-        return [word for word, _ in self._splitter.pre_tokenize_str(text)]
-
-
-def _packed(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
+    def _encode_new(self, fragments: list[bytes]) -> pa.Array:
+        """Letters after at most one space are a single word; only the other fragments need the tokenizer's splitter."""
+        spelt = codecs.charmap_decode(_GAP_BYTE.join(fragments), "strict", BYTE_ALPHABET)[0].split(_GAP)
+        word_counts = np.ones(len(fragments), np.int64)
+        for place, text in enumerate(map(bytes.decode, fragments)):
+            if not text.removeprefix(" ").isalpha():
+                words = [word for word, _ in self._splitter.pre_tokenize_str(text)]
+                spelt[place], word_counts[place] = _GAP.join(words), len(words)
+        encoded = self._encode_words(_GAP.join(spelt).split(_GAP))
+        ends = np.cumsum(np.fromiter(map(len, encoded), np.int64))[np.cumsum(word_counts) - 1]
+        ids = np.fromiter(itertools.chain.from_iterable(encoded), ID_TYPE)
+        return binary_array(ids, np.append(0, ends) * ID_TYPE.itemsize)
 
 
 def _sure_cuts() -> np.ndarray:

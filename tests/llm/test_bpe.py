@@ -65,19 +65,19 @@ def test_random_merges_over_two_letters_are_applied_in_rank_order(file, seed):
             tokens.append("".join(pair))
     spec = json.loads(file.content) | {"added_tokens": []}
     spec["model"] |= {"merges": merges, "vocab": {t: n for n, t in enumerate(ByteLevel.alphabet() + tokens[2:])}}
-    words = {"".join(draw.choices("ab", k=draw.randint(1, 16))) for _ in range(400)}
+    words = ["".join(draw.choices("ab", k=draw.randint(1, 16))) for _ in range(400)]
 
     library = Tokenizer.from_str(json.dumps(spec))
-    encoded = dict(Merges(TokenizerFile(json.dumps(spec), {})).encode_words(words))
-    assert encoded == {word: library.encode(word).ids for word in words}
+    encoded = Merges(TokenizerFile(json.dumps(spec), {})).encode_words(words)
+    assert encoded == [library.encode(word).ids for word in words]
 
 
 def test_a_shared_prefix_is_encoded_once(file, monkeypatch):
     merges, prefixes = Merges(file), []
     find = merges._last_token
     monkeypatch.setattr(merges, "_last_token", lambda word, n, last: prefixes.append(word[:n]) or find(word, n, last))
-    words = {"inter", "internal", "international", "interval", "in", "out"}
-    assert {word for word, _ in merges.encode_words(words)} == words
+    words = ["inter", "internal", "international", "interval", "in", "out", "inter"]
+    assert merges.encode_words(words) == [library_ids(word) for word in words]
     assert sorted(prefixes) == sorted({word[:end] for word in words for end in range(1, len(word) + 1)})
 
 
