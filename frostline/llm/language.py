@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from frostline.llm.batches import flat_items, python_values
-from frostline.llm.frames import shuffle_partitions, spare_name, text_or_empty
+from frostline.llm.frames import spare_name, text_or_empty
 from frostline.session import materialize
 
 UNDETERMINED = "und"
@@ -181,15 +181,20 @@ def _inverse_document_frequencies(labelled: DataFrame, ngrams: _Ngrams) -> np.nd
 
 
 def _sample(labelled: DataFrame, texts_per_language: int) -> DataFrame:
-    """The texts are chosen by their hashes alone, so that only the chosen ones are ever shuffled."""
+    """The texts are chosen by their hashes alone, so that only the chosen ones are ever shuffled.
+
+    A language's count tells how low its wanted hashes lie, so just a few more than those have to be sorted together.
+    """
     drawn = labelled.select("lang", F.xxhash64("text").alias("draw"), "text")
-    chosen = drawn.select("lang", "draw").distinct()
-    for group in (["lang", F.pmod("draw", F.lit(shuffle_partitions(drawn)))], ["lang"]):
-        place = F.row_number().over(Window.partitionBy(*group).orderBy("draw"))
-        chosen = chosen.withColumn("place", place).where(F.col("place") <= texts_per_language).drop("place")
-    chosen = materialize(chosen)
-    if chosen.select("lang").distinct().count() > MAX_LANGUAGES:
+    draws = materialize(drawn.select("lang", "draw").distinct())
+    counts = draws.groupBy("lang").count().limit(MAX_LANGUAGES + 1).toArrow()
+    if len(counts) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} different values")
+    expected_place = (F.col("draw") / 2.0**64 + 0.5) * F.col("count")
+    counted = draws.join(F.broadcast(labelled.sparkSession.createDataFrame(counts)), "lang")
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
+    shortlist = counted.where(expected_place <= 1.25 * texts_per_language + 64).withColumn("place", place)
+    chosen = materialize(shortlist.where(F.col("place") <= texts_per_language).select("lang", "draw"))
     return drawn.join(F.broadcast(chosen), ["lang", "draw"], "left_semi").dropDuplicates(["lang", "draw"])
 
 
