@@ -1,8 +1,9 @@
 """Best routes on a road map that is too large for one task.
 
-The map is cut into tiles. Routes grow backwards from the depots: in each round, every tile extends the routes that have
+The map is cut into tiles. Routes grow backwards from the depots: in each pass, every tile extends the routes that have
 reached it as far as it can, for all its depots at once, and hands on those that improve on a junction at its border. So
-the number of rounds is that of the borders which a route crosses, not that of its segments, and no route is too long.
+the number of passes is that of the borders which a route crosses, not that of its segments, and no route is too long.
+A tile also sees the roads just beyond its borders, so that a road which winds along one doesn't cost a pass per bend.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from frostline.session import materialize
+from frostline.sources.workspace import Workspace
 
 # The functions that run in tasks travel with them, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -35,22 +37,27 @@ def safest_routes(requests: DataFrame, roads: DataFrame) -> DataFrame:
     """For each different ``origin_node`` and ``destination_node`` that roads connect, the best route between them.
 
     A road is a directed segment with ``segment_id``, ``from_node``, ``to_node``, a positive ``length_m``, ``hazard_m``
-    and, if its place is known, a ``tile``. The best route has the least ``hazard_m`` and then the least ``length_m``.
+    and, if its place is known, its ``tile`` and the ``near_tiles``. The best route has the least ``hazard_m`` and then
+    the least ``length_m``.
     """
-    roads = _tiled(materialize(roads))
+    with Workspace(roads.sparkSession) as work:
+        return materialize(_grow_routes(requests, work.keep(_tiled(work.keep(roads))), work))
+
+
+def _grow_routes(requests: DataFrame, roads: DataFrame, work: Workspace) -> DataFrame:
     pairs = requests.selectExpr("origin_node AS node", "destination_node AS depot").dropna().distinct()
     asked = pairs.join(roads.selectExpr("from_node AS node", "tile").distinct(), "node")
     entrances = roads.selectExpr("to_node AS node", "tile", "crosses").distinct()
 
     no_way = ("0L AS hazard_m", "0L AS length_m", "false AS is_new", "CAST(array() AS array<bigint>) AS segment_ids")
     best = pairs.select("depot").distinct().selectExpr("depot AS node", "depot", *no_way)
-    arriving = best.join(entrances, "node")
+    arriving = work.keep(best.join(entrances, "node"))
     while not arriving.isEmpty():
-        found = _extend(materialize(arriving.drop("is_new", "crosses")), asked, roads).withColumn("is_new", F.lit(True))
+        found = _extend(arriving.drop("is_new", "crosses"), asked, roads).withColumn("is_new", F.lit(True))
         routes = best.withColumn("is_new", F.lit(False)).unionByName(found).groupBy("node", "depot")
         least = F.min(F.struct("hazard_m", "length_m", "is_new", "segment_ids"))
-        best = materialize(routes.agg(least.alias("route")).select("node", "depot", "route.*"))
-        arriving = best.where("is_new").join(entrances.where("crosses"), "node")
+        best = work.keep(routes.agg(least.alias("route")).select("node", "depot", "route.*"))
+        arriving = work.keep(best.where("is_new").join(entrances.where("crosses"), "node"))
     return best.drop("is_new").withColumnsRenamed({"node": "origin_node", "depot": "destination_node"})
 
 
@@ -64,7 +71,7 @@ def _tiled(roads: DataFrame) -> DataFrame:
     placed = roads.drop("tile").join(tiles.toDF("from_node", "tile"), "from_node")
     placed = placed.join(tiles.toDF("to_node", "to_tile"), "to_node").withColumn("crosses", F.expr("tile != to_tile"))
     gates = placed.where("crosses").selectExpr("to_node AS from_node", "true AS from_gate").distinct()
-    return materialize(placed.drop("to_tile").join(gates, "from_node", "left").fillna(False, "from_gate"))
+    return placed.drop("to_tile").join(gates, "from_node", "left").fillna(False, "from_gate")
 
 
 def _extend(arriving: DataFrame, asked: DataFrame, roads: DataFrame) -> DataFrame:
@@ -73,7 +80,9 @@ def _extend(arriving: DataFrame, asked: DataFrame, roads: DataFrame) -> DataFram
     wanted = asked.join(arriving.select("tile", "depot").distinct(), ["tile", "depot"], "left_semi")
     work = arriving.unionByName(wanted, allowMissingColumns=True).withColumn("share", F.pmod(F.hash("depot"), _SHARES))
     groups = work.select(*group).distinct().toDF("map_tile", "map_share")
-    maps = roads.withColumnRenamed("tile", "map_tile").join(groups, "map_tile")
+    seen_from = F.explode(F.array_union(F.array("tile"), F.coalesce("near_tiles", F.array())))
+    seen = roads.withColumn("map_tile", seen_from).withColumn("from_gate", F.expr("from_gate AND tile = map_tile"))
+    maps = seen.drop("tile", "near_tiles").join(groups, "map_tile")
     grouped = work.groupBy(*group).cogroup(maps.groupBy(*groups.columns))
     return grouped.applyInArrow(_extend_in_tile, from_arrow_schema(_ROUTE))
 
