@@ -52,12 +52,15 @@ def archive_restore(
     if not source.folder.has():
         raise FileNotFoundError(f"no log master_csv in {data_dir}")
 
-    # All rows go into one batch with the number of the log's last, so that the worker's numbering goes on from there.
-    batch_id, parsed = max(source.next_batch_id(), 1) - 1, parsed_worker_log(spark, source.folder.path)
     if (unfinished := worker.archive.next_batch_id() - 1) >= worker.restores.next_batch_id():
         worker.archive_batch(unfinished, worker.archive.read_batch(unfinished))
+    parsed = parsed_worker_log(spark, source.folder.path)
     readings = accepted(parsed).withColumnRenamed("line_id", "reading_id")
     missing = readings.join(worker.archive.read().select("reading_id"), "reading_id", "left_anti")
+    # All rows go into one batch with the number of the log's last, so that the worker's numbering goes on from there.
+    batch_id = max(source.next_batch_id(), worker.archive.next_batch_id(), 1) - 1
+    if worker.archive.holds(batch_id) and not missing.isEmpty():
+        batch_id += 1
     _, unreadable = run_together(
         spark,
         lambda: worker.archive_batch(batch_id, missing),
