@@ -6,14 +6,14 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from frostline.llm.frames import Workspace
+from frostline.sources.workspace import Workspace
 
 
 def connected_components(edges: DataFrame, work: Workspace) -> DataFrame:
     """From edges of a ``node`` to a lesser ``peer``, give each node its component's least as ``root``, bar that one.
 
-    A node's parent is its least peer. In each round, the edge to the parent moves on to the grandparent, and every
-    other edge moves to the parents of its ends, until all edges end in roots. So chains halve with each round. Many
+    A node's parent is its least peer. In each pass, the edge to the parent moves on to the grandparent, and every
+    other edge moves to the parents of its ends, until all edges end in roots. So chains halve with each pass. Many
     edges may end in one root; both joins are between stored tables, which lets adaptive execution split such a key.
     """
     node, peer, parent = F.col("node"), F.col("peer"), F.col("parent")

@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 from frostline.llm.batches import flat_items, python_values, slab_bounds
 from frostline.llm.components import connected_components, least_connected
 from frostline.llm.forest import Forest, shingle_set
-from frostline.llm.frames import Workspace, spare_name, text_digest, text_or_empty, with_group_totals
+from frostline.llm.frames import spare_name, text_digest, text_or_empty, with_group_totals
 from frostline.session import materialize
+from frostline.sources.workspace import Workspace
 
 _SHINGLES_PER_PRODUCT = 4096
 

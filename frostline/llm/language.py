@@ -29,7 +29,7 @@ LONGEST_NGRAM = 3
 MAX_LANGUAGES = 512
 FEATURES_PER_LANGUAGE = 4096
 
-_K_MEANS_ROUNDS = 15
+_K_MEANS_STEPS = 15
 _LEAST_TEXTS_PER_CENTROID = 8
 _SPACE = 32
 _OTHER, _MARK, _LETTER = range(3)
@@ -209,7 +209,7 @@ def _cluster(vectors: pa.Table, count: int) -> dict:
 
     count = max(1, min(count, len(matrix) // _LEAST_TEXTS_PER_CENTROID))
     cluster_of = np.argsort(np.argsort(matrix @ matrix.sum(axis=0), kind="stable")) * count // len(matrix)
-    for _ in range(_K_MEANS_ROUNDS):
+    for _ in range(_K_MEANS_STEPS):
         sums = matrix.T @ np.float32(cluster_of[:, None] == np.unique(cluster_of))
         centroids = sums / np.maximum(np.linalg.norm(sums, axis=0), np.finfo(np.float32).tiny)
         cosines = matrix @ centroids

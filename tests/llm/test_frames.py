@@ -10,9 +10,10 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from frostline.llm.components import connected_components, least_connected
-from frostline.llm.frames import Workspace, count_at_most, with_group_totals
+from frostline.llm.frames import count_at_most, with_group_totals
 from frostline.session import shared_folder
 from frostline.sources.files import Folder
+from frostline.sources.workspace import Workspace
 from tests.llm.corpora import table
 from tests.support import settings
 
