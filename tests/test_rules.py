@@ -136,7 +136,8 @@ def test_a_saved_view_filters_the_report_pages(spark, odd_dir):
 def test_warm_time_weighs_more_in_the_kinetic_temperature(spark):
     rows = readings({"temp_c": 0.0}, {"temp_c": 14.0}, {}, *[{"device_id": "steady", "temp_c": 8.0}] * 3)
     result = thermal.kinetic_temperatures(frame(spark, "telemetry", rows))
-    assert_rows(result, [("a", 20, 7.0, 9.631, 14.0, 0, 9.631, True), ("steady", 20, 8.0, 8.0, 8.0, False)], tolerance=1e-4)
+    expected = [("a", 20, 7.0, 9.631, 14.0, 0, 9.631, True), ("steady", 20, 8.0, 8.0, 8.0, 0, 8.0, False)]
+    assert_rows(result, expected, tolerance=1e-4)
 
 
 def test_only_a_verdict_that_rests_on_spikes_alone_is_doubtful(spark):
