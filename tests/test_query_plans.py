@@ -56,7 +56,9 @@ def test_filters_reach_the_files(plan_of):
 
 
 def test_filters_do_not_repeat_the_parsing(plan_of):
-    assert plan_of("message_dialect_decode").count("from_json(StructField(elements") == 1
+    # One typed parse of all payloads, and two syntax checks: of the huge ones, and of those it stumbled over.
+    sealed_parse = r"from_json\(StructField\(elements,ArrayType\(StructType\(StructField\((\w+)"
+    assert sorted(re.findall(sealed_parse, plan_of("message_dialect_decode"))) == ["device_id", "seal", "seal"]
     assert plan_of("sync_lag_hourly").count("RLIKE(ingested_at") == 1
 
 
