@@ -32,28 +32,26 @@ FEATURES_PER_LANGUAGE = 4096
 _K_MEANS_STEPS = 15
 _LEAST_TEXTS_PER_CENTROID = 8
 _SPACE = 32
-_OTHER, _MARK, _LETTER = range(3)
 _GOLDEN_RATIO = np.uint32(0x9E3779B1)
 
 
 @dataclass(frozen=True)
-class _Ngrams:
+class Ngrams:
     """Counts the hashed n-grams of texts, in lower case and with everything but letters and their marks as spaces."""
 
-    character_kinds: np.ndarray
+    word_characters: np.ndarray
+    stretch: int = 1 << 18
 
     def count(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """The distinct features of a whole text and their counts; none if it has no letter."""
-        codes = np.frombuffer(f" {text.lower()} ".encode("utf-32-le"), np.uint32)
-        kinds = self.character_kinds.take(codes)
-        if kinds.max() != _LETTER:
+        if not any(map(str.isalpha, text)):
             return np.empty(0, np.int32), np.empty(0, np.int64)
-        in_word = kinds != _OTHER
-        codes = np.where(in_word, codes, _SPACE)[in_word | np.append(True, in_word[:-1])]
-        grams = [codes * _GOLDEN_RATIO]
-        for n in range(1, LONGEST_NGRAM):
-            grams.append((grams[-1][:-1] ^ grams[-1][:-1] >> 15 ^ codes[n:]) * _GOLDEN_RATIO)
-        return np.unique((np.concatenate(grams) >> 32 - FEATURE_BITS).view(np.int32), return_counts=True)
+        padded = f" {text.lower()} "
+        stretches = self._features(padded)
+        if len(padded) <= self.stretch:
+            return np.unique(next(stretches), return_counts=True)
+        counts = sum(np.bincount(features, minlength=1 << FEATURE_BITS) for features in stretches)
+        return np.flatnonzero(counts).astype(np.int32), counts[counts > 0]
 
     def unit_vector(self, text: str, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The distinct features of a text and their normalised TF-IDF weights, with logarithmic term frequency."""
@@ -61,6 +59,20 @@ class _Ngrams:
         weights = (1 + np.log(counts.astype(np.float32))) * idf.take(features)
         return features, weights / (np.linalg.norm(weights) or 1)
 
+    def _features(self, text: str) -> Iterator[np.ndarray]:
+        """The features that end in each ``stretch`` of characters, so that no array grows with the text."""
+        carried = np.empty(0, np.uint32)
+        for start in range(0, len(text), self.stretch):
+            codes = np.frombuffer(carried.tobytes() + text[start : start + self.stretch].encode("utf-32-le"), np.uint32)
+            in_word = self.word_characters.take(codes)
+            codes = np.where(in_word, codes, _SPACE)[in_word | np.append(True, in_word[:-1])]
+            grams = [codes * _GOLDEN_RATIO]
+            for n in range(1, LONGEST_NGRAM):
+                grams.append((grams[-1][:-1] ^ grams[-1][:-1] >> 15 ^ codes[n:]) * _GOLDEN_RATIO)
+            new = np.concatenate([hashes[max(0, len(carried) - n) :] for n, hashes in enumerate(grams)])
+            yield (new >> 32 - FEATURE_BITS).view(np.int32)
+            carried = codes[1 - LONGEST_NGRAM :]
+
 
 @dataclass(frozen=True)
 class Profile:
@@ -92,7 +104,7 @@ def fit_languages(documents: DataFrame, centroids: int = 4, texts_per_language:
     their own, from at most ``texts_per_language`` of its distinct whole texts: those with the least hashes, so that
     neither copies nor the order of the rows change the choice.
     """
-    ngrams = _Ngrams(_character_kinds())
+    ngrams = Ngrams(word_characters())
     labelled = documents.select(F.col("lang").cast("string"), text_or_empty().alias("text"))
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     idf = _inverse_document_frequencies(labelled, ngrams)
@@ -140,7 +152,7 @@ def drop_rejected(documents: DataFrame, model: LanguageModel, tolerance: float =
 
 
 def _verdict(model: LanguageModel, tolerance: float) -> Column:
-    ngrams = _Ngrams(_character_kinds())
+    ngrams = Ngrams(word_characters())
 
     def judge(text: str, dense: np.ndarray) -> tuple[str, float, bool]:
         features, weights = ngrams.unit_vector(text, model.idf)
@@ -162,7 +174,7 @@ def _verdict(model: LanguageModel, tolerance: float) -> Column:
     return judge_all(text_or_empty())
 
 
-def _inverse_document_frequencies(labelled: DataFrame, ngrams: _Ngrams) -> np.ndarray:
+def _inverse_document_frequencies(labelled: DataFrame, ngrams: Ngrams) -> np.ndarray:
     """Each task counts in one dense array, whose last slot counts the texts themselves."""
     slots = (1 << FEATURE_BITS) + 1
 
@@ -227,7 +239,6 @@ def _cluster(vectors: pa.Table, count: int) -> dict:
 
 
 @cache
-def _character_kinds() -> np.ndarray:
-    """For every code point, whether it is a letter, a mark or neither."""
-    kinds = {"L": _LETTER, "M": _MARK}
-    return np.uint8([kinds.get(unicodedata.category(chr(code))[0], _OTHER) for code in range(sys.maxunicode + 1)])
+def word_characters() -> np.ndarray:
+    """For every code point, whether it is a letter or a mark."""
+    return np.array([unicodedata.category(chr(code))[0] in "LM" for code in range(sys.maxunicode + 1)])

@@ -2,11 +2,21 @@
 
 from __future__ import annotations
 
+import tracemalloc
+from collections import Counter
+
 import numpy as np
 import pytest
 
-from frostline.llm.language import LanguageModel, drop_rejected, fit_languages, identify_languages
-from tests.llm.corpora import SYLLABLES, documents, prose, table, with_clashes
+from frostline.llm.language import (
+    LanguageModel,
+    Ngrams,
+    drop_rejected,
+    fit_languages,
+    identify_languages,
+    word_characters,
+)
+from tests.llm.corpora import ODD_TEXTS, SYLLABLES, documents, prose, table, with_clashes
 
 LABELLED = "text string, lang string"
 TRAINING = [(prose(n, 3 + n * n // 12, lang), lang) for lang in SYLLABLES for n in range(60)]
@@ -77,3 +87,27 @@ def test_without_labels_nothing_is_learned_and_no_text_with_letters_is_rejected(
     verdicts = identify_languages(documents(spark, ["words", "1"]), model).collect()
     assert [(row.lang_pred, row.rejected) for row in verdicts] == [("und", False), ("und", True)]
     assert identify_languages(documents(spark, []), model).collect() == []
+
+
+def test_ngrams_are_counted_as_by_a_plain_loop():
+    spaced = " ab ab c abc "
+    plain = Counter(spaced[start : start + n] for n in (1, 2, 3) for start in range(len(spaced) - n + 1))
+    assert sorted(Ngrams(word_characters()).count("Ab, ab\n12 c abc")[1]) == sorted(plain.values())
+
+
+@pytest.mark.parametrize("stretch", [1, 2, 3, 7, 100])
+def test_counts_do_not_depend_on_where_a_text_is_cut(stretch):
+    whole, cut = Ngrams(word_characters()), Ngrams(word_characters(), stretch)
+    for text in [*ODD_TEXTS[1:], prose(1, 60, "bb"), f"{'1 ' * 90}a{'!' * 250}İ"]:
+        assert np.array_equal(cut.count(text), whole.count(text))
+
+
+def test_a_very_long_text_needs_little_more_memory_than_itself():
+    ngrams, text = Ngrams(word_characters()), prose(1, 1000) * 2000
+    tracemalloc.start()
+    try:
+        ngrams.count(text)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 4 * len(text)
