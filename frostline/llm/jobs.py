@@ -5,7 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from frostline.llm import bpe, jaccard, language, packing, search, sharding, substrings, warc
+from frostline.llm import (
+    bpe,
+    chat,
+    fingerprints,
+    jaccard,
+    language,
+    layouts,
+    packing,
+    search,
+    sharding,
+    substrings,
+    warc,
+)
 from frostline.operators.columns import spread
 from frostline.session import output_folder
 
@@ -57,6 +69,24 @@ def packing_plan(documents: DataFrame) -> DataFrame:
     return packing.place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack all documents into sequences of 1,024 tokens, and give each one's ids and the lengths of its pieces."""
+    return packing.pack_documents(spread(read_corpus(spark, data_dir)))
+
+
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Format all conversations as training text, with the spans of the assistant's words as the loss mask."""
+    record = F.to_json(F.struct("role", "text"), {"ignoreNullFields": "false"}).alias("record")
+    records = read_corpus(spark, data_dir, "conversations").select("conv_id", F.col("turn").alias("position"), record)
+    return chat.format_chats(layouts.canonical_turns(records))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its bottom-k fingerprint and the estimated number of its distinct shingles."""
+    sketched = fingerprints.fingerprint_documents(read_corpus(spark, data_dir))
+    return sketched.select("doc_id", "fingerprint", "distinct_shingles")
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the language of every document. A third is held out of training, so that the accuracy can be measured."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
