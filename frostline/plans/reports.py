@@ -186,13 +186,18 @@ def bi_csv_export(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 def truck_page(readings: DataFrame, device_id: str | None) -> DataFrame:
-    """All legacy readings of one truck, with the rank of their time and the truck's temperature variance."""
-    history = readings.where(F.col("device_id") == device_id).select(
-        "device_id",
-        "timestamp",
-        *finite_columns("temp_c"),
-        F.col("shock_event").eqNullSafe(True).alias("shock_event"),
-        *finite_columns(*AXES),
+    """All legacy readings of one truck, with the rank of their time and the truck's temperature variance.
+
+    The fleet's table is scanned once; ranks and variance are computed from the truck's own rows.
+    """
+    history = materialize(
+        readings.where(F.col("device_id") == device_id).select(
+            "device_id",
+            "timestamp",
+            *finite_columns("temp_c"),
+            F.col("shock_event").eqNullSafe(True).alias("shock_event"),
+            *finite_columns(*AXES),
+        )
     )
     # A chunk holds up to 65,536 different seconds; the missing time gets one of its own, after all others.
     chunk = F.coalesce(F.shiftright("timestamp", 16), F.lit(2**62))

@@ -85,3 +85,7 @@ def test_no_window_sorts_all_rows_of_a_hot_key_together(plan_of, tiny_chunks, na
 def test_the_clock_audit_sorts_a_hot_key_by_arrival_only_once(plan_of, tiny_chunks):
     plan = plan_of("device_clock_audit")
     assert "FileScan" not in plan and "arrived" not in plan
+
+
+def test_the_truck_page_does_not_go_back_to_the_whole_fleet(plan_of):
+    assert "FileScan" not in plan_of("truck_drill_through")
