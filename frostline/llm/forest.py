@@ -84,13 +84,14 @@ class Forest:
         crowding = dict(entries.where(F.col("matched") > shortest).groupBy("tree").count().collect())
         length = F.lit(self.prefix_lengths(threshold, recall, crowding))[F.col("tree")]
         node = F.xxhash64(F.substr("label", F.lit(1), (1 + length) * _DIGIT.itemsize))
-        return entries.where(F.col("matched") >= length).select("text_id", node.alias("node"), "matched")
+        may_meet = (F.col("matched") >= length) | F.col("at_edge")
+        return entries.where(may_meet).select("text_id", node.alias("node"), "matched")
 
     def _matched_entries(self, signed: DataFrame, shortest: int) -> DataFrame:
         """Sort the tries, and keep the entries that match at least ``shortest`` digits with a neighbour.
 
         In sorted order an entry's longest match is beside it. Ranges of labels, not nodes, are dealt to the tasks, so
-        a crowded node spans many. The two ends of a batch lack a neighbour, and are kept to be safe.
+        a crowded node spans many. An entry ``at_edge`` of a batch lacks a neighbour, so its match may be any length.
         """
 
         def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,10 +100,11 @@ class Forest:
                 common = np.logical_and.accumulate(labels[1:] == labels[:-1], axis=1).sum(axis=1) - 1
                 matched = np.maximum(np.append(shortest, common), np.append(common, shortest))
                 batch = batch.append_column("tree", pa.array(labels[:, 0].astype(np.int32)))
+                batch = batch.append_column("at_edge", pa.array(np.isin(np.arange(len(batch)), [0, len(batch) - 1])))
                 yield batch.append_column("matched", pa.array(matched, pa.int32())).filter(matched >= shortest)
 
         width = (1 + self.depth) * _DIGIT.itemsize
         labels = F.array(*(F.substring("signature", 1 + tree * width, width) for tree in range(self.trees)))
         entries = signed.select(F.explode(labels).alias("label"), "text_id")
         tries = entries.repartitionByRange("label", "text_id").sortWithinPartitions("label")
-        return tries.mapInArrow(match, "label binary, text_id long, tree int, matched int")
+        return tries.mapInArrow(match, "label binary, text_id long, tree int, at_edge boolean, matched int")

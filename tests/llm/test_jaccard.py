@@ -11,7 +11,9 @@ import pytest
 
 from frostline.llm.forest import Forest, shingle_set
 from frostline.llm.jaccard import JaccardJoin, drop_near_duplicates, similarity_classes
+from frostline.sources.workspace import Workspace
 from tests.llm.corpora import ODD_TEXTS, documents, edited, jaccard, prose, shingles, table, with_clashes
+from tests.support import settings
 
 
 def all_pairs(texts: list[str | None], threshold: float) -> list[tuple[int, int, int]]:
@@ -91,3 +93,13 @@ def test_digits_agree_as_often_as_the_texts_are_similar():
         similarity = jaccard(shingles(text), shingles(other))
         assert (first == second).mean() == pytest.approx(similarity, abs=0.04)
         assert (first == second)[:, :5].all(axis=1).mean() == pytest.approx(similarity**5, abs=0.09)
+
+
+def test_texts_meet_in_every_tree_even_if_a_batch_ends_between_them(spark):
+    forest = Forest()
+    assert len(set(forest.prefix_lengths(0.8, 0.99999))) == 2
+    (signature,) = forest.signatures([shingle_set(prose(1, 80), 5)])
+    signed = table(spark, [(1, signature), (2, signature)], "text_id long, signature binary")
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}), Workspace(spark) as work:
+        nodes = forest.shared_nodes(signed, 0.8, 0.99999, work).groupBy("node").count().collect()
+    assert [texts for _, texts in nodes] == [2] * forest.trees
