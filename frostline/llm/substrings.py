@@ -112,7 +112,8 @@ def chunk_documents(documents: DataFrame, chunking: Chunking = Chunking()) -> Da
     """One row per chunk, with its document, ``digest`` and ranges.
 
     ``version`` tells apart texts that share an id. Each task compares its own chunks first: those that it finds in a
-    lesser document are ``known``, so that of a very frequent chunk only a few rows have to meet.
+    lesser document are ``known``, so that of a very frequent chunk only a few rows have to meet. That mark decides
+    where a chunk is shuffled to, so a task takes its texts in a fixed order: a retry must send each chunk the same way.
     """
 
     def chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,7 +130,8 @@ def chunk_documents(documents: DataFrame, chunking: Chunking = Chunking()) -> Da
     texts = documents.where(F.col("doc_id").isNotNull() & (text != ""))
     texts = texts.select(F.col("doc_id").cast("long"), F.hash(text).alias("version"), text.cast("binary").alias("text"))
     ranges = ", ".join(f"{name} int" for name in _CHUNK_FIELDS)
-    return texts.mapInArrow(chunk, f"doc_id long, version int, digest long, {ranges}, known boolean")
+    in_order = texts.sortWithinPartitions("doc_id", "version")
+    return in_order.mapInArrow(chunk, f"doc_id long, version int, digest long, {ranges}, known boolean")
 
 
 def _chunk_slab(slab: pa.RecordBatch, chunking: Chunking) -> pa.RecordBatch:

@@ -16,6 +16,7 @@ from frostline.llm.substrings import (
     remove_repeated_passages,
 )
 from tests.llm.corpora import ODD_TEXTS, documents, prose, table, with_clashes
+from tests.support import settings
 
 
 def chunks_of(text: str) -> list[tuple[bytes, int, int]]:
@@ -101,3 +102,15 @@ def test_the_filter_drops_emptied_documents_and_keeps_the_columns(spark):
 
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
+
+
+def test_a_repeated_task_marks_the_same_chunks_whatever_order_its_rows_arrive_in(spark, monkeypatch):
+    monkeypatch.setattr("frostline.llm.substrings.CHUNKS_PER_COMBINE", 1)
+    rows = [(n, f"{prose(n, 20)} {prose(99, 60)}") for n in range(7)]
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        first, again = (
+            sorted(chunk_documents(table(spark, arrival, "doc_id long, text string").coalesce(1)).collect())
+            for arrival in (rows, rows[::-1])
+        )
+    assert any(chunk.known for chunk in first)
+    assert first == again
