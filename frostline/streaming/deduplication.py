@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frostline.catalog import job
+from frostline.operators.columns import compute_once
 from frostline.session import output_folder
 from frostline.sources.inputs import stream_table
 from frostline.sources.messages import TOPIC_FILTER, matches_topic
@@ -28,17 +28,18 @@ def first_deliveries(messages: DataFrame) -> DataFrame:
     """One delivery of each topic and payload, however far apart they arrive. The state holds digests, not payloads.
 
     A stream's deduplication has no map-side step, so a storm of one message would all go to one task. Copies that lie
-    close together are therefore dropped before the shuffle.
+    close together are therefore dropped before the shuffle. Python sees only the keys; payloads stay in the JVM.
     """
-    digested = messages.withColumn("payload_sha256", F.sha2("payload", 256))
-    return digested.mapInArrow(_drop_nearby_copies, digested.schema).dropDuplicates(MESSAGE_KEY)
+    is_first = F.arrow_udf(_is_first_in_batch, "boolean").asNondeterministic()
+    digested = compute_once(messages, payload_sha256=F.sha2("payload", 256))
+    return digested.where(is_first(*MESSAGE_KEY)).dropDuplicates(MESSAGE_KEY)
 
 
-def _drop_nearby_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        keys = pa.table(batch.select(MESSAGE_KEY)).append_column("row", pa.array(np.arange(batch.num_rows)))
-        firsts = keys.group_by(MESSAGE_KEY, use_threads=False).aggregate([("row", "min")])
-        yield batch.take(firsts["row_min"].combine_chunks())
+def _is_first_in_batch(topics: pa.Array, digests: pa.Array) -> pa.Array:
+    rows = np.arange(len(topics))
+    keys = pa.table([topics, digests, rows], names=[*MESSAGE_KEY, "row"])
+    firsts = keys.group_by(MESSAGE_KEY, use_threads=False).aggregate([("row", "min")])
+    return pa.array(np.isin(rows, firsts["row_min"].to_numpy()))
 
 
 @job

@@ -17,7 +17,7 @@ from frostline.plans import intake
 from frostline.sources.messages import matches_topic
 from frostline.streaming.alerts import stream_first_breach
 from frostline.streaming.bridge import Bridge, bridge_ingest_stream
-from frostline.streaming.deduplication import stream_message_deduplication
+from frostline.streaming.deduplication import first_deliveries, stream_message_deduplication
 from frostline.streaming.positions import stream_latest_position
 from frostline.streaming.runner import Pace
 from frostline.streaming.worker import ArchiveWorker, bridge_worker_handover, messages_to_status_stream
@@ -299,3 +299,12 @@ def test_redeliveries_are_dropped_after_a_stop_too(spark, tmp_path):
     write_tables(tmp_path / "in", broker_messages=messages)
     passed = stream_message_deduplication(spark, data_dir, output_dir, pace=Pace(max_files_per_batch=1))
     assert_each_message_once(passed, messages)
+
+
+def test_a_storm_of_copies_is_thinned_out_without_handing_payloads_to_python(spark):
+    storm = spark.range(5000).selectExpr("if(id % 2 = 0, 'fleet', NULL) AS topic", "binary(string(id % 3)) AS payload")
+    passed = first_deliveries(storm)
+    plan = passed._jdf.queryExecution().executedPlan().toString()
+    (step,) = [line for line in plan.splitlines() if "Arrow" in line]
+    assert "payload_sha256#" in step and "payload#" not in step
+    assert passed.count() == 6
