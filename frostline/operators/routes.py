@@ -1,139 +1,241 @@
 """Best routes on a road map that is too large for one task.
 
-The map is cut into tiles. Routes grow backwards from the depots: in each pass, every tile extends the routes that have
-reached it as far as it can, for all its depots at once, and hands on those that improve on a junction at its border. So
-the number of passes is that of the borders which a route crosses, not that of its segments, and no route is too long.
-A tile also sees the roads just beyond its borders, so that a road which winds along one doesn't cost a pass per bend.
+The map is cut into tiles, and those into patches. First every patch and then every tile replaces most of its junctions
+by shortcuts, once for all depots. Only the few links that are left are searched, and only the routes that win are spelt
+out in segments.
+
+Routes grow backwards from the depots: in each pass, every tile extends the routes that have reached it as far as it
+can, for all its depots at once, and hands on those that improve on a junction at its border. So the number of passes is
+that of the borders which a route crosses, not that of its segments, and no route is too long. A tile also sees the
+patches just beyond its borders, so that a road which winds along one doesn't cost a pass per bend.
 """
 
 from __future__ import annotations
 
 import sys
+from collections.abc import Sequence
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from frostline.operators.shortcuts import bypass_junctions, costs_of, spread
 from frostline.session import materialize
 from frostline.sources.workspace import Workspace
 
 # The functions that run in tasks travel with them, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# The depots of a tile are shared among this many tasks, each of which searches for a few of them at a time.
+# Patches are numbered row by row on a square that holds the globe with room to spare. All three are powers of two.
+_PATCHES_PER_SIDE = 8
+_ROW = 2**24
+_ORIGIN = 2**23
+
+# The depots of a tile are shared among this many tasks. Each searches for as many of them at a time as have about
+# this many links between them.
 _SHARES = 8
-_DEPOTS_PER_SEARCH = 16
+_LINKS_PER_SEARCH = 500_000
 
 _WHOLE = pa.int64()
-_ROUTE = pa.schema(
-    {"node": _WHOLE, "depot": _WHOLE, "hazard_m": _WHOLE, "length_m": _WHOLE, "segment_ids": pa.list_(_WHOLE)}
-)
+_ROUTE = pa.schema({"node": _WHOLE, "depot": _WHOLE, "hazard_m": _WHOLE, "length_m": _WHOLE, "parts": pa.list_(_WHOLE)})
+_TRIP = ["origin", "depot"]
+_COST = ["hazard_m", "length_m"]
+
+
+def map_patch(north: Column, east: Column) -> Column:
+    """The number of the patch at a place that is measured in tiles. Whole numbers are the tiles' centres."""
+    row, column = (F.floor((tiles + 0.5) * _PATCHES_PER_SIDE) + _ORIGIN for tiles in (north, east))
+    return row * _ROW + column
 
 
 def safest_routes(requests: DataFrame, roads: DataFrame) -> DataFrame:
     """For each different ``origin_node`` and ``destination_node`` that roads connect, the best route between them.
 
     A road is a directed segment with ``segment_id``, ``from_node``, ``to_node``, a positive ``length_m``, ``hazard_m``
-    and, if its place is known, its ``tile`` and the ``near_tiles``. The best route has the least ``hazard_m`` and then
-    the least ``length_m``.
+    and, if its place is known, the ``patch`` where it starts. The best route has the least ``hazard_m`` and then the
+    least ``length_m``. Where equally good ones part, it takes the greatest ``to_node`` and then ``segment_id``.
     """
+    pairs = requests.selectExpr("origin_node AS origin", "destination_node AS depot").dropna().distinct()
+    no_way = ("0L AS hazard_m", "0L AS length_m", "CAST(array() AS array<bigint>) AS parts")
     with Workspace(roads.sparkSession) as work:
-        return materialize(_grow_routes(requests, work.keep(_tiled(work.keep(roads))), work))
-
-
-def _grow_routes(requests: DataFrame, roads: DataFrame, work: Workspace) -> DataFrame:
-    pairs = requests.selectExpr("origin_node AS node", "destination_node AS depot").dropna().distinct()
-    asked = pairs.join(roads.selectExpr("from_node AS node", "tile").distinct(), "node")
+        roads = work.keep(roads)
+        junctions = work.keep(_junctions(roads))
+        trips = work.keep(_placed(pairs.where("origin != depot"), junctions, *_TRIP))
+        by_junction = [("to_node", "descending"), ("link_id", "descending")]
+        in_patches = work.keep(bypass_junctions(_links(roads, trips, junctions), trips, F.col, by_junction))
+        in_tiles = work.keep(bypass_junctions(in_patches, trips, _tile, [("link_id", "ascending")]))
+        routes = _spelt_out(_best_routes(trips, in_tiles, work), [in_tiles, in_patches])
+        routes = routes.unionByName(pairs.where("origin = depot").selectExpr(*_TRIP, *no_way))
+        return materialize(routes.toDF("origin_node", "destination_node", *_COST, "segment_ids"))
+
+
+def _tile(patch: str, north: int = 0, east: int = 0) -> Column:
+    """The tile of a patch or of one beside it, named by its first patch."""
+    return (F.col(patch) + north * _ROW + east).bitwiseAND(~((_PATCHES_PER_SIDE - 1) * (_ROW + 1)))
+
+
+def _junctions(roads: DataFrame) -> DataFrame:
+    """Put each junction in one patch: that of a road that leaves it, or else of one that leads there."""
+    touching = roads.select(F.posexplode(F.array("from_node", "to_node")).alias("end", "node"), "patch")
+    leaving = F.min(F.when(F.col("end") == 0, F.col("patch")))
+    return touching.groupBy("node").agg(F.coalesce(leaving, F.min("patch"), F.lit(0)).alias("patch"))
+
+
+def _placed(ways: DataFrame, junctions: DataFrame, start: str, end: str) -> DataFrame:
+    return ways.join(junctions.toDF(start, "from_patch"), start).join(junctions.toDF(end, "to_patch"), end)
+
+
+def _links(roads: DataFrame, trips: DataFrame, junctions: DataFrame) -> DataFrame:
+    """The roads, and a link of no length from each origin onto the map and from the map into each depot."""
+    segments = roads.selectExpr("segment_id AS link_id", "from_node", "to_node", *_COST).where("from_node != to_node")
+    links = _placed(segments, junctions, "from_node", "to_node")
+    for node, patch, kind in (("origin", "from_patch", "departs"), ("depot", "to_patch", "arrives")):
+        ends = trips.select(node, node, patch, patch).toDF("from_node", "to_node", "from_patch", "to_patch").distinct()
+        links = links.unionByName(ends.withColumn(kind, F.lit(True)), allowMissingColumns=True)
+    return links.fillna(0, _COST).fillna(False)
+
+
+def _best_routes(trips: DataFrame, links: DataFrame, work: Workspace) -> DataFrame:
+    """A route is one link that departs and arrives, or a departure and the best route from where that ends."""
+    links = links.withColumn("parts", F.array("link_id"))
+    direct = links.where("departs AND arrives").selectExpr("from_node AS origin", "to_node AS depot", *_COST, "parts")
+    arrivals = links.where("arrives AND NOT departs").select("from_node", "to_node", *_COST, "parts")
+    first = F.struct(*_COST, "parts")
+    departures = links.where("departs AND NOT arrives").select("from_node", "to_node", _tile("to_patch"), first)
+    departures = trips.select(*_TRIP).join(departures.toDF("origin", "node", "tile", "first"), "origin")
+
+    asked = work.keep(departures.select("node", "depot", "tile").distinct())
+    roads = work.keep(_tiled(links.where("NOT departs AND NOT arrives")))
+    onward = _grow_routes(arrivals.toDF(*_ROUTE.names), asked, roads, work)
+    totals = (f"first.{metres} + {metres} AS {metres}" for metres in _COST)
+    joined = departures.join(onward, ["node", "depot"]).selectExpr(*_TRIP, *totals, "first.parts || parts AS parts")
+    least = F.min(F.struct(*_COST, "parts"))
+    return joined.unionByName(direct).groupBy(*_TRIP).agg(least.alias("route")).select(*_TRIP, "route.*")
+
+
+def _spelt_out(routes: DataFrame, maps: Sequence[DataFrame]) -> DataFrame:
+    """Replace the ``parts`` of routes by their own parts, on each of ever finer maps."""
+    places = []
+    for level, links in enumerate(maps):
+        routes = routes.select(*_TRIP, *_COST, *places, F.posexplode("parts").alias(f"place_{level}", "link_id"))
+        routes = routes.join(links.select("link_id", "parts"), "link_id")
+        places.append(f"place_{level}")
+    in_order = F.sort_array(F.collect_list(F.struct(*places, "parts")))
+    return routes.repartition(*_TRIP).groupBy(*_TRIP, *_COST).agg(F.flatten(in_order["parts"]).alias("parts"))
+
+
+def _grow_routes(best: DataFrame, asked: DataFrame, roads: DataFrame, work: Workspace) -> DataFrame:
     entrances = roads.selectExpr("to_node AS node", "tile", "crosses").distinct()
-
-    no_way = ("0L AS hazard_m", "0L AS length_m", "false AS is_new", "CAST(array() AS array<bigint>) AS segment_ids")
-    best = pairs.select("depot").distinct().selectExpr("depot AS node", "depot", *no_way)
     arriving = work.keep(best.join(entrances, "node"))
     while not arriving.isEmpty():
         found = _extend(arriving.drop("is_new", "crosses"), asked, roads).withColumn("is_new", F.lit(True))
         routes = best.withColumn("is_new", F.lit(False)).unionByName(found).groupBy("node", "depot")
-        least = F.min(F.struct("hazard_m", "length_m", "is_new", "segment_ids"))
+        least = F.min(F.struct(*_COST, "parts", "is_new"))
         best = work.keep(routes.agg(least.alias("route")).select("node", "depot", "route.*"))
         arriving = work.keep(best.where("is_new").join(entrances.where("crosses"), "node"))
-    return best.drop("is_new").withColumnsRenamed({"node": "origin_node", "depot": "destination_node"})
+    return best.drop("is_new")
 
 
-def _tiled(roads: DataFrame) -> DataFrame:
-    """Put all roads that leave a junction in one tile.
+def _tiled(links: DataFrame) -> DataFrame:
+    """Put each link in the tile of the junction that it leaves.
 
-    A road ``crosses`` if it leads into another tile. It ends in a gate, and the roads from there are ``from_gate``.
+    A link ``crosses`` if it leads into another tile. It ends in a gate, and the links from there are ``from_gate``.
     """
-    touching = roads.select(F.explode(F.array("from_node", "to_node")).alias("node"), "tile")
-    tiles = touching.groupBy("node").agg(F.zeroifnull(F.min("tile")))
-    placed = roads.drop("tile").join(tiles.toDF("from_node", "tile"), "from_node")
-    placed = placed.join(tiles.toDF("to_node", "to_tile"), "to_node").withColumn("crosses", F.expr("tile != to_tile"))
+    tile = _tile("from_patch")
+    near_tiles = F.array_distinct(F.array(*(_tile("from_patch", *step) for step in product((-1, 1), repeat=2))))
+    places = (tile.alias("tile"), near_tiles.alias("near_tiles"), (tile != _tile("to_patch")).alias("crosses"))
+    placed = links.select("link_id", "from_node", "to_node", *_COST, *places)
     gates = placed.where("crosses").selectExpr("to_node AS from_node", "true AS from_gate").distinct()
-    return placed.drop("to_tile").join(gates, "from_node", "left").fillna(False, "from_gate")
+    return placed.join(gates, "from_node", "left").fillna(False, "from_gate")
 
 
 def _extend(arriving: DataFrame, asked: DataFrame, roads: DataFrame) -> DataFrame:
-    """Extend routes backwards through the tiles that they arrive in, to the gates and the origins asked for."""
+    """Extend routes backwards through the tiles that they arrive in, to the gates and the junctions asked for."""
     group = ["tile", "share"]
     wanted = asked.join(arriving.select("tile", "depot").distinct(), ["tile", "depot"], "left_semi")
     work = arriving.unionByName(wanted, allowMissingColumns=True).withColumn("share", F.pmod(F.hash("depot"), _SHARES))
-    groups = work.select(*group).distinct().toDF("map_tile", "map_share")
-    seen_from = F.explode(F.array_union(F.array("tile"), F.coalesce("near_tiles", F.array())))
-    seen = roads.withColumn("map_tile", seen_from).withColumn("from_gate", F.expr("from_gate AND tile = map_tile"))
+    groups = arriving.select("tile", F.pmod(F.hash("depot"), _SHARES)).distinct().toDF("map_tile", "map_share")
+    seen = roads.withColumn("map_tile", F.explode("near_tiles"))
+    seen = seen.withColumn("from_gate", F.expr("from_gate AND tile = map_tile"))
     maps = seen.drop("tile", "near_tiles").join(groups, "map_tile")
     grouped = work.groupBy(*group).cogroup(maps.groupBy(*groups.columns))
     return grouped.applyInArrow(_extend_in_tile, from_arrow_schema(_ROUTE))
 
 
 def _extend_in_tile(work: pa.Table, roads: pa.Table) -> pa.Table:
-    """A cost is a complex number of hazard and length, which NumPy orders by the first and then by the second."""
-    roads = roads.sort_by([("to_node", "ascending"), ("segment_id", "ascending")])
-    nodes, ends = np.unique([roads["from_node"].to_numpy(), roads["to_node"].to_numpy()], return_inverse=True)
-    tails, heads = ends.reshape(2, -1)
-    weights = roads["hazard_m"].to_numpy() + 1j * roads["length_m"].to_numpy()
-    gates, segment_ids = set(tails[roads["from_gate"].to_numpy()].tolist()), roads["segment_id"].to_pylist()
-
-    arrived: dict[int, dict[int, dict]] = {}
-    origins: dict[int, set[int]] = {}
-    for row, node in zip(work.to_pylist(), np.searchsorted(nodes, work["node"].to_numpy()).tolist()):
-        if row["length_m"] is None:
-            origins.setdefault(row["depot"], set()).add(node)
-        else:
-            arrived.setdefault(row["depot"], {})[node] = row
-
-    routes, depots = [], list(arrived)
-    for some in (depots[start : start + _DEPOTS_PER_SEARCH] for start in range(0, len(depots), _DEPOTS_PER_SEARCH)):
-        given = np.full((len(some), len(nodes)), np.inf, complex)
-        for costs, depot in zip(given, some):
-            costs[list(arrived[depot])] = [complex(row["hazard_m"], row["length_m"]) for row in arrived[depot].values()]
-        for depot, before, costs in zip(some, given, _relax(given, tails, heads, weights)):
-            onward = np.full(len(nodes), -1)
-            on_best_route = np.flatnonzero((costs[tails] == costs[heads] + weights) & (costs < before)[tails])
-            np.maximum.at(onward, tails[on_best_route], on_best_route)
-            for start in gates | origins.get(depot, set()):
-                node, driven = start, []
-                while onward[node] >= 0:
-                    driven.append(segment_ids[onward[node]])
-                    node = heads[onward[node]]
-                if driven:
-                    route = (nodes[start], depot, int(costs[start].real), int(costs[start].imag))
-                    routes.append(dict(zip(_ROUTE.names, (*route, driven + arrived[depot][node]["segment_ids"]))))
-    return pa.Table.from_pylist(routes, _ROUTE)
-
-
-def _relax(given: np.ndarray, tails: np.ndarray, heads: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Bellman-Ford for a row of costs per depot. Each step takes all roads into the junctions that just improved."""
+    """Number the junctions of a tile, and search it for a few depots at a time."""
+    work, roads = work.sort_by("depot"), roads.sort_by("to_node")
+    named = np.concatenate([ids.to_numpy() for ids in (roads["from_node"], roads["to_node"], work["node"])])
+    nodes, numbers = np.unique(named, return_inverse=True)
+    tails, heads = numbers[: 2 * len(roads)].reshape(2, -1)
+    firsts = np.unique(work["depot"].to_numpy(), return_index=True)[1]
+    bounds = [*firsts[:: 1 + _LINKS_PER_SEARCH // max(len(roads), len(nodes))], len(work)]
+    return pa.concat_tables(_search(work[start:stop], roads, nodes, tails, heads) for start, stop in pairwise(bounds))
+
+
+def _search(work: pa.Table, roads: pa.Table, nodes: np.ndarray, tails: np.ndarray, heads: np.ndarray) -> pa.Table:
+    """A state is a junction on the way to one depot. Rows of ``work`` without a route are those asked for."""
+    depots, rows = np.unique(work["depot"].to_numpy(), return_inverse=True)
+    width, link_ids = len(nodes), roads["link_id"].to_numpy()
+    states = rows * width + np.searchsorted(nodes, work["node"].to_numpy())
+    has_route = work["length_m"].is_valid().to_numpy()
+    arrived, entered = work.filter(has_route), states[has_route]
+    rests = arrived["parts"].combine_chunks()
+    offsets, rest_ids = rests.offsets.to_numpy(), rests.values.to_numpy()
+
+    given = np.full((len(depots), width), np.inf, complex)
+    first_ids, arrival = np.zeros((2, given.size), np.int64)
+    given.flat[entered], first_ids[entered] = costs_of(arrived), rest_ids[offsets[:-1]]
+    arrival[entered] = np.arange(len(arrived))
+    costs, onward = _relax(given, first_ids, tails, heads, costs_of(roads), link_ids)
+
+    gates = np.unique(tails[roads["from_gate"].to_numpy()])
+    starts = np.union1d(np.arange(len(depots))[:, None] * width + gates, states[~has_route])
+    starts = starts[onward[starts] >= 0]
+    at, driving, routes, driven = starts.copy(), np.arange(len(starts)), [], []
+    while len(driving):
+        taken = onward[at[driving]]
+        routes.append(driving)
+        driven.append(link_ids[taken])
+        at[driving] += heads[taken] - tails[taken]
+        driving = driving[onward[at[driving]] >= 0]
+    route, rest = spread(offsets[arrival[at]], offsets[arrival[at] + 1])
+    routes, driven = np.concatenate([*routes, route]), np.concatenate([*driven, rest_ids[rest]])
+    ends = np.cumsum(np.bincount(routes, minlength=len(starts)))
+    parts = pa.ListArray.from_arrays(np.append(0, ends), driven[np.argsort(routes, kind="stable")])
+    metres = (part[starts].astype(np.int64) for part in (costs.real, costs.imag))
+    return pa.table([nodes[starts % width], depots[starts // width], *metres, parts], schema=_ROUTE)
+
+
+def _relax(
+    given: np.ndarray, first_ids: np.ndarray, tails: np.ndarray, heads: np.ndarray, weights: np.ndarray, ids: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Bellman-Ford for a row of costs per depot. Each step takes all roads into the junctions that just improved.
+
+    Returns each state's cost and the road to take from it, of equally good ones that with the least id. The road is -1
+    where there is no route, or where the given one, which starts with its link in ``first_ids``, stays the best.
+    """
     costs, width = given.flatten(), given.shape[1]
+    onward, least_ids = np.full(len(costs), -1), first_ids.copy()
     first_into = np.searchsorted(heads, np.arange(width + 1))
     improved = np.flatnonzero(np.isfinite(costs))
     while len(improved):
-        counts = first_into[improved % width + 1] - first_into[improved % width]
-        reached = np.repeat(improved, counts)
-        roads = first_into[reached % width] + np.arange(len(reached)) - np.repeat(np.cumsum(counts) - counts, counts)
-        starts, offers = reached - reached % width + tails[roads], costs[reached] + weights[roads]
+        junctions = improved % width
+        reached, roads = spread(first_into[junctions], first_into[junctions + 1])
+        starts, offers = (improved - junctions)[reached] + tails[roads], costs[improved][reached] + weights[roads]
+        good = np.flatnonzero(offers <= costs[starts])
+        starts, offers, roads = starts[good], offers[good], roads[good]
         better = offers < costs[starts]
-        np.minimum.at(costs, starts[better], offers[better])
-        improved = np.unique(starts[better])
-    return costs.reshape(given.shape)
+        np.minimum.at(costs, starts, offers)
+
+        best = offers == costs[starts]
+        least_ids[starts[better]] = np.iinfo(np.int64).max
+        np.minimum.at(least_ids, starts[best], ids[roads[best]])
+        best &= ids[roads] == least_ids[starts]
+        onward[starts[best]] = roads[best]
+        improved = starts[best & better]
+    return costs, np.where((costs == given.ravel()) & (least_ids == first_ids), -1, onward)

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from itertools import product
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frostline.catalog import job
@@ -14,7 +12,7 @@ from frostline.functions.geo import grid_cell, has_fix
 from frostline.functions.numbers import count_where
 from frostline.models.deployed import ROAD_LABELS
 from frostline.operators.joins import lookup
-from frostline.operators.routes import safest_routes
+from frostline.operators.routes import map_patch, safest_routes
 from frostline.operators.zones import label_zones
 from frostline.session import materialize
 from frostline.sources.inputs import read_table
@@ -24,10 +22,8 @@ ZONE = ["zone_lat", "zone_lon"]
 
 IS_ROUGH = "2 * (bumpy_count + severe_count) > reading_count"
 
-# The road map is searched in square tiles of this many grid cells a side, about a thousand kilometres. Each sees
-# this share of a side beyond its borders.
+# The road map is searched in square tiles of this many grid cells a side, about a thousand kilometres.
 TILE_CELLS = 1024
-TILE_MARGIN = 0.125
 
 
 def quality_grid(archive: DataFrame) -> DataFrame:
@@ -76,20 +72,15 @@ def hazard_cells(archive: DataFrame) -> DataFrame:
 
 
 def rated_roads(segments: DataFrame, hazards: DataFrame, tile_cells: int = TILE_CELLS) -> DataFrame:
-    """The open segments, with a map ``tile`` of theirs and, if they pass a hazard, their length as ``hazard_m``."""
-    passed = segments.select("segment_id", F.inline("points")).where(has_fix()).select("segment_id", *grid_cell())
-    courses = (
+    """The open segments, with the ``patch`` they start in and, if they pass a hazard, their length as ``hazard_m``."""
+    points = segments.select("segment_id", F.posexplode("points")).select("segment_id", "pos", "col.*")
+    passed = points.where(has_fix()).select("segment_id", "pos", *grid_cell())
+    patch = map_patch(*(F.col(index) / tile_cells for index in CELL))
+    placed = (
         lookup(passed, hazards.withColumn("hazard", F.lit(True)), CELL, "left")
         .groupBy("segment_id")
-        .agg(*(F.min(index).alias(index) for index in CELL), F.bool_or("hazard").alias("hazard"))
+        .agg(F.min_by(patch, "pos").alias("patch"), F.bool_or("hazard").alias("hazard"))
     )
-
-    def tile(*shifts: float) -> Column:
-        places = (F.round(F.col(index) / tile_cells + shift).cast("int") for index, shift in zip(CELL, shifts))
-        return F.xxhash64(*places)
-
-    near_tiles = F.array(*(tile(*shifts) for shifts in product((-TILE_MARGIN, TILE_MARGIN), repeat=2)))
-    placed = courses.select("segment_id", "hazard", tile(0, 0).alias("tile"), near_tiles.alias("near_tiles"))
     roads = segments.where("from_node != to_node AND length_m > 0").drop("points").join(placed, "segment_id", "left")
     return roads.withColumn("hazard_m", F.when(F.col("hazard"), F.col("length_m")).otherwise(0)).drop("hazard")
 

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import heapq
 import math
-from itertools import pairwise
+import random
+from itertools import pairwise, product
 
 import pytest
 
+from frostline.operators import routes as routing
 from frostline.plans import roads
 from tests.support import assert_rows, input_rows, readings, rows_of, write_tables
 
@@ -82,3 +85,81 @@ def test_routes_follow_the_map_and_are_as_good_as_those_of_an_exhaustive_search(
             assert all(earlier[1] == later[0] for earlier, later in pairwise(stops))
             assert sum(road[2] for road in driven) == route.hazard_m
             assert sum(road[3] for road in driven) == route.length_m
+
+
+def street_grid(draw: random.Random, rows: int, columns: int, open_share: float) -> list[dict]:
+    """A junction in every cell, and roads of few different lengths between them, so that many routes tie."""
+    nodes = {cell: node for node, cell in enumerate(product(range(rows), range(columns)))}
+    courses = [
+        (cell, (cell[0] + north, cell[1] + east))
+        for cell in nodes
+        for north, east in ((0, 1), (1, 0), (0, -1), (-1, 0))
+        if (cell[0] + north, cell[1] + east) in nodes and draw.random() < open_share
+    ]
+    return [
+        {
+            "segment_id": segment_id,
+            "from_node": nodes[start],
+            "to_node": nodes[end],
+            "length_m": draw.choice([1000, 1000, 2000]),
+            "points": [position(start), position(end)],
+        }
+        for segment_id, (start, end) in enumerate(courses + courses[::20])
+    ]
+
+
+def routes_by_dijkstra(segments: list[dict], requests: list[dict], hazards: set[Cell]) -> list[tuple]:
+    """Each request's id, metres, hazardous metres and segments. Ties go to the greater junction, then segment."""
+    into, best = {}, {}
+    for segment_id, start, end, metres, points in (row.values() for row in segments):
+        risky = any(cell_of(point) in hazards for point in points or [])
+        into.setdefault(end, []).append((segment_id, start, metres * risky, metres))
+    for depot in {row["destination_node"] for row in requests}:
+        waiting = [(0, 0, 0, 0, depot, [])]
+        while waiting:
+            hazard_m, length_m, _, _, node, driven = heapq.heappop(waiting)
+            if (node, depot) not in best:
+                best[node, depot] = (length_m, hazard_m, driven)
+                for road, start, risk, metres in into.get(node, []):
+                    heapq.heappush(waiting, (hazard_m + risk, length_m + metres, -node, -road, start, [road, *driven]))
+    no_route = (None, None, None)
+    return [(row["request_id"], *best.get((row["origin_node"], row["destination_node"]), no_route)) for row in requests]
+
+
+def assert_best_routes(spark, folder, segments: list[dict], hazards: set[Cell], tile_cells: int) -> None:
+    draw, nodes = random.Random(1), sorted({row["to_node"] for row in segments})
+    depots = draw.sample(nodes, 40)
+    requests = [
+        {"request_id": n, "origin_node": draw.choice(nodes), "destination_node": draw.choice(depots)}
+        for n in range(600)
+    ]
+    felt = [{**position(cell), "ml_shock_prediction": "true"} for cell in hazards] * 11
+    data_dir = write_tables(folder, telemetry=readings(*felt), road_segments=segments, route_requests=requests)
+    found = roads.reroute_planning(spark, data_dir, tile_cells)
+    assert_rows(
+        found.select("request_id", "length_m", "hazard_m", "segment_ids"),
+        routes_by_dijkstra(segments, requests, hazards),
+    )
+
+
+def test_the_search_for_each_depot_covers_few_links_of_a_large_map(spark, tmp_path, monkeypatch):
+    searched, extend = [], routing._extend
+
+    def counting(arriving, asked, links):
+        searched.append(links.count())
+        return extend(arriving, asked, links)
+
+    monkeypatch.setattr(routing, "_extend", counting)
+    segments = street_grid(random.Random(2), rows=3, columns=700, open_share=1)
+    assert_best_routes(spark, tmp_path, segments, {(1, 100), (1, 600)}, roads.TILE_CELLS)
+    assert 0 < max(searched) < len(segments) / 100
+
+
+@pytest.mark.parametrize(("open_share", "tile_cells"), [(0.95, 1024), (0.85, 40), (0.55, 24)])
+def test_shortcuts_keep_the_best_route_and_the_choice_among_equal_ones(spark, tmp_path, open_share, tile_cells):
+    draw = random.Random(3)
+    segments = street_grid(draw, rows=30, columns=30, open_share=open_share)
+    for segment in draw.sample(segments, 100):
+        segment["points"] = None
+    hazards = {(draw.randrange(30), draw.randrange(30)) for _ in range(90)}
+    assert_best_routes(spark, tmp_path, segments, hazards, tile_cells)
